@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlestream.functions.gain import gain7, gain_from7
 from candlestream.operators.bars import with_linked
-from candlestream.operators.recurrence import IndicatorFold, Periods
+from candlestream.operators.recurrence import OUTPUTS, IndicatorFold, Periods
 from candlestream.operators.series import block_window, blocks_with_prefix, series_positions
 from candlestream.schema import INDICATOR_COLUMNS, SERIES_KEY
 
@@ -36,7 +36,7 @@ FOLD_PREFIX_ROWS = 4_096
 RSI_BARS = 14
 RSI_MIN_DEPTH = 15
 
-FOLD_FIELDS = ["ema12", "ema26", "macd_line", "signal_line", "macd"]
+FOLD_FIELDS = OUTPUTS
 
 INDICATOR_TABLE_COLUMNS = ["symbol", "kline_level", "start_time", "close", "gain", "n",
                            *INDICATOR_COLUMNS]
@@ -54,13 +54,16 @@ def _rsi_columns(df: DataFrame) -> DataFrame:
     ready = F.col("depth") >= RSI_MIN_DEPTH
     up = F.sum(F.when(g > 0, g).otherwise(F.lit(0))).over(w)
     down = F.sum(F.when(g < 0, -g).otherwise(F.lit(0))).over(w)
-    df = df.withColumn("_up", F.when(ready, up)).withColumn("_down", F.when(ready, down))
-    total = F.col("_up") + F.col("_down")
-    return (df.withColumn("gain_sum", gain_from7(F.col("_up")))
-            .withColumn("loss_sum", -gain_from7(F.col("_down")))
-            .withColumn("rsi", F.when(total > 0, (F.lit(100.0) * F.col("_up").cast("double"))
-                                      / total.cast("double")))
-            .drop("_up", "_down"))
+    df = df.withColumn("up7", F.when(ready, up)).withColumn("down7", F.when(ready, down))
+    return (df.withColumn("gain_sum", gain_from7(F.col("up7")))
+            .withColumn("loss_sum", -gain_from7(F.col("down7")))
+            .withColumn("rsi", rsi_from_sums(F.col("up7"), F.col("down7"))))
+
+
+def rsi_from_sums(up7: Column, down7: Column) -> Column:
+    """100 * G / (G + L) from the exact sums of rises and of falls; NULL when both are 0."""
+    total = up7 + down7
+    return F.when(total > 0, (F.lit(100.0) * up7.cast("double")) / total.cast("double"))
 
 
 def _fold_groups(periods: Periods):

@@ -25,6 +25,10 @@ import numpy as np
 
 NAN = float("nan")
 
+# Names of the values ``IndicatorFold.step`` returns, in order.
+OUTPUTS = ["ema12", "ema26", "macd_line", "signal_line", "macd",
+           "base_ema12", "base_ema26", "base_signal", "prev_macd_line", "prev_macd"]
+
 
 @dataclass
 class Periods:
@@ -50,21 +54,23 @@ class FoldState:
     ema_fast: float | None = None
     ema_slow: float | None = None
     signal: float | None = None
+    last_macd_line: float = NAN
+    last_macd: float = NAN
 
     def to_tuple(self):
         return (self.n, list(self.closes), list(self.macd_lines),
-                self.ema_fast, self.ema_slow, self.signal)
+                self.ema_fast, self.ema_slow, self.signal, self.last_macd_line, self.last_macd)
 
     @classmethod
     def from_tuple(cls, values, periods: Periods) -> "FoldState":
-        n, closes, macd_lines, ef, es, sig = values
+        n, closes, macd_lines, ef, es, sig, last_line, last_macd = values
         return cls(n, deque(closes, maxlen=periods.slow), deque(macd_lines, maxlen=periods.signal),
-                   ef, es, sig)
+                   ef, es, sig, last_line, last_macd)
 
 
 class IndicatorFold:
     """Step the recurrences bar by bar: ``step(state, n, close)`` returns the
-    bar's (ema_fast, ema_slow, macd_line, signal, macd), NaN where absent."""
+    bar's values named in ``OUTPUTS``, NaN where absent."""
 
     def __init__(self, periods: Periods | None = None):
         self.p = periods or Periods()
@@ -75,6 +81,14 @@ class IndicatorFold:
     def new_state(self) -> FoldState:
         return FoldState(0, deque(maxlen=self.p.slow), deque(maxlen=self.p.signal))
 
+    @staticmethod
+    def _sum(values, count: int) -> float:
+        items = list(values)[-count:] if count > 0 else []
+        total = 0.0
+        for v in items:
+            total += v
+        return total
+
     @staticmethod
     def _mean(values, count: int) -> float:
         items = list(values)[-count:]
@@ -84,14 +98,39 @@ class IndicatorFold:
         return total / len(items)
 
     def step(self, st: FoldState, n: int, c: float):
+        """Fold one bar; returns the bar's values and the bases it stepped from.
+
+        The result is (ema_fast, ema_slow, macd_line, signal, macd, base_fast,
+        base_slow, base_signal, prev_macd_line, prev_macd).  A base is the
+        previous bar's value when the indicator is stepped, or the in-order sum
+        of the earlier values when it is seeded on this bar, so a revised close
+        of the same bar can be re-stepped from it exactly.
+        """
         p = self.p
         if n == 1 or st.n == 0:
             st.closes.clear()
             st.macd_lines.clear()
             st.ema_fast = st.ema_slow = st.signal = None
+            st.last_macd_line = st.last_macd = NAN
+        prev_macd_line = st.last_macd_line if n > p.macd_start else NAN
+        prev_macd = st.last_macd if n > p.signal_seed else NAN
         st.n = n
-        st.closes.append(c)
 
+        base_fast = base_slow = base_signal = NAN
+        if n == p.fast:
+            base_fast = self._sum(st.closes, p.fast - 1)
+        elif n > p.fast and st.ema_fast is not None:
+            base_fast = st.ema_fast
+        if n == p.slow:
+            base_slow = self._sum(st.closes, p.slow - 1)
+        elif n > p.slow and st.ema_slow is not None:
+            base_slow = st.ema_slow
+        if n == p.signal_seed:
+            base_signal = self._sum(st.macd_lines, p.signal - 1)
+        elif n > p.signal_seed and st.signal is not None:
+            base_signal = st.signal
+
+        st.closes.append(c)
         if n == p.fast or (n > p.fast and st.ema_fast is None):
             st.ema_fast = self._mean(st.closes, p.fast)
         elif n > p.fast:
@@ -116,14 +155,17 @@ class IndicatorFold:
         if n >= p.signal_seed:
             signal = st.signal
             macd = macd_line - signal
+        st.last_macd_line = macd_line
+        st.last_macd = macd
 
         ema_fast = st.ema_fast if n >= p.fast else NAN
         ema_slow = st.ema_slow if n >= p.slow else NAN
-        return ema_fast, ema_slow, macd_line, signal, macd
+        return (ema_fast, ema_slow, macd_line, signal, macd,
+                base_fast, base_slow, base_signal, prev_macd_line, prev_macd)
 
     def run(self, n: np.ndarray, close: np.ndarray) -> np.ndarray:
-        """Fold rows already in series order; returns an (rows, 5) array."""
-        out = np.full((len(n), 5), np.nan)
+        """Fold rows already in series order; returns an (rows, len(OUTPUTS)) array."""
+        out = np.full((len(n), len(OUTPUTS)), np.nan)
         st = self.new_state()
         for i, (ni, ci) in enumerate(zip(n.tolist(), close.tolist())):
             out[i] = self.step(st, int(ni), float(ci))

@@ -300,3 +300,31 @@ SMA_SEED_SQL = "WITH RECURSIVE " + INDICATORS_CTE + r"""
 SELECT symbol, kline_level, start_time, 12 AS period, ema12 AS sma FROM indicators WHERE n = 12
 UNION ALL
 SELECT symbol, kline_level, start_time, 26 AS period, ema26 AS sma FROM indicators WHERE n = 26"""
+
+# Reference SQL by job name.
+ORACLES = {
+    "kline_source": KLINE_SOURCE_SQL,
+    "kline_decode": KLINE_DECODE_SQL,
+    "kline_event_filter": KLINE_EVENT_FILTER_SQL,
+    "kline_flatten": KLINE_FLATTEN_SQL,
+    "kline_rejects": KLINE_REJECTS_SQL,
+    "kline_replay_to_bars": BAR_UPSERT_SQL,
+    "bar_upsert": BAR_UPSERT_SQL,
+    "previous_bar_value": PREVIOUS_BAR_VALUE_SQL,
+    "previous_bar_closed": PREVIOUS_BAR_CLOSED_SQL,
+    "bar_runs": BAR_RUNS_SQL,
+    "bar_gain": BAR_GAIN_SQL,
+    "latest_bars": LATEST_BARS_SQL,
+    "bar_key": BAR_KEY_SQL,
+    "previous_bar_key": PREVIOUS_BAR_KEY_SQL,
+    "bar_indicator_table": BAR_INDICATOR_TABLE_SQL,
+    "rsi14": RSI14_SQL,
+    "gain_loss_sums": GAIN_LOSS_SUMS_SQL,
+    "ema12": EMA12_SQL,
+    "ema26": EMA26_SQL,
+    "macd_line": MACD_LINE_SQL,
+    "macd_signal_line": MACD_SIGNAL_LINE_SQL,
+    "macd_histogram": MACD_HISTOGRAM_SQL,
+    "signal_line_seed": SIGNAL_LINE_SEED_SQL,
+    "sma_seed": SMA_SEED_SQL,
+}
