@@ -63,30 +63,57 @@ def _get(path: str, sql_type: str) -> Column:
     return F.expr(f"try_variant_get(_v, '{path}', '{sql_type}')")
 
 
+def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Attach ``value`` as column ``name``, evaluated exactly once per row.
+
+    The column is produced by a generator (explode of a one-element array),
+    which the optimizer never inlines into later filters or projections; a
+    plain projection would be copied into every expression that uses it.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def parse(records: DataFrame) -> DataFrame:
     """Attach the parsed message (``_v``) and whether it is a JSON object."""
-    text = F.col("value")
-    return records.withColumn("_v", F.expr("try_parse_json(value)")).withColumn(
+    parsed = _once(records, F.expr("try_parse_json(value)"), "_v")
+    return parsed.withColumn(
         "_is_object",
-        F.col("_v").isNotNull() & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"))
-
-
-def _number_text(field: str) -> tuple[Column, Column, Column]:
+        F.col("_v").isNotNull() & F.ltrim(F.col("value"), F.lit(" \t\r\n")).startswith("{"))
+
+
+def _field_meta() -> Column:
+    """One struct with the JSON type, text and typed value of every field."""
+    parts = [_json_type("$.k").alias("t_k")]
+    for name, path in FIELD_PATHS.items():
+        parts.append(_json_type(path).alias(f"t_{name}"))
+    for name in ("event_type", "symbol", "kline_level"):
+        parts.append(_get(FIELD_PATHS[name], "string").alias(f"v_{name}"))
+    parts.append(_get(FIELD_PATHS["start_ms"], "bigint").alias("v_start_ms"))
+    parts.append(_get(FIELD_PATHS["end_ms"], "bigint").alias("v_end_ms"))
+    parts.append(_get(FIELD_PATHS["closed"], "boolean").alias("v_closed"))
+    for name in NUMBER_FIELDS:
+        path = FIELD_PATHS[name]
+        parts.append(_get(path, "string").alias(f"raw_{name}"))
+        parts.append(_get(path, "decimal(38,18)").alias(f"wide_{name}"))
+        parts.append(_get(path, PRICE.simpleString()).alias(f"num_{name}"))
+    return F.struct(*parts)
+
+
+def _number_field(field: str) -> tuple[Column, Column, Column]:
     """(decoded text, is valid, exact decimal) for one of the six number fields."""
-    path = FIELD_PATHS[field]
-    jtype = F.col(f"_t_{field}")
+    m = F.col("_m")
+    jtype = m[f"t_{field}"]
+    raw = m[f"raw_{field}"]
     is_text = jtype == F.lit("STRING")
     is_number = jtype.rlike(NUMERIC_TYPE)
-    raw = _get(path, "string")
     text = F.when(is_text | is_number, raw)
     # JSON numbers: compare by value (non-negative, at most 8 fractional digits).
-    wide = _get(path, "decimal(38,18)")
-    number_ok = wide.isNotNull() & (wide >= 0) & (wide == F.round(wide, 8)) \
-        & _get(path, PRICE.simpleString()).isNotNull()
-    text_decimal = F.expr(f"try_cast(_raw_{field} AS {PRICE.simpleString()})")
-    text_ok = F.col(f"_raw_{field}").rlike(PLAIN_DECIMAL) & text_decimal.isNotNull()
+    wide = m[f"wide_{field}"]
+    number_ok = wide.isNotNull() & (wide >= 0) & (wide == F.round(wide, 8)) & m[f"num_{field}"].isNotNull()
+    text_decimal = raw.try_cast(PRICE)
+    text_ok = raw.rlike(PLAIN_DECIMAL) & text_decimal.isNotNull()
     valid = F.when(is_text, text_ok).when(is_number, number_ok).otherwise(F.lit(False))
-    exact = F.when(is_text, text_decimal).when(is_number, _get(path, PRICE.simpleString()))
+    exact = F.when(is_text, text_decimal).when(is_number, m[f"num_{field}"])
     return text, valid, exact
 
 
@@ -95,33 +122,30 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
     Input columns: ``seq``, ``value`` (others are carried along).  Output adds
     the decoded fields (as ``kline_decode`` names them), exact decimals
-    ``d_<field>`` for the number fields, and ``status``.
+    ``d_<field>`` for the number fields, and ``status``.  The message is
+    parsed once, and every field is read once, per row.
     """
-    parsed = parse(records)
-    type_cols = {f"_t_{name}": _json_type(path) for name, path in FIELD_PATHS.items()}
-    type_cols["_t_k"] = _json_type("$.k")
-    typed = parsed.withColumns(type_cols)
-    raw_cols = {f"_raw_{f}": _get(FIELD_PATHS[f], "string") for f in NUMBER_FIELDS}
-    typed = typed.withColumns(raw_cols)
+    meta = _once(parse(records), _field_meta(), "_m")
+    m = F.col("_m")
 
-    def typed_field(name: str, jtype: str, sql_type: str) -> Column:
-        return F.when(F.col(f"_t_{name}") == F.lit(jtype), _get(FIELD_PATHS[name], sql_type))
+    def typed_field(name: str, jtype: str) -> Column:
+        return F.when(m[f"t_{name}"] == F.lit(jtype), m[f"v_{name}"])
 
     decoded = {
-        "event_type": typed_field("event_type", "STRING", "string"),
-        "symbol": typed_field("symbol", "STRING", "string"),
-        "start_ms": typed_field("start_ms", "BIGINT", "bigint"),
-        "end_ms": typed_field("end_ms", "BIGINT", "bigint"),
-        "kline_level": typed_field("kline_level", "STRING", "string"),
-        "closed": typed_field("closed", "BOOLEAN", "boolean"),
+        "event_type": typed_field("event_type", "STRING"),
+        "symbol": typed_field("symbol", "STRING"),
+        "start_ms": typed_field("start_ms", "BIGINT"),
+        "end_ms": typed_field("end_ms", "BIGINT"),
+        "kline_level": typed_field("kline_level", "STRING"),
+        "closed": typed_field("closed", "BOOLEAN"),
     }
     validity = []
     for field in NUMBER_FIELDS:
-        text, valid, exact = _number_text(field)
+        text, valid, exact = _number_field(field)
         decoded[field] = text
         decoded[f"d_{field}"] = exact
         validity.append(valid)
-    out = typed.withColumns(decoded)
+    out = meta.withColumns(decoded)
 
     missing = F.lit(False)
     for path in REQUIRED_PATHS:
@@ -144,12 +168,12 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
 
 def _type_of_required(path: str) -> Column:
+    if path == "$.k":
+        return F.col("_m")["t_k"]
     for name, field_path in FIELD_PATHS.items():
         if field_path == path:
-            return F.col(f"_t_{name}")
-    if path == "$.k":
-        return F.col("_t_k")
-    return _json_type(path)
+            return F.col("_m")[f"t_{name}"]
+    raise ValueError(path)
 
 
 DECODE_COLUMNS = ["seq", "event_type", "symbol", "start_ms", "end_ms", "kline_level",

@@ -8,9 +8,24 @@ from candlestream.schema import FEED_SCHEMA, LEGACY_SCHEMA, SUBSCRIPTION_SCHEMA
 from candlestream.session import data_path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it has fewer partitions than slots.
+
+    A log stored in few large row groups would otherwise be decoded by one or
+    two tasks; a log of many files already has enough partitions and is left
+    as it is.  Filters and column pruning still reach the scan below.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw message log (all topics, duplicates included)."""
-    return spark.read.schema(FEED_SCHEMA).parquet(data_path(data_dir, "kline_feed"))
+    return spread(spark.read.schema(FEED_SCHEMA).parquet(data_path(data_dir, "kline_feed")))
 
 
 def read_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
