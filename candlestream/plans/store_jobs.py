@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from candlestream.operators import decode as dec
 from candlestream.operators.bars import BAR_TABLE_COLUMNS, bar_upsert
 from candlestream.operators import indicators as I
+from candlestream.operators import legacy as L
+from candlestream.operators import store
 from candlestream.operators import signals as S
 from candlestream.plans import common
+from candlestream.plans.report_jobs import late_update_repair
 from candlestream.session import scratch_path
 from candlestream.sources.kline_source import subscribed_records
-from candlestream.sources.tables import read_feed, read_subscriptions
+from candlestream.schema import BAR_COLUMNS, INDICATOR_COLUMNS
+from candlestream.sources.tables import read_feed, read_legacy, read_subscriptions
 from candlestream.streaming import tables
 from candlestream.streaming.publish import FileSender, Sender, deliver
 
@@ -75,3 +79,43 @@ def signal_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = I.with_indicators(I.positioned_bars(common.bars(spark, data_dir)))
     signals = S.signal_feed(S.live_bar_indicators(common.updates(spark, data_dir), rows))
     return publish_signals(spark, signals, out, FileSender(f"{out}/outbox"))
+
+
+def migrate_legacy_store(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the typed old store to ``out_dir``/store (partitioned by interval and day)
+    and the legacy rows it leaves out, with the reason, to ``out_dir``/excluded."""
+    common.prepare(spark)
+    legacy = read_legacy(spark, data_dir)
+    store.write_partitioned(L.legacy_bar_migration(legacy), f"{out_dir}/store")
+    L.legacy_excluded(legacy).write.mode("overwrite").parquet(f"{out_dir}/excluded")
+    return store.read_partitioned(spark, f"{out_dir}/store")
+
+
+def merge_feed_into_store(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the merged bar table (store rows plus the feed's latest bars) to ``out_dir``/merged.
+
+    Rerunning with the same feed rewrites the same partitions with the same rows.
+    """
+    store_rows = store.read_partitioned(spark, f"{out_dir}/store").drop("written_at")
+    merged = L.bar_store_merge(store_rows, common.bars(spark, data_dir))
+    store.write_partitioned(merged, f"{out_dir}/merged")
+    return store.read_partitioned(spark, f"{out_dir}/merged")
+
+
+def write_indicator_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the indicator table of the stored log, partitioned by interval and day."""
+    store.write_partitioned(I.bar_indicator_table(common.bars(spark, data_dir)), path)
+    return store.read_partitioned(spark, path)
+
+
+def repair_indicator_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Overwrite only the rows of series with late updates, from their earliest late bar on."""
+    return store.upsert_rows(spark, path, late_update_repair(spark, data_dir))
+
+
+def upsert_indicators_into_store(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Add the six indicator columns to the merged bar table's rows in place."""
+    merged = store.read_partitioned(spark, f"{out_dir}/merged")
+    rows = I.with_indicators(I.positioned_bars(merged), keep=BAR_COLUMNS + ["source", "n", "depth", "linked",
+                                                                            "row_in_series", "gain7"])
+    return store.add_columns(spark, f"{out_dir}/merged", rows, INDICATOR_COLUMNS)

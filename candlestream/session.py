@@ -51,10 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     unset, a fresh folder is created and recorded in the session; on a
     cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root
     master = spark.sparkContext.master
     if not master.startswith("local"):

@@ -11,8 +11,9 @@ import pytest
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, ROOT)
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-# Python workers started by the session import the library from here.
-os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, os.environ.get("PYTHONPATH", "")] if p)
+# Python workers started by the session import the library and test helpers from here.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in [ROOT, os.path.dirname(os.path.abspath(__file__)), os.environ.get("PYTHONPATH", "")] if p)
 
 
 @pytest.fixture(scope="session")
