@@ -115,7 +115,8 @@ bars AS (
     FROM updates GROUP BY symbol, kline_level, start_time
 ),
 iv AS (
-    SELECT * FROM (VALUES ('1m', 60), ('5m', 300), ('15m', 900), ('1h', 3600)) AS t(kline_level, seconds)
+    SELECT kline_level, CAST(seconds AS BIGINT) AS seconds
+    FROM (VALUES ('1m', 60), ('5m', 300), ('15m', 900), ('1h', 3600)) AS t(kline_level, seconds)
 ),
 prev AS (
     SELECT b.*, p.open AS prev_open, p.close AS prev_close, p.volume AS prev_volume,
@@ -328,3 +329,244 @@ ORACLES = {
     "signal_line_seed": SIGNAL_LINE_SEED_SQL,
     "sma_seed": SMA_SEED_SQL,
 }
+
+
+LEGACY_CTE = r"""
+legacy AS (
+    SELECT row_key, split_part(row_key, ';', 1) AS symbol, kline_level,
+           CASE WHEN regexp_full_match(start_time, '-?[0-9]{1,18}')
+                THEN make_timestamp(CAST(start_time AS BIGINT) * 1000) END AS start_time,
+           CASE WHEN regexp_full_match(end_time, '-?[0-9]{1,18}')
+                THEN make_timestamp(CAST(end_time AS BIGINT) * 1000) END AS end_time,
+           TRY_CAST(open AS DECIMAL(28,8)) AS open, TRY_CAST(close AS DECIMAL(28,8)) AS close,
+           TRY_CAST(high AS DECIMAL(28,8)) AS high, TRY_CAST(low AS DECIMAL(28,8)) AS low,
+           TRY_CAST(volume AS DECIMAL(28,8)) AS volume,
+           TRY_CAST(btc_volume AS DECIMAL(28,8)) AS quote_volume,
+           CASE closed WHEN 'true' THEN true WHEN 'false' THEN false END AS closed,
+           written_at
+    FROM legacy_bars
+),
+store AS (
+    SELECT * FROM legacy
+    WHERE row_key LIKE '%;%' AND start_time IS NOT NULL AND kline_level IN ('1m', '5m', '15m', '1h')
+)
+"""
+
+LEGACY_BAR_MIGRATION_SQL = "WITH " + LEGACY_CTE + r"""
+SELECT symbol, kline_level, start_time, end_time, open, close, high, low, volume, quote_volume,
+       closed, written_at FROM store"""
+
+LEGACY_KEY_COLLISIONS_SQL = "WITH " + LEGACY_CTE + r"""
+SELECT s.row_key, s.symbol, s.start_time,
+       s.symbol || ';' || strftime(s.start_time, '%Y-%m-%d %H:%M:%S') || ' UTC' AS corrected_key,
+       CASE WHEN hour(s.start_time) < 12 THEN s.start_time + INTERVAL 12 HOUR
+            ELSE s.start_time - INTERVAL 12 HOUR END AS shadowed_start,
+       EXISTS (SELECT 1 FROM store o WHERE o.symbol = s.symbol
+               AND o.start_time = CASE WHEN hour(s.start_time) < 12 THEN s.start_time + INTERVAL 12 HOUR
+                                       ELSE s.start_time - INTERVAL 12 HOUR END) AS shadowed_present,
+       s.row_key <> s.symbol || ';' || strftime(s.start_time, '%Y-%m-%d %H:%M:%S') || ' UTC' AS key_mismatch
+FROM store s"""
+
+BAR_STORE_MERGE_SQL = "WITH " + BARS_CTE + "," + LEGACY_CTE + r"""
+SELECT symbol, kline_level, start_time, end_time, open, close, high, low, volume, quote_volume,
+       closed, 'feed' AS source FROM bars
+UNION ALL
+SELECT s.symbol, s.kline_level, s.start_time, s.end_time, s.open, s.close, s.high, s.low, s.volume,
+       s.quote_volume, s.closed, 'store' AS source
+FROM store s ANTI JOIN bars b USING (symbol, kline_level, start_time)"""
+
+STORE_FEED_DIFF_SQL = "WITH " + BARS_CTE + "," + LEGACY_CTE + r"""
+SELECT s.symbol, s.kline_level, s.start_time, s.written_at, b.seq AS feed_seq,
+       list_filter([
+           CASE WHEN s.end_time IS DISTINCT FROM b.end_time THEN 'end_time' END,
+           CASE WHEN s.open IS DISTINCT FROM b.open THEN 'open' END,
+           CASE WHEN s.close IS DISTINCT FROM b.close THEN 'close' END,
+           CASE WHEN s.high IS DISTINCT FROM b.high THEN 'high' END,
+           CASE WHEN s.low IS DISTINCT FROM b.low THEN 'low' END,
+           CASE WHEN s.volume IS DISTINCT FROM b.volume THEN 'volume' END,
+           CASE WHEN s.quote_volume IS DISTINCT FROM b.quote_volume THEN 'quote_volume' END,
+           CASE WHEN s.closed IS DISTINCT FROM b.closed THEN 'closed' END], lambda x: x IS NOT NULL) AS differs
+FROM store s JOIN bars b USING (symbol, kline_level, start_time)"""
+
+BAR_LOOKUP_SQL = "WITH " + BARS_CTE + "," + LEGACY_CTE + r"""
+SELECT b.symbol, b.kline_level, b.start_time, s.symbol IS NOT NULL AS found,
+       s.open AS stored_open, s.close AS stored_close, s.volume AS stored_volume, s.closed AS stored_closed
+FROM bars b LEFT JOIN store s USING (symbol, kline_level, start_time)"""
+
+BAR_VALIDATION_SQL = "WITH " + BARS_CTE + r""",
+checks AS (
+    SELECT b.symbol, b.kline_level, b.start_time, list_filter([
+        CASE WHEN iv.seconds IS NULL THEN 'unknown_interval' END,
+        CASE WHEN iv.seconds IS NOT NULL AND epoch_us(b.start_time) % (iv.seconds * 1000000) <> 0 THEN 'misaligned' END,
+        CASE WHEN iv.seconds IS NOT NULL AND (b.end_time IS NULL OR epoch_us(b.end_time) <> epoch_us(b.start_time) + iv.seconds * 1000000 - 1000) THEN 'bad_end' END,
+        CASE WHEN b.high < b.open OR b.high < b.close THEN 'high_below' END,
+        CASE WHEN b.low > b.open OR b.low > b.close THEN 'low_above' END,
+        CASE WHEN b.open = 0 OR b.close = 0 OR b.high = 0 OR b.low = 0 THEN 'zero_price' END], lambda x: x IS NOT NULL) AS failed
+    FROM bars b LEFT JOIN iv ON iv.kline_level = b.kline_level
+)
+SELECT * FROM checks WHERE len(failed) > 0"""
+
+BAR_OPEN_GAPS_SQL = "WITH " + BARS_CTE + r"""
+SELECT symbol, kline_level, start_time, prev_close, open,
+       CASE WHEN prev_close <> 0 THEN (CAST(open AS DOUBLE) - CAST(prev_close AS DOUBLE)) / CAST(prev_close AS DOUBLE) END AS jump
+FROM prev WHERE prev_close IS NOT NULL AND open <> prev_close"""
+
+WARMUP_STAGE_SQL = "WITH " + BARS_CTE + r"""
+SELECT symbol, kline_level, start_time, CAST(n AS INTEGER) AS n, CAST(depth AS INTEGER) AS depth,
+       CASE WHEN n < 12 THEN 'absent' WHEN n = 12 THEN 'seeded' ELSE 'stepped' END AS ema12_stage,
+       CASE WHEN n < 26 THEN 'absent' WHEN n = 26 THEN 'seeded' ELSE 'stepped' END AS ema26_stage,
+       CASE WHEN n < 35 THEN 'absent' WHEN n = 35 THEN 'seeded' ELSE 'stepped' END AS signal_stage,
+       n >= 27 AS macd_line_ready, depth >= 15 AS rsi_ready FROM runs"""
+
+SERIES_GAP_REPORT_SQL = "WITH " + BARS_CTE + r"""
+SELECT r.symbol, r.kline_level, min(r.start_time) AS first_start, max(r.start_time) AS last_start,
+       count(*) AS bars,
+       CAST((epoch_us(max(r.start_time)) - epoch_us(min(r.start_time))) // (any_value(iv.seconds) * 1000000) + 1 AS BIGINT) AS expected,
+       CAST((epoch_us(max(r.start_time)) - epoch_us(min(r.start_time))) // (any_value(iv.seconds) * 1000000) + 1 - count(*) AS BIGINT) AS missing,
+       count(*) FILTER (WHERE NOT r.closed) AS unclosed, count(*) FILTER (WHERE r.n = 1) AS runs
+FROM runs r JOIN iv ON iv.kline_level = r.kline_level
+GROUP BY r.symbol, r.kline_level"""
+
+
+BAR_REVISION_STATS_SQL = "WITH " + UPDATES_CTE + r"""
+SELECT symbol, kline_level, start_time, count(*) AS updates, count(*) FILTER (WHERE closed) AS closed_updates,
+       min(received_at) AS first_received, max(received_at) AS last_received,
+       arg_max(closed, seq) AS final_closed,
+       COALESCE(min(seq) FILTER (WHERE closed) < max(seq) FILTER (WHERE NOT closed), false) AS reopened
+FROM updates GROUP BY symbol, kline_level, start_time"""
+
+LATE_BAR_UPDATE_SQL = "WITH " + UPDATES_CTE + r""",
+scanned AS (
+    SELECT *, max(start_time) OVER (PARTITION BY symbol, kline_level ORDER BY seq
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_start,
+           lag(struct_pack(open, close, high, low, volume, quote_volume, closed)) OVER (
+               PARTITION BY symbol, kline_level, start_time ORDER BY seq) AS prior
+    FROM updates
+)
+SELECT seq, symbol, kline_level, start_time, newest_start,
+       prior IS NULL OR prior IS DISTINCT FROM struct_pack(open, close, high, low, volume, quote_volume, closed) AS changed,
+       (epoch_us(received_at) - epoch_us(end_time)) / 1e6 AS lateness_seconds
+FROM scanned WHERE newest_start > start_time"""
+
+LATE_MESSAGE_REPORT_SQL = "WITH " + LATE_BAR_UPDATE_SQL[len("WITH "):].replace(
+    "SELECT seq, symbol, kline_level, start_time, newest_start,", ", late AS (SELECT seq, symbol, kline_level, start_time, newest_start,", 1) + r""")
+SELECT symbol, kline_level, count(*) AS late_updates, count(*) FILTER (WHERE changed) AS late_changes,
+       count(DISTINCT start_time) AS bars_touched, max(lateness_seconds) AS max_lateness_seconds
+FROM late GROUP BY symbol, kline_level"""
+
+REDELIVERY_REPORT_SQL = r"""
+WITH per_seq AS (
+    SELECT seq, any_value(topic) AS topic, count(*) AS copies, any_value(value) AS value
+    FROM kline_feed GROUP BY seq
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY topic, value ORDER BY seq) AS k FROM per_seq
+)
+SELECT topic, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS records,
+       CAST(sum(copies) - count(*) AS BIGINT) AS duplicate_rows,
+       count(*) FILTER (WHERE value IS NOT NULL AND k > 1) AS redelivered,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM ranked GROUP BY topic"""
+
+SUBSCRIPTION_COVERAGE_SQL = r"""
+WITH counts AS (SELECT topic, count(DISTINCT seq) AS records FROM kline_feed GROUP BY topic)
+SELECT COALESCE(s.topic, c.topic) AS topic, s.topic IS NOT NULL AS listed,
+       COALESCE(s.active, false) AS active, COALESCE(c.records, 0) AS records,
+       CASE WHEN COALESCE(s.active, false) AND COALESCE(c.records, 0) > 0 THEN 'ok'
+            WHEN COALESCE(s.active, false) THEN 'no_data'
+            WHEN COALESCE(c.records, 0) > 0 THEN 'unread' ELSE 'idle' END AS status
+FROM topic_subscriptions s FULL JOIN counts c ON s.topic = c.topic"""
+
+SERIES_COVERAGE_DAILY_SQL = "WITH " + BARS_CTE + r"""
+SELECT symbol, kline_level, CAST(start_time AS DATE) AS day, count(*) AS bars,
+       count(*) FILTER (WHERE closed) AS closed_bars, count(*) FILTER (WHERE open = close) AS flat_bars,
+       CAST(sum(volume) AS DECIMAL(38,8)) AS volume, CAST(sum(quote_volume) AS DECIMAL(38,8)) AS quote_volume
+FROM bars GROUP BY ALL"""
+
+SYMBOL_ACTIVITY_RANKING_SQL = "WITH " + UPDATES_CTE + r""",
+counts AS (SELECT symbol, count(*) AS updates FROM updates GROUP BY symbol)
+SELECT CAST(row_number() OVER (ORDER BY updates DESC, symbol) AS INTEGER) AS rank, symbol, updates,
+       updates / (SELECT sum(updates) FROM counts) AS share
+FROM counts ORDER BY updates DESC, symbol LIMIT 10"""
+
+UNCLOSED_BAR_REPORT_SQL = "WITH " + BARS_CTE + r""",
+stats AS (
+    SELECT symbol, kline_level, start_time, bool_or(closed) AS ever_closed, max(received_at) AS last_received
+    FROM updates GROUP BY ALL
+),
+nexts AS (
+    SELECT *, lead(start_time) OVER (PARTITION BY symbol, kline_level ORDER BY start_time) AS next_start FROM bars
+)
+SELECT n.symbol, n.kline_level, n.start_time, n.next_start, s.ever_closed, s.last_received
+FROM nexts n JOIN stats s USING (symbol, kline_level, start_time)
+WHERE NOT n.closed AND n.next_start IS NOT NULL"""
+
+CLOSED_BAR_SIGNALS_SQL = "WITH RECURSIVE " + INDICATORS_CTE + r"""
+SELECT symbol, kline_level, start_time,
+       symbol || ';' || strftime(start_time, '%Y-%m-%d %H:%M:%S') || ' UTC' AS key,
+       CAST(close AS DOUBLE) AS close, rsi, macd
+FROM indicators WHERE n >= 36 AND closed"""
+
+LATEST_MACD_LINES_SQL = "WITH RECURSIVE " + INDICATORS_CTE + r"""
+SELECT symbol, kline_level, CAST(rank AS INTEGER) AS rank, start_time, macd_line FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, kline_level ORDER BY start_time DESC) AS rank
+    FROM indicators WHERE n >= 27) WHERE rank <= 9"""
+
+LATEST_INDICATOR_SNAPSHOT_SQL = "WITH RECURSIVE " + INDICATORS_CTE + r"""
+SELECT symbol, kline_level, start_time, closed, close, CAST(n AS INTEGER) AS n, bars,
+       ema12, ema26, macd_line, signal_line, macd, rsi FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, kline_level ORDER BY start_time DESC) AS k,
+           count(*) OVER (PARTITION BY symbol, kline_level) AS bars
+    FROM indicators) WHERE k = 1"""
+
+RSI_EXTREMES_LATEST_SQL = "WITH RECURSIVE " + INDICATORS_CTE + r"""
+SELECT symbol, kline_level, start_time, rsi,
+       CASE WHEN rsi >= 70 THEN 'overbought' ELSE 'oversold' END AS zone FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, kline_level ORDER BY start_time DESC) AS k
+    FROM indicators) WHERE k = 1 AND (rsi >= 70 OR rsi <= 30)"""
+
+
+def _crossover_sql(column: str) -> str:
+    return "WITH RECURSIVE " + INDICATORS_CTE + f""",
+rounded AS (
+    SELECT symbol, kline_level, start_time, run_start, n,
+           round_even({column}, 8) AS v
+    FROM indicators i JOIN (SELECT symbol, kline_level, start_time, run_start FROM runs)
+         USING (symbol, kline_level, start_time)
+),
+paired AS (
+    SELECT *, lag(v) OVER (PARTITION BY symbol, kline_level, run_start ORDER BY n) AS pv FROM rounded
+)
+SELECT symbol, kline_level, start_time,
+       CASE WHEN pv <= 0 AND v > 0 THEN 'up' ELSE 'down' END AS direction, pv AS previous_value, v AS value
+FROM paired WHERE v IS NOT NULL AND pv IS NOT NULL AND ((pv <= 0 AND v > 0) OR (pv >= 0 AND v < 0))"""
+
+
+MACD_CROSSOVERS_SQL = _crossover_sql("macd")
+EMA_CROSSOVERS_SQL = _crossover_sql("macd_line")
+
+ORACLES.update({
+    "legacy_bar_migration": LEGACY_BAR_MIGRATION_SQL,
+    "legacy_key_collisions": LEGACY_KEY_COLLISIONS_SQL,
+    "bar_store_merge": BAR_STORE_MERGE_SQL,
+    "store_feed_diff": STORE_FEED_DIFF_SQL,
+    "bar_lookup": BAR_LOOKUP_SQL,
+    "bar_validation": BAR_VALIDATION_SQL,
+    "bar_open_gaps": BAR_OPEN_GAPS_SQL,
+    "warmup_stage": WARMUP_STAGE_SQL,
+    "series_gap_report": SERIES_GAP_REPORT_SQL,
+    "bar_revision_stats": BAR_REVISION_STATS_SQL,
+    "late_bar_update": LATE_BAR_UPDATE_SQL,
+    "late_message_report": LATE_MESSAGE_REPORT_SQL,
+    "redelivery_report": REDELIVERY_REPORT_SQL,
+    "subscription_coverage": SUBSCRIPTION_COVERAGE_SQL,
+    "series_coverage_daily": SERIES_COVERAGE_DAILY_SQL,
+    "symbol_activity_ranking": SYMBOL_ACTIVITY_RANKING_SQL,
+    "unclosed_bar_report": UNCLOSED_BAR_REPORT_SQL,
+    "closed_bar_signals": CLOSED_BAR_SIGNALS_SQL,
+    "latest_macd_lines": LATEST_MACD_LINES_SQL,
+    "latest_indicator_snapshot": LATEST_INDICATOR_SNAPSHOT_SQL,
+    "rsi_extremes_latest": RSI_EXTREMES_LATEST_SQL,
+    "macd_crossovers": MACD_CROSSOVERS_SQL,
+    "ema_crossovers": EMA_CROSSOVERS_SQL,
+})

@@ -39,7 +39,7 @@ def _norm(value):
         return value.to_datetime64().astype("datetime64[us]")
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
         return pd.Timestamp(value).tz_convert("UTC").tz_localize(None).to_datetime64().astype("datetime64[us]")
-    if hasattr(value, "year") and hasattr(value, "hour"):
+    if hasattr(value, "year"):
         return pd.Timestamp(value).to_datetime64().astype("datetime64[us]")
     if isinstance(value, Decimal):
         return value.normalize() if value != 0 else Decimal(0)
