@@ -18,6 +18,7 @@ from candlestream.sources.kline_source import read_feed_stream
 from candlestream.sources.tables import read_subscriptions
 from candlestream.streaming import tables
 from candlestream.streaming.live import run_live_job
+from candlestream.streaming.monitor import read_topic_rates, run_topic_rates
 from candlestream.streaming.publish import FileSender
 
 REPLAY_TRIGGER = {"availableNow": True}
@@ -61,3 +62,13 @@ def live_signal_service(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_replay(spark, data_dir, "live-signals", with_indicators=True, send=True)
     signals = tables.read_resolved(spark, f"{folder}/signals", ["seq"], "seq")
     return signals.select("seq", "key", "close", "rsi", "macd").orderBy(F.col("seq"))
+
+
+def topic_message_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-topic, per-minute record, update and reject counts, computed as a stream."""
+    common.prepare(spark)
+    out = scratch_path(spark, "topic-rates")
+    query = run_topic_rates(spark, read_feed_stream(spark, _feed_glob(data_dir)), f"{out}/rates",
+                            f"{out}/checkpoint", trigger=REPLAY_TRIGGER)
+    query.awaitTermination()
+    return read_topic_rates(spark, f"{out}/rates")

@@ -78,3 +78,11 @@ def test_stream_with_restarts_equals_batch(spark, data_root, scratch_dir):
     assert keys
     delivered = spark.read.parquet(f"{out}/deliveries").filter("delivered").select("seq").distinct().count()
     assert delivered == signals.count()
+
+
+def test_topic_rates_stream_equals_batch(spark, data_root):
+    from candlestream.plans import stream_jobs
+    data_dir = os.path.join(data_root, "odd")
+    streamed = {tuple(r) for r in stream_jobs.topic_message_rates_stream(spark, data_dir).collect()}
+    batch = {tuple(r) for r in report_jobs.topic_message_rates(spark, data_dir).collect()}
+    assert streamed == batch and len(batch) > 100
