@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlestream.functions.evaluation import evaluate_once
 from candlestream.schema import NUMBER_FIELDS, PRICE
 
 # JSON paths of the decoded fields, by output column.
@@ -63,19 +64,9 @@ def _get(path: str, sql_type: str) -> Column:
     return F.expr(f"try_variant_get(_v, '{path}', '{sql_type}')")
 
 
-def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
-    """Attach ``value`` as column ``name``, evaluated exactly once per row.
-
-    The column is produced by a generator (explode of a one-element array),
-    which the optimizer never inlines into later filters or projections; a
-    plain projection would be copied into every expression that uses it.
-    """
-    return df.withColumn(name, F.explode(F.array(value)))
-
-
 def parse(records: DataFrame) -> DataFrame:
     """Attach the parsed message (``_v``) and whether it is a JSON object."""
-    parsed = _once(records, F.expr("try_parse_json(value)"), "_v")
+    parsed = evaluate_once(records, F.expr("try_parse_json(value)"), "_v")
     return parsed.withColumn(
         "_is_object",
         F.col("_v").isNotNull() & F.ltrim(F.col("value"), F.lit(" \t\r\n")).startswith("{"))
@@ -125,7 +116,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     ``d_<field>`` for the number fields, and ``status``.  The message is
     parsed once, and every field is read once, per row.
     """
-    meta = _once(parse(records), _field_meta(), "_m")
+    meta = evaluate_once(parse(records), _field_meta(), "_m")
     m = F.col("_m")
 
     def typed_field(name: str, jtype: str) -> Column:

@@ -162,9 +162,12 @@ def series_coverage_daily(bars: DataFrame) -> DataFrame:
         F.sum("quote_volume").cast("decimal(38,8)").alias("quote_volume"))
 
 
-def symbol_activity_ranking(updates: DataFrame, top: int = 10) -> DataFrame:
-    """Top symbols by number of kline updates, with their share of all updates."""
-    per_symbol = updates.groupBy("symbol").agg(F.count(F.lit(1)).alias("updates"))
+def symbol_activity_ranking(updates: DataFrame, top: int = 10, counted: bool = False) -> DataFrame:
+    """Top symbols by number of kline updates, with their share of all updates.
+
+    With ``counted`` the input is already one row per symbol with ``updates``.
+    """
+    per_symbol = updates if counted else updates.groupBy("symbol").agg(F.count(F.lit(1)).alias("updates"))
     total = per_symbol.select(F.sum("updates")).scalar()
     ranked = per_symbol.orderBy(F.col("updates").desc(), F.col("symbol").asc()).limit(top)
     # ``ranked`` holds at most ``top`` rows, so numbering them in one partition is free.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestream.functions.gain import gain7, gain_from7
+from candlestream.functions.evaluation import evaluate_once
 from candlestream.functions.keys import bar_key
 from candlestream.operators.indicators import rsi_from_sums
 from candlestream.operators.recurrence import Periods
@@ -50,17 +51,22 @@ def live_bar_indicators(updates: DataFrame, indicator_rows: DataFrame,
         "base_ema12", "base_ema26", "base_signal")
     u = updates.select("seq", *KEY, "open", "close").join(bar, KEY, "inner")
     n = F.col("n")
-    c = F.col("close").cast("double")
-    g7 = gain7(F.col("open"), F.col("close"))
+    u = evaluate_once(u, gain7(F.col("open"), F.col("close")), "_g7")
+    g7 = F.coalesce(F.col("_g7"), F.lit(0))
     bar_g7 = F.coalesce(F.col("_bar_g7"), F.lit(0))
-    up = F.col("up7") - _rise(bar_g7) + _rise(F.coalesce(g7, F.lit(0)))
-    down = F.col("down7") - _fall(bar_g7) + _fall(F.coalesce(g7, F.lit(0)))
-    u = (u.withColumn("gain", gain_from7(g7))
+    up = F.col("up7") - _rise(bar_g7) + _rise(g7)
+    down = F.col("down7") - _fall(bar_g7) + _fall(g7)
+    c = F.col("close").cast("double")
+    emas = F.struct(_step(n, p.fast, F.col("base_ema12"), c, p.fast).alias("ema12"),
+                    _step(n, p.slow, F.col("base_ema26"), c, p.slow).alias("ema26"))
+    u = evaluate_once(u, emas, "_e")
+    line = F.when(n >= p.macd_start, F.col("_e.ema12") - F.col("_e.ema26"))
+    u = evaluate_once(u, line, "macd_line")
+    signal = _step(n, p.signal_seed, F.col("base_signal"), F.col("macd_line"), p.signal)
+    u = evaluate_once(u, signal, "signal_line")
+    u = (u.withColumn("gain", gain_from7(F.col("_g7")))
          .withColumn("rsi", F.when(F.col("up7").isNotNull(), rsi_from_sums(up, down)))
-         .withColumn("ema12", _step(n, p.fast, F.col("base_ema12"), c, p.fast))
-         .withColumn("ema26", _step(n, p.slow, F.col("base_ema26"), c, p.slow))
-         .withColumn("macd_line", F.when(n >= p.macd_start, F.col("ema12") - F.col("ema26")))
-         .withColumn("signal_line", _step(n, p.signal_seed, F.col("base_signal"), F.col("macd_line"), p.signal))
+         .withColumn("ema12", F.col("_e.ema12")).withColumn("ema26", F.col("_e.ema26"))
          .withColumn("macd", F.col("macd_line") - F.col("signal_line"))
          .withColumn("close", c))
     return u.select(*LIVE_COLUMNS)

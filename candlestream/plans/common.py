@@ -7,13 +7,26 @@ from pyspark.sql import functions as F
 
 from candlestream.operators import decode as dec
 from candlestream.operators.bars import bar_upsert
-from candlestream.session import configure
+from candlestream.session import checkpoint_root, configure
 from candlestream.sources.kline_source import subscribed_records
 from candlestream.sources.tables import read_feed, read_subscriptions
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    return configure(spark)
+    configure(spark)
+    checkpoint_root(spark)
+    return spark
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used at the points where one expensive result feeds several branches of
+    a plan (the decoded log, the bar table): without it each branch would scan
+    and decode the log again.  The reliable checkpoint also cuts the lineage,
+    so a lost executor does not send later stages back to the raw log.
+    """
+    return df.checkpoint(eager=True)
 
 
 def source(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
@@ -43,5 +56,13 @@ def updates(spark: SparkSession, data_dir: str, dedupe: bool = True,
 
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bar table: latest update of every bar key."""
-    return bar_upsert(updates(spark, data_dir, dedupe=False))
+    """The bar table: latest update of every bar key (materialised once)."""
+    return materialize(bar_upsert(updates(spark, data_dir, dedupe=False)))
+
+
+def updates_and_bars(spark: SparkSession, data_dir: str,
+                     extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Updates (one per seq, materialised) and the bar table derived from them,
+    for jobs that need both without decoding the log twice."""
+    ups = materialize(updates(spark, data_dir, dedupe=True, extra=extra))
+    return ups, materialize(bar_upsert(ups.select(*[c for c in ups.columns if c not in (extra or [])])))

@@ -47,7 +47,7 @@ def bar_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = bar_store_merge(spark, data_dir)
+    merged = common.materialize(bar_store_merge(spark, data_dir))
     keep = BAR_COLUMNS + ["source", "n", "depth", "linked", "row_in_series", "gain7"]
     return I.with_indicators(I.positioned_bars(merged), keep=keep)
 
@@ -69,8 +69,8 @@ def legacy_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     12-hour keys collide), with the bar cells as text, the history cells and
     the indicator cells rendered as the old store wrote them.
     """
-    merged = bar_store_merge(spark, data_dir)
-    positioned = I.positioned_bars(merged)
+    merged = common.materialize(bar_store_merge(spark, data_dir))
+    positioned = common.materialize(I.positioned_bars(merged))
     keep = BAR_COLUMNS + ["n", "depth", "linked", "row_in_series", "gain7"]
     rows = I.with_indicators(positioned, keep=keep)
     hist = H.with_history(positioned).select("symbol", "kline_level", "start_time",

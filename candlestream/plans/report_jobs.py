@@ -32,7 +32,7 @@ def bar_revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_bar_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates arriving after a later bar of their series began, and whether they changed it."""
-    return R.late_bar_update(common.updates(spark, data_dir, extra=["received_at"]))
+    return R.late_bar_update(common.materialize(common.updates(spark, data_dir, extra=["received_at"])))
 
 
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,8 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unclosed_bar_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unclosed bars followed by a later bar of their series."""
-    bars = common.bars(spark, data_dir)
-    stats = R.bar_revision_stats(common.updates(spark, data_dir, extra=["received_at"]))
-    return R.unclosed_bar_report(I.positioned_bars(bars), stats)
+    ups, bars = common.updates_and_bars(spark, data_dir, extra=["received_at"])
+    return R.unclosed_bar_report(I.positioned_bars(bars), R.bar_revision_stats(ups))
 
 
 def series_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,8 @@ def series_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten symbols by kline updates with their share of all updates."""
-    return R.symbol_activity_ranking(common.updates(spark, data_dir))
+    per_symbol = common.updates(spark, data_dir).groupBy("symbol").count().withColumnRenamed("count", "updates")
+    return R.symbol_activity_ranking(common.materialize(per_symbol), counted=True)
 
 
 def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +83,10 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_update_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator rows of every series with a late update, from its earliest late bar on."""
-    late = R.late_bar_update(common.updates(spark, data_dir, extra=["received_at"]))
+    ups, bars = common.updates_and_bars(spark, data_dir, extra=["received_at"])
+    late = R.late_bar_update(ups)
     first = late.groupBy("symbol", "kline_level").agg(F.min("start_time").alias("_s0"))
-    rows = I.with_indicators(I.positioned_bars(common.bars(spark, data_dir)))
+    rows = I.with_indicators(I.positioned_bars(bars))
     out = rows.join(first, ["symbol", "kline_level"], "inner").filter(F.col("start_time") >= F.col("_s0"))
     return out.select(*I.INDICATOR_TABLE_COLUMNS)
 

@@ -15,7 +15,8 @@ def _indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_bar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators of every update as if it were its bar's final state."""
-    return S.live_bar_indicators(common.updates(spark, data_dir), _indicator_rows(spark, data_dir))
+    ups, bars = common.updates_and_bars(spark, data_dir)
+    return S.live_bar_indicators(ups, I.with_indicators(I.positioned_bars(bars)))
 
 
 def signal_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,8 +76,9 @@ def publish_signals(spark: SparkSession, signals: DataFrame, out_dir: str, sende
 def signal_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal table of the whole log, each signal also delivered to a file receiver."""
     out = scratch_path(spark, "publish")
-    rows = I.with_indicators(I.positioned_bars(common.bars(spark, data_dir)))
-    signals = S.signal_feed(S.live_bar_indicators(common.updates(spark, data_dir), rows))
+    ups, bars = common.updates_and_bars(spark, data_dir)
+    rows = I.with_indicators(I.positioned_bars(bars))
+    signals = S.signal_feed(S.live_bar_indicators(ups, rows))
     return publish_signals(spark, signals, out, FileSender(f"{out}/outbox"))
 
 
