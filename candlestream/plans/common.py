@@ -36,8 +36,13 @@ def source(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every subscribed record (one per seq) with its decoded fields and status."""
-    return dec.decode_messages(source(spark, data_dir))
+    """Every subscribed record with its decoded fields and status.
+
+    Copies of one seq are still present (they decode identically); callers
+    drop them after selecting their narrow output columns, so the shuffle
+    never moves the raw messages.
+    """
+    return dec.decode_messages(source(spark, data_dir, dedupe=False))
 
 
 def updates(spark: SparkSession, data_dir: str, dedupe: bool = True,

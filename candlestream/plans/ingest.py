@@ -15,12 +15,12 @@ def kline_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kline_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscribed JSON object with its decoded fields."""
-    return dec.kline_decode(common.decoded(spark, data_dir))
+    return dec.kline_decode(common.decoded(spark, data_dir)).dropDuplicates(["seq"])
 
 
 def kline_event_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded kline events only."""
-    return dec.kline_event_filter(common.decoded(spark, data_dir))
+    return dec.kline_event_filter(common.decoded(spark, data_dir)).dropDuplicates(["seq"])
 
 
 def kline_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,4 +30,4 @@ def kline_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kline_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribed records that are neither updates nor other events, with a reason."""
-    return dec.kline_rejects(common.decoded(spark, data_dir))
+    return dec.kline_rejects(common.decoded(spark, data_dir)).dropDuplicates(["seq"])

@@ -16,8 +16,9 @@ from candlestream.sources.tables import read_feed, read_subscriptions
 def topic_message_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, kline updates and rejects per topic per arrival minute, all topics."""
     common.prepare(spark)
-    records = read_feed(spark, data_dir).select("seq", "topic", "received_at", "value").dropDuplicates(["seq"])
-    return R.topic_message_rates(dec.decode_messages(records))
+    records = read_feed(spark, data_dir).select("seq", "topic", "received_at", "value")
+    narrow = dec.decode_messages(records).select("seq", "topic", "received_at", "status")
+    return R.topic_message_rates(narrow.dropDuplicates(["seq"]))
 
 
 def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,18 @@ def test_store_migration_merge_and_indicator_upsert(spark, data_root, scratch_di
     got = {tuple(r[k] for k in KEY): (r["rsi"], r["ema12"], r["source"]) for r in upserted.collect()}
     want = {tuple(r[k] for k in KEY): (r["rsi"], r["ema12"], r["source"]) for r in expected.collect()}
     assert got == want
+
+
+def test_replay_in_two_seq_ranges_equals_one_run(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "odd")
+    whole, parts = os.path.join(scratch_dir, "whole"), os.path.join(scratch_dir, "parts")
+    store_jobs.replay_to_bars(spark, data_dir, whole, batch_id=0)
+    store_jobs.replay_to_bars(spark, data_dir, whole, batch_id=1)        # rerun: nothing changes
+    seqs = sorted(r["seq"] for r in spark.read.parquet(os.path.join(data_dir, "kline_feed.parquet"))
+                  .select("seq").distinct().collect())
+    middle = seqs[len(seqs) // 2]
+    store_jobs.replay_to_bars(spark, data_dir, parts, batch_id=0, seq_to=middle)
+    store_jobs.replay_to_bars(spark, data_dir, parts, batch_id=1, seq_from=middle)
+    a, b = store_jobs.read_bar_table(spark, whole), store_jobs.read_bar_table(spark, parts)
+    assert _same(a, b) and a.count() > 1000
+    assert _same(store_jobs.read_rejects(spark, whole), store_jobs.read_rejects(spark, parts))
