@@ -570,3 +570,116 @@ ORACLES.update({
     "macd_crossovers": MACD_CROSSOVERS_SQL,
     "ema_crossovers": EMA_CROSSOVERS_SQL,
 })
+
+
+# Every update evaluated as its bar's final state, stepping from the previous bar of the run.
+LIVE_CTE = INDICATORS_CTE + r""",
+dedup AS (
+    SELECT seq, symbol, kline_level, start_time, open, close FROM updates
+),
+prior AS (
+    SELECT i.symbol, i.kline_level, i.start_time, i.n, i.depth, r.gain7 AS bar_g7, r.up7, r.down7,
+           r.run_start,
+           lag(i.ema12) OVER w AS p12, lag(i.ema26) OVER w AS p26, lag(i.signal_line) OVER w AS psig,
+           sum(CAST(r.close AS DOUBLE)) OVER (PARTITION BY i.symbol, i.kline_level, r.run_start ORDER BY i.n
+               ROWS BETWEEN 11 PRECEDING AND 1 PRECEDING) AS s11,
+           sum(CAST(r.close AS DOUBLE)) OVER (PARTITION BY i.symbol, i.kline_level, r.run_start ORDER BY i.n
+               ROWS BETWEEN 25 PRECEDING AND 1 PRECEDING) AS s25,
+           sum(i.macd_line) OVER (PARTITION BY i.symbol, i.kline_level, r.run_start ORDER BY i.n
+               ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS m8
+    FROM indicators i JOIN rsi_sums r USING (symbol, kline_level, start_time)
+    WINDOW w AS (PARTITION BY i.symbol, i.kline_level, r.run_start ORDER BY i.n)
+),
+live0 AS (
+    SELECT u.seq, u.symbol, u.kline_level, u.start_time, p.n, p.depth, CAST(u.close AS DOUBLE) AS c,
+           CASE WHEN u.open IS NOT NULL AND u.close IS NOT NULL AND greatest(u.open, u.close) <> 0 THEN (
+               LIVE_GAIN
+           ) END AS g7, p.*
+    FROM dedup u JOIN prior p USING (symbol, kline_level, start_time)
+),
+live1 AS (
+    SELECT *,
+        CASE WHEN n = 12 THEN (s11 + c) / 12.0 WHEN n > 12 THEN p12 + (c - p12) * (2.0 / 13.0) END AS ema12,
+        CASE WHEN n = 26 THEN (s25 + c) / 26.0 WHEN n > 26 THEN p26 + (c - p26) * (2.0 / 27.0) END AS ema26,
+        CASE WHEN depth >= 15 THEN up7 - greatest(COALESCE(bar_g7, 0), 0) + greatest(COALESCE(g7, 0), 0) END AS u7,
+        CASE WHEN depth >= 15 THEN down7 - greatest(-COALESCE(bar_g7, 0), 0) + greatest(-COALESCE(g7, 0), 0) END AS d7
+    FROM live0
+),
+live2 AS (
+    SELECT *, CASE WHEN n >= 27 THEN ema12 - ema26 END AS macd_line FROM live1
+),
+live AS (
+    SELECT *, CASE WHEN n = 35 THEN (m8 + macd_line) / 9.0
+                   WHEN n > 35 THEN psig + (macd_line - psig) * 0.2 END AS signal_line FROM live2
+)
+"""
+
+_LIVE_GAIN = _GAIN7.replace("close", "u.close").replace("open", "u.open").replace("greatest(u.open, u.close)", "greatest(u.open, u.close)")
+LIVE_CTE = LIVE_CTE.replace("LIVE_GAIN", _LIVE_GAIN)
+
+LIVE_BAR_INDICATORS_SQL = "WITH RECURSIVE " + LIVE_CTE + r"""
+SELECT seq, symbol, kline_level, start_time, CAST(n AS INTEGER) AS n, c AS close,
+       CAST(g7 AS DOUBLE) / 10000000.0 AS gain, ema12, ema26, macd_line, signal_line,
+       macd_line - signal_line AS macd,
+       CASE WHEN u7 + d7 > 0 THEN 100.0 * CAST(u7 AS DOUBLE) / CAST(u7 + d7 AS DOUBLE) END AS rsi
+FROM live"""
+
+SIGNAL_FEED_SQL = "WITH RECURSIVE " + LIVE_CTE + r"""
+SELECT seq, symbol || ';' || strftime(start_time, '%Y-%m-%d %H:%M:%S') || ' UTC' AS key, c AS close,
+       CASE WHEN u7 + d7 > 0 THEN 100.0 * CAST(u7 AS DOUBLE) / CAST(u7 + d7 AS DOUBLE) END AS rsi,
+       macd_line - signal_line AS macd
+FROM live WHERE n >= 36"""
+
+BAR_HISTORY_SQL = "WITH " + BARS_CTE + r""",
+trail AS (
+    SELECT symbol, kline_level, start_time, depth,
+           list(struct_pack(open := open, close := close, volume := volume,
+                            gain := CAST(gain7 AS DOUBLE) / 10000000.0)) OVER (
+               PARTITION BY symbol, kline_level ORDER BY start_time
+               ROWS BETWEEN 25 PRECEDING AND CURRENT ROW) AS items
+    FROM runs
+)
+SELECT symbol, kline_level, start_time, list_slice(list_reverse(items), 1, depth) AS history FROM trail"""
+
+HISTORY_LONG_FORM_SQL = "WITH " + BARS_CTE + r"""
+SELECT r.symbol, r.kline_level, r.start_time, CAST(k.slot AS INTEGER) AS slot, k.start_time AS slot_start_time,
+       k.open, k.close, k.volume, CAST(k.gain7 AS DOUBLE) / 10000000.0 AS gain
+FROM runs r JOIN runs k ON k.symbol = r.symbol AND k.kline_level = r.kline_level
+     AND k.row_in_series <= r.row_in_series AND k.row_in_series > r.row_in_series - r.depth
+CROSS JOIN LATERAL (SELECT r.row_in_series - k.row_in_series AS slot) k2
+""".replace("CAST(k.slot AS INTEGER)", "CAST(r.row_in_series - k.row_in_series AS INTEGER)").replace(
+    "CROSS JOIN LATERAL (SELECT r.row_in_series - k.row_in_series AS slot) k2\n", "")
+
+NUMBER_FORMAT_SQL = "WITH RECURSIVE " + INDICATORS_CTE + r""",
+txt AS (
+    SELECT i.symbol, i.kline_level, i.start_time, CAST(epoch_ms(i.start_time) AS VARCHAR) AS start_ms,
+           CAST(epoch_ms(b.end_time) AS VARCHAR) AS end_ms,
+           CAST(CAST(r.gain7 AS DECIMAL(20,0)) * CAST('0.0000001' AS DECIMAL(8,7)) AS VARCHAR) AS gain_text,
+           i.ema12, i.ema26, i.macd_line, i.signal_line, i.macd, i.rsi
+    FROM indicators i JOIN bars b USING (symbol, kline_level, start_time)
+         JOIN runs r USING (symbol, kline_level, start_time)
+)
+SELECT symbol, kline_level, start_time, start_ms, end_ms, gain_text,
+       TRIM_ROUNDED(ema12) AS ema12, TRIM_ROUNDED(ema26) AS ema26, TRIM_ROUNDED(macd_line) AS macd_line,
+       TRIM_ROUNDED(signal_line) AS signal_line, TRIM_ROUNDED(macd) AS macd, TRIM_ROUNDED(rsi) AS rsi
+FROM txt"""
+
+
+def _trim_rounded(sql: str) -> str:
+    import re
+    pattern = re.compile(r"TRIM_ROUNDED\((\w+)\)")
+    return pattern.sub(lambda m: (
+        "regexp_replace(regexp_replace(CAST(CAST(round_even({0}, 8) AS DECIMAL(38,8)) AS VARCHAR), '0+$', ''), '\\.$', '')"
+        .format(m.group(1))), sql)
+
+
+NUMBER_FORMAT_SQL = _trim_rounded(NUMBER_FORMAT_SQL)
+
+ORACLES.update({
+    "live_bar_indicators": LIVE_BAR_INDICATORS_SQL,
+    "signal_feed": SIGNAL_FEED_SQL,
+    "signal_publish": SIGNAL_FEED_SQL,
+    "bar_history": BAR_HISTORY_SQL,
+    "history_long_form": HISTORY_LONG_FORM_SQL,
+    "number_format": NUMBER_FORMAT_SQL,
+})

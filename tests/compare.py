@@ -41,6 +41,8 @@ def _norm(value):
         return pd.Timestamp(value).tz_convert("UTC").tz_localize(None).to_datetime64().astype("datetime64[us]")
     if hasattr(value, "year"):
         return pd.Timestamp(value).to_datetime64().astype("datetime64[us]")
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, Decimal):
         return value.normalize() if value != 0 else Decimal(0)
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
