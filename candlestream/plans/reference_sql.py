@@ -683,3 +683,66 @@ ORACLES.update({
     "history_long_form": HISTORY_LONG_FORM_SQL,
     "number_format": NUMBER_FORMAT_SQL,
 })
+
+
+TOPIC_MESSAGE_RATES_SQL = "WITH " + DECODED_CTE.replace(
+    "WHERE topic IN (SELECT topic FROM topic_subscriptions WHERE active)\n", "") + r"""
+SELECT topic, date_trunc('minute', received_at) AS window_start, count(*) AS records,
+       count(*) FILTER (WHERE status = 'update') AS kline_updates,
+       count(*) FILTER (WHERE status IN ('unparseable', 'missing_field', 'bad_value')) AS rejects
+FROM decoded GROUP BY ALL"""
+
+LATE_UPDATE_REPAIR_SQL = "WITH RECURSIVE " + INDICATORS_CTE + r""",
+scanned AS (
+    SELECT symbol, kline_level, start_time,
+           max(start_time) OVER (PARTITION BY symbol, kline_level ORDER BY seq
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_start
+    FROM updates
+),
+first_late AS (
+    SELECT symbol, kline_level, min(start_time) AS s0 FROM scanned WHERE newest_start > start_time GROUP BY ALL
+)
+SELECT i.symbol, i.kline_level, i.start_time, i.close, i.gain, CAST(i.n AS INTEGER) AS n,
+       i.ema12, i.ema26, i.macd_line, i.signal_line, i.macd, i.rsi
+FROM indicators i JOIN first_late f USING (symbol, kline_level) WHERE i.start_time >= f.s0"""
+
+HISTORY_SERIES_SQL = BAR_HISTORY_SQL.replace(
+    "SELECT symbol, kline_level, start_time, list_slice(list_reverse(items), 1, depth) AS history FROM trail",
+    "SELECT symbol, kline_level, start_time, 'close' AS measure, "
+    "list_transform(list_slice(list_reverse(items), 1, depth), lambda h: CAST(h.close AS DOUBLE)) AS \"values\" FROM trail "
+    "UNION ALL "
+    "SELECT symbol, kline_level, start_time, 'gain' AS measure, "
+    "list_transform(list_slice(list_reverse(items), 1, depth), lambda h: h.gain) AS \"values\" FROM trail")
+
+# The indicator rules over the old store merged with the feed's bars.
+_MERGED = r"""
+mbars AS (
+    SELECT symbol, kline_level, start_time, end_time, open, close, high, low, volume, quote_volume,
+           closed, 'feed' AS source, seq FROM bars
+    UNION ALL
+    SELECT s.symbol, s.kline_level, s.start_time, s.end_time, s.open, s.close, s.high, s.low, s.volume,
+           s.quote_volume, s.closed, 'store' AS source, CAST(NULL AS BIGINT) AS seq
+    FROM store s ANTI JOIN bars b USING (symbol, kline_level, start_time)
+),
+prev AS ("""
+_head, _tail = INDICATORS_CTE.split("prev AS (", 1)
+MERGED_INDICATORS_CTE = (_head + LEGACY_CTE.strip() + ",\n" + _MERGED
+                         + _tail.replace("FROM bars b", "FROM mbars b", 1).replace("LEFT JOIN bars p", "LEFT JOIN mbars p", 1))
+
+INDICATOR_BACKFILL_FROM_STORE_SQL = "WITH RECURSIVE " + MERGED_INDICATORS_CTE + r"""
+SELECT symbol, kline_level, start_time, close, gain, CAST(n AS INTEGER) AS n,
+       ema12, ema26, macd_line, signal_line, macd, rsi FROM indicators"""
+
+INDICATOR_UPSERT_SQL = "WITH RECURSIVE " + MERGED_INDICATORS_CTE + r"""
+SELECT m.symbol, m.kline_level, m.start_time, m.end_time, m.open, m.close, m.high, m.low, m.volume,
+       m.quote_volume, m.closed, m.source, i.ema12, i.ema26, i.macd_line, i.signal_line, i.macd, i.rsi
+FROM mbars m JOIN indicators i USING (symbol, kline_level, start_time)"""
+
+ORACLES.update({
+    "topic_message_rates": TOPIC_MESSAGE_RATES_SQL,
+    "late_update_repair": LATE_UPDATE_REPAIR_SQL,
+    "history_series": HISTORY_SERIES_SQL,
+    "indicator_backfill_from_store": INDICATOR_BACKFILL_FROM_STORE_SQL,
+    "indicator_upsert": INDICATOR_UPSERT_SQL,
+    "stream_ingest": BAR_UPSERT_SQL,
+})
