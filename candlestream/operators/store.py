@@ -55,13 +55,23 @@ def upsert_rows(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
 def add_columns(spark: SparkSession, path: str, new_columns: DataFrame, columns: list[str]) -> DataFrame:
     """Set ``columns`` on existing rows (matched by key) without touching their
     other columns; a row absent from ``new_columns`` gets NULLs there, and no
-    row is created or dropped."""
+    row is created or dropped.  Only the (kline_level, day) partitions where
+    some value changes are rewritten, so a rerun rewrites nothing."""
     current = read_partitioned(spark, path)
     extra = new_columns.select(*KEY, *[F.col(c).alias(f"_new_{c}") for c in columns])
     updated = current.join(extra, KEY, "left")
+    changed = F.lit(False)
+    for c in columns:
+        if c in current.columns:
+            changed = changed | ~F.col(c).eqNullSafe(F.col(f"_new_{c}"))
+        else:
+            changed = F.lit(True)
+    updated = updated.withColumn("_changed", changed)
     for c in columns:
         updated = updated.withColumn(c, F.col(f"_new_{c}"))
     checkpoint_root(spark)
-    updated = updated.drop(*[f"_new_{c}" for c in columns]).checkpoint()
-    write_partitioned(updated, path)
+    updated = with_day(updated.drop(*[f"_new_{c}" for c in columns])).checkpoint()
+    touched = updated.filter(F.col("_changed")).select(*PARTITION_COLUMNS).distinct()
+    rewrite = updated.join(touched, PARTITION_COLUMNS, "left_semi").drop("_changed", "day")
+    write_partitioned(rewrite, path)
     return read_partitioned(spark, path)

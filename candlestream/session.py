@@ -35,6 +35,7 @@ def local_session(app_name: str = "candlestream", cores: str = "*",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)

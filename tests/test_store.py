@@ -73,3 +73,18 @@ def test_replay_in_two_seq_ranges_equals_one_run(spark, data_root, scratch_dir):
     a, b = store_jobs.read_bar_table(spark, whole), store_jobs.read_bar_table(spark, parts)
     assert _same(a, b) and a.count() > 1000
     assert _same(store_jobs.read_rejects(spark, whole), store_jobs.read_rejects(spark, parts))
+
+
+def test_adding_the_same_columns_again_rewrites_no_partition(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "odd")
+    out = os.path.join(scratch_dir, "store")
+    store_jobs.migrate_legacy_store(spark, data_dir, out)
+    store_jobs.merge_feed_into_store(spark, data_dir, out)
+    first = store_jobs.upsert_indicators_into_store(spark, data_dir, out).count()
+    files = sorted(os.path.join(d, f) for d, _, fs in os.walk(os.path.join(out, "merged"))
+                   for f in fs if f.endswith(".parquet"))
+    stamps = [os.path.getmtime(f) for f in files]
+    second = store_jobs.upsert_indicators_into_store(spark, data_dir, out).count()
+    after = sorted(os.path.join(d, f) for d, _, fs in os.walk(os.path.join(out, "merged"))
+                   for f in fs if f.endswith(".parquet"))
+    assert first == second and after == files and [os.path.getmtime(f) for f in after] == stamps
