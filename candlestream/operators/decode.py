@@ -172,10 +172,6 @@ DECODE_COLUMNS = ["seq", "event_type", "symbol", "start_ms", "end_ms", "kline_le
 
 EVENT_COLUMNS = ["seq", "symbol", "start_ms", "end_ms", "kline_level", "close", "closed"]
 
-UPDATE_COLUMNS = ["seq", "symbol", "kline_level", "start_time", "end_time",
-                  "open", "close", "high", "low", "volume", "quote_volume", "closed"]
-
-
 def kline_decode(decoded: DataFrame) -> DataFrame:
     """Rows whose value is a JSON object, with the decoded fields."""
     return decoded.filter(F.col("status") != F.lit("unparseable")).select(*DECODE_COLUMNS)

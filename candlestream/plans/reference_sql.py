@@ -9,6 +9,8 @@ serve as test oracles for them.
 
 from __future__ import annotations
 
+import re
+
 # Subscribed records, decoded fields and status of every record.
 DECODED_CTE = r"""
 src AS (
@@ -614,8 +616,8 @@ live AS (
 )
 """
 
-_LIVE_GAIN = _GAIN7.replace("close", "u.close").replace("open", "u.open").replace("greatest(u.open, u.close)", "greatest(u.open, u.close)")
-LIVE_CTE = LIVE_CTE.replace("LIVE_GAIN", _LIVE_GAIN)
+# The same exact gain, on the update's own open and close.
+LIVE_CTE = LIVE_CTE.replace("LIVE_GAIN", _GAIN7.replace("close", "u.close").replace("open", "u.open"))
 
 LIVE_BAR_INDICATORS_SQL = "WITH RECURSIVE " + LIVE_CTE + r"""
 SELECT seq, symbol, kline_level, start_time, CAST(n AS INTEGER) AS n, c AS close,
@@ -642,13 +644,10 @@ trail AS (
 SELECT symbol, kline_level, start_time, list_slice(list_reverse(items), 1, depth) AS history FROM trail"""
 
 HISTORY_LONG_FORM_SQL = "WITH " + BARS_CTE + r"""
-SELECT r.symbol, r.kline_level, r.start_time, CAST(k.slot AS INTEGER) AS slot, k.start_time AS slot_start_time,
-       k.open, k.close, k.volume, CAST(k.gain7 AS DOUBLE) / 10000000.0 AS gain
+SELECT r.symbol, r.kline_level, r.start_time, CAST(r.row_in_series - k.row_in_series AS INTEGER) AS slot,
+       k.start_time AS slot_start_time, k.open, k.close, k.volume, CAST(k.gain7 AS DOUBLE) / 10000000.0 AS gain
 FROM runs r JOIN runs k ON k.symbol = r.symbol AND k.kline_level = r.kline_level
-     AND k.row_in_series <= r.row_in_series AND k.row_in_series > r.row_in_series - r.depth
-CROSS JOIN LATERAL (SELECT r.row_in_series - k.row_in_series AS slot) k2
-""".replace("CAST(k.slot AS INTEGER)", "CAST(r.row_in_series - k.row_in_series AS INTEGER)").replace(
-    "CROSS JOIN LATERAL (SELECT r.row_in_series - k.row_in_series AS slot) k2\n", "")
+     AND k.row_in_series <= r.row_in_series AND k.row_in_series > r.row_in_series - r.depth"""
 
 NUMBER_FORMAT_SQL = "WITH RECURSIVE " + INDICATORS_CTE + r""",
 txt AS (
@@ -666,7 +665,7 @@ FROM txt"""
 
 
 def _trim_rounded(sql: str) -> str:
-    import re
+    """Expand TRIM_ROUNDED(x): x rounded half to even at 8 places, without trailing zeros or point."""
     pattern = re.compile(r"TRIM_ROUNDED\((\w+)\)")
     return pattern.sub(lambda m: (
         "regexp_replace(regexp_replace(CAST(CAST(round_even({0}, 8) AS DECIMAL(38,8)) AS VARCHAR), '0+$', ''), '\\.$', '')"
