@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from candlestream.operators.signals import signal_json
+from candlestream.session import checkpoint_root
 from candlestream.streaming.tables import write_delta
 
 LOG_SCHEMA = T.StructType([
@@ -85,11 +86,30 @@ def delivered_seqs(spark: SparkSession, log_path: str) -> DataFrame:
     return log.filter(F.col("delivered")).select("seq").distinct()
 
 
+def failed_seqs(spark: SparkSession, log_path: str) -> DataFrame:
+    """Signals whose sends failed and were not delivered since."""
+    try:
+        log = spark.read.parquet(log_path)
+    except AnalysisException:
+        return spark.createDataFrame([], "seq long")
+    failed = log.filter(~F.col("delivered")).select("seq").distinct()
+    return failed.join(delivered_seqs(spark, log_path), "seq", "left_anti")
+
+
 def deliver(spark: SparkSession, signals: DataFrame, sender: Sender, log_path: str,
-            batch_id: int, max_attempts: int = 3) -> DataFrame:
-    """Send every signal not yet delivered and log the outcome as delta ``batch_id``."""
+            batch_id: int, max_attempts: int = 3, earlier: DataFrame | None = None) -> DataFrame:
+    """Send every signal not yet delivered and log the outcome as delta ``batch_id``.
+
+    ``earlier`` (the stored signal table) lets a micro-batch also resend the
+    signals of earlier batches whose sends failed.
+    """
+    if earlier is not None:
+        retry = earlier.select(*signals.columns).join(failed_seqs(spark, log_path), "seq", "left_semi")
+        signals = signals.unionByName(retry).dropDuplicates(["seq"])
     payloads = signal_json(signals)
     pending = payloads.join(delivered_seqs(spark, log_path), "seq", "left_anti")
-    outcome = pending.mapInPandas(_send_batches(sender, max_attempts), LOG_SCHEMA)
+    # Sends happen once, in the checkpoint job; the log write then reads the stored outcome.
+    checkpoint_root(spark)
+    outcome = pending.mapInPandas(_send_batches(sender, max_attempts), LOG_SCHEMA).checkpoint(eager=True)
     write_delta(outcome, log_path, batch_id)
     return spark.read.parquet(f"{log_path}/batch={batch_id:012d}")

@@ -86,3 +86,36 @@ def test_topic_rates_stream_equals_batch(spark, data_root):
     streamed = {tuple(r) for r in stream_jobs.topic_message_rates_stream(spark, data_dir).collect()}
     batch = {tuple(r) for r in report_jobs.topic_message_rates(spark, data_dir).collect()}
     assert streamed == batch and len(batch) > 100
+
+
+class OutageSender:
+    """Fails every send while a made-up outage marker file exists."""
+
+    def __init__(self, folder: str, marker: str):
+        self.inner = FileSender(folder)
+        self.marker = marker
+
+    def __call__(self, payloads):
+        if os.path.exists(self.marker):
+            return ["receiver down"] * len(payloads)
+        return self.inner(payloads)
+
+
+def test_stream_resends_signals_that_failed_in_earlier_batches(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "sf0.01")
+    feed_dir = os.path.join(scratch_dir, "feed")
+    names = _split_log(data_dir, feed_dir, 2)
+    out, ckpt = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "ckpt")
+    marker = os.path.join(scratch_dir, "outage")
+    open(marker, "w").close()
+    sender = OutageSender(os.path.join(scratch_dir, "outbox"), marker)
+    _publish(names, 1)
+    _run(spark, data_dir, feed_dir, out, ckpt, sender)
+    log = spark.read.parquet(f"{out}/deliveries")
+    assert log.filter("delivered").count() == 0 and log.count() > 0
+    os.remove(marker)
+    _publish(names, 2)
+    _run(spark, data_dir, feed_dir, out, ckpt, sender)
+    signals = {r["seq"] for r in tables.read_resolved(spark, f"{out}/signals", ["seq"], "seq").collect()}
+    delivered = {r["seq"] for r in spark.read.parquet(f"{out}/deliveries").filter("delivered").collect()}
+    assert signals and delivered == signals
