@@ -29,16 +29,15 @@ def active_topics(subscriptions: DataFrame) -> DataFrame:
 def filter_subscribed(feed: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Keep feed rows whose topic is active in ``subscriptions``.
 
-    The topic list is counted first: a short list becomes a pushed-down
-    ``topic IN (...)`` predicate on the scan; a long one is joined, broadcast
-    only while its measured size allows.
+    At most ``PUSHDOWN_TOPIC_LIMIT + 1`` topics are read first: a short list
+    becomes a pushed-down ``topic IN (...)`` predicate on the scan; a long one
+    is joined, broadcast only while its counted size allows.
     """
     topics = active_topics(subscriptions)
-    count = topics.count()
-    if count <= PUSHDOWN_TOPIC_LIMIT:
-        names = [row.topic for row in topics.collect()]
-        return feed.filter(F.col("topic").isin(names))
-    if count <= BROADCAST_TOPIC_LIMIT:
+    head = topics.limit(PUSHDOWN_TOPIC_LIMIT + 1).collect()
+    if len(head) <= PUSHDOWN_TOPIC_LIMIT:
+        return feed.filter(F.col("topic").isin([row.topic for row in head]))
+    if topics.count() <= BROADCAST_TOPIC_LIMIT:
         topics = F.broadcast(topics)
     return feed.join(topics, "topic", "left_semi")
 

@@ -125,3 +125,16 @@ def test_late_update_is_detected_and_stored(spark, scratch_dir):
     assert float(bars[9]["close"]) == 150.0
     repair = report_jobs.late_update_repair(spark, folder).count()
     assert repair == 31
+
+
+def test_long_topic_lists_are_joined_instead_of_pushed_down(spark, scratch_dir, monkeypatch):
+    from candlestream.sources import kline_source
+    log = Log()
+    log.bars("AAA", [1, 2, 3])
+    log.bars("BBB", [4, 5])
+    log.add(kline("CCC", BASE_MS, 1, 2), symbol="CCC")
+    folder = log.write(os.path.join(scratch_dir, "topics"), topics=["mkt.aaa", "mkt.bbb"])
+    pushed = ingest.kline_source(spark, folder).count()
+    monkeypatch.setattr(kline_source, "PUSHDOWN_TOPIC_LIMIT", 1)
+    joined = ingest.kline_source(spark, folder).count()
+    assert pushed == joined == 5
