@@ -210,3 +210,40 @@ def arrival_lag_quantiles(updates: DataFrame, accuracy: int = 100_000) -> DataFr
         F.max("lag").alias("max_lag"))
     return agg.select("kline_level", "updates", F.col("_q")[0].alias("p50"),
                       F.col("_q")[1].alias("p99"), "max_lag")
+
+
+ROLLUP_FIELDS = ["open", "close", "high", "low", "volume", "quote_volume"]
+
+
+def interval_rollup_check(bars: DataFrame, intervals: dict[str, int] | None = None) -> DataFrame:
+    """Compare each bar with the same window rolled up from every finer interval that divides it.
+
+    For each (finer, coarser) pair of known intervals, the rollup takes the
+    first open and last close by start time, the highest high, the lowest low
+    and the summed volumes of the finer bars inside the coarser window (partial
+    aggregates per symbol and window) and is joined to the coarser bar on its
+    key.  ``complete`` says whether every finer bar of the window is present;
+    ``differs`` lists the fields on which the feed's coarser bar disagrees.
+    """
+    intervals = intervals or INTERVAL_SECONDS
+    pairs = [(fine, coarse, intervals[coarse] // intervals[fine]) for fine in intervals for coarse in intervals
+             if intervals[coarse] > intervals[fine] and intervals[coarse] % intervals[fine] == 0]
+    rollups = None
+    for fine, coarse, parts in pairs:
+        width = intervals[coarse] * 1_000_000
+        window = F.timestamp_micros(F.floor(F.unix_micros("start_time") / width) * width)
+        part = (bars.filter(F.col("kline_level") == fine).withColumn("_window", window)
+                .groupBy("symbol", "_window").agg(
+                    F.min_by("open", "start_time").alias("r_open"), F.max_by("close", "start_time").alias("r_close"),
+                    F.max("high").alias("r_high"), F.min("low").alias("r_low"),
+                    F.sum("volume").alias("r_volume"), F.sum("quote_volume").alias("r_quote_volume"),
+                    F.count(F.lit(1)).alias("base_bars"))
+                .select("symbol", F.lit(coarse).alias("kline_level"), F.col("_window").alias("start_time"),
+                        F.lit(fine).alias("base_level"), "base_bars",
+                        (F.col("base_bars") == parts).alias("complete"), *[f"r_{c}" for c in ROLLUP_FIELDS]))
+        rollups = part if rollups is None else rollups.unionByName(part)
+    joined = bars.join(rollups, BAR_KEY, "inner")
+    differs = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"r_{c}")), F.lit(c)) for c in ROLLUP_FIELDS]))
+    return joined.select(*BAR_KEY, "base_level", F.col("base_bars").cast("long").alias("base_bars"),
+                         "complete", differs.alias("differs"))

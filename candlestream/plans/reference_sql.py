@@ -745,3 +745,32 @@ ORACLES.update({
     "indicator_upsert": INDICATOR_UPSERT_SQL,
     "stream_ingest": BAR_UPSERT_SQL,
 })
+
+
+INTERVAL_ROLLUP_CHECK_SQL = "WITH " + BARS_CTE + r""",
+pairs AS (
+    SELECT f.kline_level AS fine, c.kline_level AS coarse, c.seconds AS width, c.seconds // f.seconds AS parts
+    FROM iv f JOIN iv c ON c.seconds > f.seconds AND c.seconds % f.seconds = 0
+),
+windows AS (
+    SELECT b.symbol, p.coarse AS kline_level,
+           make_timestamp(epoch_us(b.start_time) // (p.width * 1000000) * (p.width * 1000000)) AS start_time,
+           p.fine AS base_level, any_value(p.parts) AS parts,
+           arg_min(b.open, b.start_time) AS r_open, arg_max(b.close, b.start_time) AS r_close,
+           max(b.high) AS r_high, min(b.low) AS r_low, sum(b.volume) AS r_volume,
+           sum(b.quote_volume) AS r_quote_volume, count(*) AS base_bars
+    FROM bars b JOIN pairs p ON b.kline_level = p.fine
+    GROUP BY b.symbol, p.coarse, 3, p.fine
+)
+SELECT c.symbol, c.kline_level, c.start_time, w.base_level, w.base_bars, w.base_bars = w.parts AS complete,
+       list_filter([
+           CASE WHEN c.open IS DISTINCT FROM w.r_open THEN 'open' END,
+           CASE WHEN c.close IS DISTINCT FROM w.r_close THEN 'close' END,
+           CASE WHEN c.high IS DISTINCT FROM w.r_high THEN 'high' END,
+           CASE WHEN c.low IS DISTINCT FROM w.r_low THEN 'low' END,
+           CASE WHEN c.volume IS DISTINCT FROM w.r_volume THEN 'volume' END,
+           CASE WHEN c.quote_volume IS DISTINCT FROM w.r_quote_volume THEN 'quote_volume' END],
+           lambda x: x IS NOT NULL) AS differs
+FROM bars c JOIN windows w USING (symbol, kline_level, start_time)"""
+
+ORACLES["interval_rollup_check"] = INTERVAL_ROLLUP_CHECK_SQL

@@ -92,3 +92,8 @@ def late_update_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*I.INDICATOR_TABLE_COLUMNS)
 
 
+
+
+def interval_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coarser bars compared with the same window rolled up from the 1-minute bars."""
+    return R.interval_rollup_check(common.bars(spark, data_dir))
