@@ -119,3 +119,22 @@ def test_stream_resends_signals_that_failed_in_earlier_batches(spark, data_root,
     signals = {r["seq"] for r in tables.read_resolved(spark, f"{out}/signals", ["seq"], "seq").collect()}
     delivered = {r["seq"] for r in spark.read.parquet(f"{out}/deliveries").filter("delivered").collect()}
     assert signals and delivered == signals
+
+
+def test_late_update_changes_batch_but_not_the_stream(spark, scratch_dir):
+    from builders import BASE_MS, Log, kline
+    from candlestream.plans import stream_jobs
+    log = Log()
+    log.bars("LATE", [100 + (i % 9) for i in range(45)])
+    late_seq = log.add(kline("LATE", BASE_MS + 9 * 60_000, 105, 180), symbol="LATE")
+    folder = log.write(os.path.join(scratch_dir, "late"))
+    batch = {r["start_time"]: r for r in indicator_jobs.bar_indicator_table(spark, folder).collect()}
+    stream = {r["start_time"]: r for r in stream_jobs.stream_indicators(spark, folder).collect()}
+    assert batch.keys() == stream.keys()
+    tenth = sorted(batch)[9]
+    assert float(batch[tenth]["close"]) == 180.0 and float(stream[tenth]["close"]) != 180.0
+    signals = stream_jobs.live_signal_service(spark, folder).collect()
+    assert signals and late_seq not in {r["seq"] for r in signals}
+    # Before the late update the stream saw the same bars as the batch, so every
+    # signal it posted is one the batch feed would have posted at that time.
+    assert len(signals) == sum(1 for r in signal_jobs.signal_feed(spark, folder).collect() if r["seq"] != late_seq)
