@@ -78,22 +78,24 @@ def _send_batches(sender: Sender, max_attempts: int):
     return run
 
 
-def delivered_seqs(spark: SparkSession, log_path: str) -> DataFrame:
+def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
     try:
-        log = spark.read.parquet(log_path)
+        return spark.read.parquet(log_path)
     except AnalysisException:
-        return spark.createDataFrame([], "seq long")
+        return spark.createDataFrame([], LOG_SCHEMA)
+
+
+def delivered_seqs(spark: SparkSession, log_path: str, log: DataFrame | None = None) -> DataFrame:
+    """Signals the log shows as delivered."""
+    log = log if log is not None else _read_log(spark, log_path)
     return log.filter(F.col("delivered")).select("seq").distinct()
 
 
-def failed_seqs(spark: SparkSession, log_path: str) -> DataFrame:
+def failed_seqs(spark: SparkSession, log_path: str, log: DataFrame | None = None) -> DataFrame:
     """Signals whose sends failed and were not delivered since."""
-    try:
-        log = spark.read.parquet(log_path)
-    except AnalysisException:
-        return spark.createDataFrame([], "seq long")
+    log = log if log is not None else _read_log(spark, log_path)
     failed = log.filter(~F.col("delivered")).select("seq").distinct()
-    return failed.join(delivered_seqs(spark, log_path), "seq", "left_anti")
+    return failed.join(delivered_seqs(spark, log_path, log), "seq", "left_anti")
 
 
 def deliver(spark: SparkSession, signals: DataFrame, sender: Sender, log_path: str,
@@ -103,11 +105,12 @@ def deliver(spark: SparkSession, signals: DataFrame, sender: Sender, log_path: s
     ``earlier`` (the stored signal table) lets a micro-batch also resend the
     signals of earlier batches whose sends failed.
     """
+    log = _read_log(spark, log_path)
     if earlier is not None:
-        retry = earlier.select(*signals.columns).join(failed_seqs(spark, log_path), "seq", "left_semi")
+        retry = earlier.select(*signals.columns).join(failed_seqs(spark, log_path, log), "seq", "left_semi")
         signals = signals.unionByName(retry).dropDuplicates(["seq"])
     payloads = signal_json(signals)
-    pending = payloads.join(delivered_seqs(spark, log_path), "seq", "left_anti")
+    pending = payloads.join(delivered_seqs(spark, log_path, log), "seq", "left_anti")
     # Sends happen once, in the checkpoint job; the log write then reads the stored outcome.
     checkpoint_root(spark)
     outcome = pending.mapInPandas(_send_batches(sender, max_attempts), LOG_SCHEMA).checkpoint(eager=True)
