@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestream.llm import labelled, mixing, packing, quality, toxicity
+from candlestream.llm import labelled, lines, mixing, near_documents, near_vectors, nearest, packing, quality, toxicity
 from candlestream.session import checkpoint_root, configure, data_path
 
 
@@ -49,3 +49,23 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_pieces(packing.tokenized_pieces(_table(spark, data_dir, "documents"), tokenizer))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every embedding whose id is divisible by 100."""
+    return nearest.nearest_vectors(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of embeddings with equal labels and a cosine of 0.93 or more."""
+    return near_vectors.near_vector_links(_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles overlap by 80 % or more."""
+    return near_documents.near_duplicate_documents(_table(spark, data_dir, "documents"), words=4)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return lines.dedup_lines(_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
