@@ -27,7 +27,7 @@ def _point(i: int) -> Column:
 
 
 def _shingles(line: Column) -> Column:
-    """Sorted-free array of the distinct shingle hashes of a line, for exact comparison."""
+    """The distinct shingle hashes of a line, for exact comparison."""
     data = line.cast("binary")
     last = F.greatest(F.length(data) - SHINGLE + 1, F.lit(1))
     return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.substring(data, i, F.lit(SHINGLE)))))
@@ -39,25 +39,26 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     ``lines`` has ``key`` (a 64-bit hash of the line) and ``line``. In each group with a common
     key, two leaders are compared with all members. Leaders differ from key to key, so groups of
     up to three meet completely and larger ones many times over. Groups that still hold several
-    components are taken up again with new leaders until a round joins nothing.
+    components are taken up again with four times as many new leaders, until all members
+    were leaders or a round joins nothing.
     """
     data = F.col("line").cast("binary")
     last = F.greatest(F.length(data) - SHINGLE + 1, F.lit(1))
     hashed = (lines.select("key", data.alias("data"), F.explode(F.sequence(F.lit(1), last)).alias("at"))
               .select("key", F.xxhash64(F.substring("data", F.col("at"), F.lit(SHINGLE))).alias("h")))
-    minima = hashed.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(_point(i))).alias(f"m{i}") for i in range(MINIMA)])
+    minima = hashed.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(_point(i))).alias(f"m{i}") for i in range(MINIMA)]).checkpoint()
     keyed = minima.select("key", F.explode(F.array(*[
         F.xxhash64(F.lit(k), *[f"m{i}" for i in triple]) for k, triple in enumerate(KEYS)])).alias("band"))
     shared = keyed.groupBy("band").count().filter("count > 1").select("band")
     met = keyed.join(shared, "band").checkpoint()
     texts = (lines.join(met.select("key").distinct(), "key").groupBy("key").agg(F.first("line").alias("line"))
              .select("key", _shingles(F.col("line")).alias("set")).checkpoint())
-    links, joined, turn = None, None, 0
+    links, joined, n_leaders = None, None, 2
     while True:
-        lead = [F.xxhash64(F.lit(f"leader {turn} {i}")) for i in range(2)]
+        lead = [F.xxhash64(F.lit(f"leader {n_leaders} {i}")) for i in range(n_leaders)]
         leaders = met.groupBy("band").agg(*[F.min(F.col("key").bitwiseXOR(x)).bitwiseXOR(x).alias(f"l{i}")
                                             for i, x in enumerate(lead)])
-        pairs = (met.join(leaders, "band").select("key", F.explode(F.array("l0", "l1")).alias("leader"))
+        pairs = (met.join(leaders, "band").select("key", F.explode(F.array_distinct(F.array(*[f"l{i}" for i in range(n_leaders)]))).alias("leader"))
                  .filter("key != leader")
                  .select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b")).distinct())
         if joined is not None:
@@ -68,16 +69,16 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
         new = (pairs.join(texts.select(F.col("key").alias("a"), F.col("set").alias("x")), "a")
                .join(texts.select(F.col("key").alias("b"), F.col("set").alias("y")), "b")
                .filter(both >= similarity * (F.size("x") + F.size("y") - both)).select("a", "b").checkpoint())
-        if turn and new.isEmpty():
+        if joined is not None and new.isEmpty():
             return joined
         links = new if links is None else links.unionByName(new)
         joined = connected_components(links)
         inside = met.join(joined, met["key"] == joined["node"], "left").select(
             "band", "key", F.coalesce("component", "key").alias("component"))
         open_bands = (inside.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                 F.count("*").alias("n")).filter("low != high and n > 3").select("band"))
+                                                 F.count("*").alias("n")).filter("low != high").filter(F.col("n") > n_leaders + 1).select("band"))
         met = met.join(open_bands, "band").checkpoint()
-        turn += 1
+        n_leaders *= 4
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestream.llm import labelled, lines, mixing, near_documents, near_vectors, nearest, packing, quality, toxicity
+from candlestream.llm import labelled, licenses, lines, mixing, near_documents, near_vectors, nearest, packing, passages, quality, toxicity
 from candlestream.session import checkpoint_root, configure, data_path
 
 
@@ -69,3 +69,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
     return lines.dedup_lines(_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the passages of 200 bytes that occur more than once."""
+    return passages.remove_repeated_passages(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its place and how much of the usual wording it has."""
+    return licenses.scan_licences(_table(spark, data_dir, "documents"))

@@ -134,23 +134,37 @@ def _logistic(column: np.ndarray, lengths: np.ndarray, y: np.ndarray, scale: np.
     return w, b
 
 
+def _scores(column: pa.Array, model: ToxicityModel, wanted: np.ndarray) -> np.ndarray:
+    z = np.full(len(column), model.bias)
+    for first, last, row, bucket in _present(column, wanted):
+        z[first:last] += np.bincount(row, model.weights[np.searchsorted(model.buckets, bucket)], last - first)
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """``docs`` (with ``doc_id, text``) as ``doc_id, score, predicted``, one row per input row.
 
     The whole text is read. A null or empty text has no n-gram and gets the model's base
     score; repeated rows get equal scores; other columns are ignored.
     """
-    buckets, weights, bias = model.buckets, model.weights, model.bias
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = _wanted(buckets)
+        wanted = _wanted(model.buckets)
         for batch in batches:
-            z = np.full(batch.num_rows, bias)
-            for first, last, row, bucket in _present(batch.column("text"), wanted):
-                z[first:last] += np.bincount(row, weights[np.searchsorted(buckets, bucket)], last - first)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"),
-                                              "score": 1 / (1 + np.exp(-np.clip(z, -30, 30)))})
+                                              "score": _scores(batch.column("text"), model, wanted)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", "text").mapInArrow(scores, f"doc_id {kind}, score double")
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose ``text`` scores below ``threshold``."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = _wanted(model.buckets)
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column("text"), model, wanted) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
