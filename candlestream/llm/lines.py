@@ -8,8 +8,6 @@ line in the order of documents and lines stays. All steps are DataFrame operatio
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,9 @@ from candlestream.llm.components import connected_components
 
 SHINGLE = 12
 MINIMA = 12
-# Triples of minima: every pair of minima occurs in one triple at most, so the keys fail nearly independently.
-KEYS = [t for t in combinations(range(MINIMA), 3) if sum(t) % MINIMA == 0]
+# Triples of minima that share one minimum at most, so the keys fail nearly independently.
+KEYS = [(i, (i + 1) % MINIMA, (i + 4) % MINIMA) for i in range(MINIMA)]
+MARKS = 1 << 26
 
 
 def _point(i: int) -> Column:
@@ -33,27 +32,47 @@ def _shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.substring(data, i, F.lit(SHINGLE)))))
 
 
-def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
+def _jaccard(x: Column, y: Column) -> Column:
+    """Exact Jaccard similarity of two lines; the one-element array has each set computed once."""
+    sets = F.array(F.struct(_shingles(x).alias("x"), _shingles(y).alias("y")))
+    return F.transform(sets, lambda s: F.size(F.array_intersect(s["x"], s["y"])) / F.size(F.array_union(s["x"], s["y"])))[0]
+
+
+def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``key`` may be in ``wanted``, so that few others have to be shuffled.
+
+    Each wanted key sets one of ``MARKS`` bits; the bitmaps are 8 MB at any size of the tables.
+    """
+    mark = F.pmod("key", F.lit(MARKS))
+    maps = (wanted.groupBy(F.bitmap_bucket_number(mark).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits")))
+    at = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (lines.withColumn("bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(maps), "bucket")
+            .filter(F.getbit(byte, (at % 8).cast("int")) == 1).drop("bucket", "bits"))
+
+
+def similar_lines(lines: DataFrame, similarity: float = 0.8, growth: float = 0.05) -> DataFrame:
     """``node, component`` for the distinct lines that resemble another line.
 
     ``lines`` has ``key`` (a 64-bit hash of the line) and ``line``. In each group with a common
-    key, two leaders are compared with all members. Leaders differ from key to key, so groups of
-    up to three meet completely and larger ones many times over. Groups that still hold several
-    components are taken up again with four times as many new leaders, until all members
-    were leaders or a round joins nothing.
+    key, one leader is compared with all members. Groups that still hold several components
+    are taken up again with four times as many new leaders, whom members of other components
+    meet, until a round adds less than ``growth`` of the lines joined so far (at 0, until a round
+    joins nothing).
     """
     data = F.col("line").cast("binary")
     last = F.greatest(F.length(data) - SHINGLE + 1, F.lit(1))
     hashed = (lines.select("key", data.alias("data"), F.explode(F.sequence(F.lit(1), last)).alias("at"))
               .select("key", F.xxhash64(F.substring("data", F.col("at"), F.lit(SHINGLE))).alias("h")))
-    minima = hashed.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(_point(i))).alias(f"m{i}") for i in range(MINIMA)]).checkpoint()
+    minima = hashed.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(_point(i))).alias(f"m{i}") for i in range(MINIMA)])
     keyed = minima.select("key", F.explode(F.array(*[
-        F.xxhash64(F.lit(k), *[f"m{i}" for i in triple]) for k, triple in enumerate(KEYS)])).alias("band"))
-    shared = keyed.groupBy("band").count().filter("count > 1").select("band")
-    met = keyed.join(shared, "band").checkpoint()
-    texts = (lines.join(met.select("key").distinct(), "key").groupBy("key").agg(F.first("line").alias("line"))
-             .select("key", _shingles(F.col("line")).alias("set")).checkpoint())
-    links, joined, n_leaders = None, None, 2
+        F.xxhash64(F.lit(k), *[f"m{i}" for i in triple]) for k, triple in enumerate(KEYS)])).alias("band")).repartition("band")
+    shared = keyed.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high")
+    met = keyed.join(shared.select("band"), "band").checkpoint()
+    texts = (_marked(lines, met).join(met.select("key").distinct(), "key").groupBy("key").agg(F.first("line").alias("line"))
+             .checkpoint())
+    links, joined, n_leaders, size = None, None, 1, 0
     while True:
         lead = [F.xxhash64(F.lit(f"leader {n_leaders} {i}")) for i in range(n_leaders)]
         leaders = met.groupBy("band").agg(*[F.min(F.col("key").bitwiseXOR(x)).bitwiseXOR(x).alias(f"l{i}")
@@ -65,14 +84,16 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
             of = lambda side: joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in"))
             pairs = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
                      .filter(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b"))
-        both = F.size(F.array_intersect("x", "y"))
-        new = (pairs.join(texts.select(F.col("key").alias("a"), F.col("set").alias("x")), "a")
-               .join(texts.select(F.col("key").alias("b"), F.col("set").alias("y")), "b")
-               .filter(both >= similarity * (F.size("x") + F.size("y") - both)).select("a", "b").checkpoint())
+        new = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
+               .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
+               .filter(_jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b").checkpoint())
         if joined is not None and new.isEmpty():
             return joined
         links = new if links is None else links.unionByName(new)
         joined = connected_components(links)
+        before, size = size, joined.count()
+        if size <= before * (1 + growth):
+            return joined
         inside = met.join(joined, met["key"] == joined["node"], "left").select(
             "band", "key", F.coalesce("component", "key").alias("component"))
         open_bands = (inside.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
