@@ -114,8 +114,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Lines are told apart by a 64-bit hash. Only hashes and places are shuffled for all lines;
     line texts travel for those with possible partners, and document texts once at the end.
     """
-    split = F.split("text", "\n")
-    lines = (docs.select("doc_id", F.posexplode(split).alias("place", "line"))
+    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .filter(F.col("line").rlike(r"\S")).withColumn("key", F.xxhash64("line")))
     places = lines.select("doc_id", "place", "key").checkpoint()
     similar = similar_lines(lines.select("key", "line"), similarity)
@@ -126,11 +125,11 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 .filter("n > 1").select("component", "first"))
     removed = (grouped.join(repeated, "component").filter(spot != F.col("first"))
                .groupBy("doc_id").agg(F.collect_set("place").alias("removed")))
-    kept = F.filter(split, lambda line, i: ~F.array_contains("removed", i))
-    fewer = F.col("removed").isNotNull()
+    removed, text = removed.alias("r"), F.col("d.text")
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("r.removed", i))
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    return (docs.join(removed, "doc_id", "left")
-            .select(*[F.col(f"`{c}`") for c in others],
-                    F.when(fewer, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
-                    F.coalesce(F.size(split), F.lit(0)).alias("n_lines"),
-                    F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed")))
+    return (docs.alias("d").join(removed, F.col("d.doc_id") == F.col("r.doc_id"), "left")
+            .select(*[F.col(f"d.`{c}`") for c in others],
+                    F.when(F.col("r.removed").isNotNull(), F.array_join(kept, "\n")).otherwise(text).alias("text"),
+                    F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).alias("n_lines"),
+                    F.coalesce(F.size("r.removed"), F.lit(0)).alias("n_removed")))

@@ -87,12 +87,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable, max_rows: int = 5_00
     sample = (training_rows(docs, labels, "quality", usable, max_rows)
               .mapInArrow(vectors, "y int, terms binary").toArrow())
     y = sample.column("y").to_numpy().astype(np.float32)
+    if not len(y):
+        return QualityModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), y)
     tf = np.zeros((len(y), TERMS), np.float32)
     for i, terms in enumerate(sample.column("terms")):
         tf[i] = np.frombuffer(terms.as_buffer(), np.float16)
     idf = np.log((1 + len(y)) / (1 + (tf > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
     weighted = _unit(tf * idf)
-    width = min(dimensions + 16, max(len(y), 1))
+    width = min(dimensions + 16, len(y))
     probe = np.random.default_rng(seed).standard_normal((TERMS, width)).astype(np.float32)
     for _ in range(4):
         probe, _ = np.linalg.qr(weighted.T @ (weighted @ probe))

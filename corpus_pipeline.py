@@ -49,8 +49,9 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     configure(spark)
     checkpoint_root(spark)
     times = mix_sources(docs).filter("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    repeated = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    return docs.join(times, "doc_id").select(*docs.columns, repeated).drop("copy")
+    return (docs.alias("d").join(times.alias("t"), F.col("d.doc_id") == F.col("t.doc_id"))
+            .select("d.*", F.explode(F.sequence(F.lit(1), F.col("t.copies"))).alias("number of the copy"))
+            .drop("number of the copy"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
