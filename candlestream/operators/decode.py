@@ -9,10 +9,11 @@ Every subscribed record gets exactly one ``status``:
 
 - ``update``         a valid kline event; becomes one typed bar update
 - ``other_event``    a JSON object whose ``e`` is absent or not ``"kline"``
-- ``unparseable``    NULL, not JSON, or JSON that is not an object
+- ``unparseable``    NULL, not JSON, JSON that is not an object, or an object
+                     with anything but white space after it
 - ``missing_field``  a kline event lacking ``k`` or one of its fields
-- ``bad_value``      a kline event with a field of the wrong type or an
-                     invalid number
+- ``bad_value``      a kline event with a field of the wrong type, an
+                     invalid number, or a time outside the years 1 to 9999
 """
 
 from __future__ import annotations
@@ -45,7 +46,10 @@ REQUIRED_PATHS = ["$.k", "$.k.t", "$.k.T", "$.k.i", "$.k.o", "$.k.c", "$.k.h",
 
 # A plain non-negative decimal: digits with at most one point, at most 8
 # fractional digits.
-PLAIN_DECIMAL = r"^([0-9]+(\.[0-9]{0,8})?|\.[0-9]{1,8})$"
+PLAIN_DECIMAL = r"^([0-9]+(\.[0-9]{0,8})?|\.[0-9]{1,8})\z"
+
+# Epoch milliseconds of the years 1 to 9999, which every timestamp type and writer can hold.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -57,19 +61,27 @@ REJECT_REASONS = ("unparseable", "missing_field", "bad_value")
 def _json_type(path: str) -> Column:
     """JSON type name of the value at ``path``: STRING, BIGINT, DECIMAL(p,s),
     DOUBLE, BOOLEAN, VOID (JSON null), OBJECT<...>; NULL when absent."""
-    return F.expr(f"schema_of_variant(variant_get(_v, '{path}', 'variant'))")
+    return F.expr(f"schema_of_variant(variant_get(_v, '$[0]{path[1:]}', 'variant'))")
 
 
 def _get(path: str, sql_type: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '{path}', '{sql_type}')")
+    return F.expr(f"try_variant_get(_v, '$[0]{path[1:]}', '{sql_type}')")
 
 
 def parse(records: DataFrame) -> DataFrame:
-    """Attach the parsed message (``_v``) and whether it is a JSON object."""
-    parsed = evaluate_once(records, F.expr("try_parse_json(value)"), "_v")
+    """Attach the parsed message (``_v``) and whether it is a JSON object.
+
+    The parser stops after the first complete value. The message is therefore parsed as the
+    first item of an array whose second and last item is a hash of the text: if anything
+    follows the message, the parser fails or doesn't find the hash in its place.
+    """
+    closing = F.xxhash64("value")
+    wrapped = F.concat(F.lit("["), F.col("value"), F.lit(","), closing.cast("string"), F.lit("]"))
+    parsed = evaluate_once(records, F.try_parse_json(wrapped), "_v")
     return parsed.withColumn(
         "_is_object",
-        F.col("_v").isNotNull() & F.ltrim(F.col("value"), F.lit(" \t\r\n")).startswith("{"))
+        F.coalesce(F.expr("try_variant_get(_v, '$[1]', 'bigint')") == closing, F.lit(False))
+        & F.ltrim(F.col("value"), F.lit(" \t\r\n")).startswith("{"))
 
 
 def _field_meta() -> Column:
@@ -144,7 +156,8 @@ def decode_messages(records: DataFrame) -> DataFrame:
         missing = missing | jtype.isNull() | (jtype == F.lit("VOID"))
     all_valid = F.col("symbol").isNotNull() & F.col("start_ms").isNotNull() \
         & F.col("end_ms").isNotNull() & F.col("kline_level").isNotNull() \
-        & F.col("closed").isNotNull()
+        & F.col("closed").isNotNull() \
+        & F.col("start_ms").between(FIRST_MS, LAST_MS) & F.col("end_ms").between(FIRST_MS, LAST_MS)
     for valid in validity:
         all_valid = all_valid & valid
     is_kline = F.col("event_type") == F.lit("kline")
@@ -187,10 +200,12 @@ def kline_event_filter(decoded: DataFrame) -> DataFrame:
 def to_updates(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Valid kline events as typed bar updates (UTC timestamps, exact decimals)."""
     extra = extra or []
+    def time(ms: str) -> Column:
+        return F.timestamp_millis(F.when(F.col(ms).between(FIRST_MS, LAST_MS), F.col(ms)))
+
     cols = [
         F.col("seq"), F.col("symbol"), F.col("kline_level"),
-        F.timestamp_millis(F.col("start_ms")).alias("start_time"),
-        F.timestamp_millis(F.col("end_ms")).alias("end_time"),
+        time("start_ms").alias("start_time"), time("end_ms").alias("end_time"),
     ] + [F.col(f"d_{f}").alias(f) for f in NUMBER_FIELDS] + [F.col("closed")]
     return decoded.filter(F.col("status") == F.lit(STATUS_UPDATE)).select(
         *cols, *[F.col(c) for c in extra])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlestream.functions.keys import INTERVAL_SECONDS, bar_key, shift_time
+from candlestream.operators.decode import FIRST_MS, LAST_MS
 from candlestream.schema import BAR_COLUMNS, BAR_KEY, PRICE
 
 MIGRATED_COLUMNS = BAR_COLUMNS + ["written_at"]
@@ -19,8 +20,8 @@ TWELVE_HOURS_US = 12 * 3600 * 1_000_000
 
 
 def _epoch_ms(text: F.Column) -> F.Column:
-    digits = F.when(text.rlike(r"^-?[0-9]{1,18}$"), text.cast("long"))
-    return F.timestamp_millis(digits)
+    digits = F.when(text.rlike(r"^-?[0-9]{1,18}\z"), text.cast("long"))
+    return F.timestamp_millis(F.when(digits.between(FIRST_MS, LAST_MS), digits))
 
 
 def _decimal(text: F.Column) -> F.Column:

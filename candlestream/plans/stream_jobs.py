@@ -25,7 +25,8 @@ REPLAY_TRIGGER = {"availableNow": True}
 
 
 def _feed_glob(data_dir: str) -> str:
-    return data_path(data_dir, "kline_feed").replace("kline_feed.parquet", "kline_feed*.parquet")
+    """A pattern that matches the log's table alone; a stream source takes patterns and folders."""
+    return data_path(data_dir, "kline_feed").removesuffix("t") + "[t]"
 
 
 def run_replay(spark: SparkSession, data_dir: str, name: str, with_indicators: bool,

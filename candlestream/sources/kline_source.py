@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 from candlestream.schema import FEED_SCHEMA, SOURCE_COLUMNS
 from candlestream.sources.tables import read_feed, read_subscriptions
 
-# Topic lists up to this size are applied as an IN filter that Parquet can
-# push down; longer lists are applied as a semi join.
-PUSHDOWN_TOPIC_LIMIT = 10_000
-# Topic lists up to this many rows may be broadcast for the semi join.
-BROADCAST_TOPIC_LIMIT = 1_000_000
-
 
 def active_topics(subscriptions: DataFrame) -> DataFrame:
     """Distinct topics the consumer reads now."""
@@ -29,17 +23,10 @@ def active_topics(subscriptions: DataFrame) -> DataFrame:
 def filter_subscribed(feed: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Keep feed rows whose topic is active in ``subscriptions``.
 
-    At most ``PUSHDOWN_TOPIC_LIMIT + 1`` topics are read first: a short list
-    becomes a pushed-down ``topic IN (...)`` predicate on the scan; a long one
-    is joined, broadcast only while its counted size allows.
+    One semi join for topic lists of any size, on batches and streams; Spark broadcasts the
+    list while it is small.
     """
-    topics = active_topics(subscriptions)
-    head = topics.limit(PUSHDOWN_TOPIC_LIMIT + 1).collect()
-    if len(head) <= PUSHDOWN_TOPIC_LIMIT:
-        return feed.filter(F.col("topic").isin([row.topic for row in head]))
-    if topics.count() <= BROADCAST_TOPIC_LIMIT:
-        topics = F.broadcast(topics)
-    return feed.join(topics, "topic", "left_semi")
+    return feed.join(active_topics(subscriptions), "topic", "left_semi")
 
 
 def subscribed_records(feed: DataFrame, subscriptions: DataFrame,
@@ -78,13 +65,14 @@ def kafka_options(bootstrap_servers: str, topics: list[str],
     }
 
 
-def kafka_records(stream: DataFrame) -> DataFrame:
-    """Map Kafka source rows to the source columns.
+def kafka_records(stream: DataFrame, topics: list[str]) -> DataFrame:
+    """Map Kafka source rows of the subscribed ``topics`` to the source columns.
 
-    The log position is ordered by (partition, offset); with one partition per
-    topic, ``seq`` packs them into one increasing number.
+    ``seq`` packs offset, place in ``topics`` (up to 1,024) and partition (up to 256), so no two
+    records of any topics share one, and it rises within every partition.
     """
-    seq: Column = (F.col("partition").cast("long") * F.lit(1 << 40)) + F.col("offset")
+    place = F.array_position(F.array(*[F.lit(t) for t in topics]), F.col("topic")) - 1
+    seq: Column = F.col("offset") * F.lit(1 << 18) + place * F.lit(1 << 8) + F.col("partition")
     return stream.select(
         seq.alias("seq"),
         F.col("topic"),
@@ -93,12 +81,15 @@ def kafka_records(stream: DataFrame) -> DataFrame:
     )
 
 
-def read_feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The message log as a stream of Parquet files with the declared schema.
 
-    Files are taken in name order; the stream checkpoint records which files
-    were processed, so a restart neither loses nor repeats input.
+    All files present are one batch, within which updates go by ``seq`` whatever the files'
+    times. With ``max_files_per_trigger``, files come in the order of their modification times,
+    which must then follow the log. The stream checkpoint records which files were processed,
+    so a restart neither loses nor repeats input; old files are never skipped.
     """
-    return (spark.readStream.schema(FEED_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(feed_path))
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(feed_path)

@@ -1,8 +1,8 @@
 """Streaming feed monitor: records, kline updates and rejects per topic per arrival minute.
 
-Copies of one log position carry the same arrival time, so they are dropped
-within the watermark; every micro-batch emits the updated counts of the
-windows it touched, and the sink keeps the latest count per (topic, window).
+The stream stores one narrow row for every record, whenever it arrives, and the counts are
+taken on reading. So neither a topic that lags behind the others nor a copy of a record in
+a later batch changes them.
 """
 
 from __future__ import annotations
@@ -13,33 +13,28 @@ from pyspark.sql import functions as F
 from candlestream.operators import decode as dec
 from candlestream.streaming import tables
 
-REJECTS = ("unparseable", "missing_field", "bad_value")
 
-
-def topic_rates_stream(records: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Per-minute counts over a stream of log records (all topics)."""
-    unique = (records.withWatermark("received_at", lateness)
-              .dropDuplicatesWithinWatermark(["seq"]))
-    decoded = dec.decode_messages(unique.select("seq", "topic", "received_at", "value"))
-    counts = decoded.groupBy("topic", F.window("received_at", "1 minute")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("status") == "update", 1)).alias("kline_updates"),
-        F.count(F.when(F.col("status").isin(*REJECTS), 1)).alias("rejects"))
-    return counts.select("topic", F.col("window.start").alias("window_start"),
-                         "records", "kline_updates", "rejects")
+def record_outcomes(records: DataFrame) -> DataFrame:
+    """``seq, topic, window_start, status`` of every log record (all topics)."""
+    decoded = dec.decode_messages(records.select("seq", "topic", "received_at", "value"))
+    return decoded.select("seq", "topic", F.date_trunc("minute", "received_at").alias("window_start"), "status")
 
 
 def run_topic_rates(spark: SparkSession, records: DataFrame, out_dir: str, checkpoint: str,
                     trigger: dict | None = None):
-    """Start the monitor; each batch's updated windows go to a versioned table at ``out_dir``."""
+    """Start the monitor; each batch's record outcomes go to a delta of the table at ``out_dir``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.write_delta(batch.withColumn("_batch", F.lit(batch_id).cast("long")), out_dir, batch_id)
+        tables.write_delta(batch, out_dir, batch_id)
 
-    return (topic_rates_stream(records).writeStream.outputMode("update").foreachBatch(sink)
+    return (record_outcomes(records).writeStream.outputMode("append").foreachBatch(sink)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
 
 def read_topic_rates(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = tables.read_resolved(spark, out_dir, ["topic", "window_start"], "_batch")
-    return rows.select("topic", "window_start", "records", "kline_updates", "rejects")
+    """Per-minute counts over all records stored so far; copies of one log position count once."""
+    rows = spark.read.parquet(out_dir).dropDuplicates(["seq"])
+    return rows.groupBy("topic", "window_start").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("status") == "update").alias("kline_updates"),
+        F.count_if(F.col("status").isin(*dec.REJECT_REASONS)).alias("rejects"))

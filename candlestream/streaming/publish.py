@@ -22,7 +22,6 @@ from pyspark.sql.utils import AnalysisException
 
 from candlestream.operators.signals import signal_json
 from candlestream.session import checkpoint_root
-from candlestream.streaming.tables import write_delta
 
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -114,5 +113,6 @@ def deliver(spark: SparkSession, signals: DataFrame, sender: Sender, log_path: s
     # Sends happen once, in the checkpoint job; the log write then reads the stored outcome.
     checkpoint_root(spark)
     outcome = pending.mapInPandas(_send_batches(sender, max_attempts), LOG_SCHEMA).checkpoint(eager=True)
-    write_delta(outcome, log_path, batch_id)
+    # A replayed batch adds to its log: what it logged before is history, not a failed write.
+    outcome.write.mode("append").parquet(f"{log_path}/batch={batch_id:012d}")
     return spark.read.parquet(f"{log_path}/batch={batch_id:012d}")

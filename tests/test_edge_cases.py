@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from builders import BASE_MS, Log, kline
-from candlestream.plans import bar_jobs, history_jobs, indicator_jobs, ingest, report_jobs
+from candlestream.plans import bar_jobs, history_jobs, indicator_jobs, ingest, report_jobs, stream_jobs
 
 
 def _write(log: Log, scratch_dir: str, name: str) -> str:
@@ -127,14 +127,26 @@ def test_late_update_is_detected_and_stored(spark, scratch_dir):
     assert repair == 31
 
 
-def test_long_topic_lists_are_joined_instead_of_pushed_down(spark, scratch_dir, monkeypatch):
-    from candlestream.sources import kline_source
+def test_only_active_topics_are_read(spark, scratch_dir):
     log = Log()
     log.bars("AAA", [1, 2, 3])
     log.bars("BBB", [4, 5])
     log.add(kline("CCC", BASE_MS, 1, 2), symbol="CCC")
     folder = log.write(os.path.join(scratch_dir, "topics"), topics=["mkt.aaa", "mkt.bbb"])
-    pushed = ingest.kline_source(spark, folder).count()
-    monkeypatch.setattr(kline_source, "PUSHDOWN_TOPIC_LIMIT", 1)
-    joined = ingest.kline_source(spark, folder).count()
-    assert pushed == joined == 5
+    assert ingest.kline_source(spark, folder).count() == 5
+
+
+def test_no_message_stops_the_jobs(spark, scratch_dir):
+    log = Log()
+    good = kline("AAA", BASE_MS, 1, 2)
+    log.add(good, symbol="AAA")
+    # made-up corrupted records for the test
+    late, early = (good.replace(str(BASE_MS), str(ms)) for ms in (9 * 10**18, -10**17))
+    bad = {log.add(late, symbol="AAA"): "bad_value", log.add(early, symbol="AAA"): "bad_value"}
+    for text in (f"{good} xyz", f"{good}{good}", f"{good},{good}", f"{good}],[{good}", f"{good},0],[0"):
+        bad[log.add(text, symbol="AAA")] = "unparseable"
+    log.add(f" {good}\n", symbol="AAA")
+    folder = _write(log, scratch_dir, "survive")
+    assert {r["seq"]: r["reason"] for r in ingest.kline_rejects(spark, folder).collect()} == bad
+    assert bar_jobs.bar_upsert(spark, folder).count() == 1
+    assert stream_jobs.stream_ingest(spark, folder).count() == 1

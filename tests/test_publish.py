@@ -55,3 +55,11 @@ def test_failed_sends_are_logged_and_retried_on_the_next_run(spark, scratch_dir)
     assert len(docs) == 3
     bbb = [d for d in docs if d["key"].startswith("BBB")][0]
     assert bbb["rsi"] is None and bbb["close"] == 20.25 and set(bbb) == {"key", "close", "rsi", "macd"}
+
+
+def test_a_replayed_batch_keeps_its_log_and_sends_nothing_again(spark, scratch_dir):
+    outbox, out = os.path.join(scratch_dir, "outbox"), os.path.join(scratch_dir, "publish")
+    for _ in range(2):
+        publish_signals(spark, _signals(spark), out, FileSender(outbox), 0)
+    assert len(_sent(outbox)) == 3
+    assert spark.read.parquet(f"{out}/deliveries").count() == 3

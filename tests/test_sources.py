@@ -19,10 +19,12 @@ def test_kafka_rows_become_log_records(spark):
     # made-up broker rows in the Kafka source's schema
     rows = [(None, bytearray(kline("AAA", BASE_MS, 1, 2).encode()), "mkt.aaa", 0, 5, at, 0),
             (None, bytearray(b"{bad"), "mkt.aaa", 0, 6, at, 0),
-            (None, bytearray(kline("AAA", BASE_MS, 1, 3).encode()), "mkt.aaa", 1, 7, at, 0)]
+            (None, bytearray(kline("AAA", BASE_MS, 1, 3).encode()), "mkt.aaa", 1, 6, at, 0),
+            (None, bytearray(b"{bad"), "mkt.bbb", 0, 6, at, 0)]
     df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
                                      "timestamp timestamp, timestampType int")
-    records = kafka_records(df)
+    records = kafka_records(df, ["mkt.aaa", "mkt.bbb"])
     assert records.columns == ["seq", "topic", "received_at", "value"]
-    decoded = {r["seq"]: r["status"] for r in dec.decode_messages(records).collect()}
-    assert decoded == {5: "update", 6: "unparseable", (1 << 40) + 7: "update"}
+    decoded = sorted((r["seq"], r["status"]) for r in dec.decode_messages(records).collect())
+    assert [status for _, status in decoded] == ["update", "unparseable", "update", "unparseable"]
+    assert len({seq for seq, _ in decoded}) == 4
