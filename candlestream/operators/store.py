@@ -25,8 +25,11 @@ def with_day(df: DataFrame) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str) -> None:
-    """Replace the (kline_level, day) partitions present in ``df`` at ``path``."""
-    (with_day(df).repartition(*PARTITION_COLUMNS).write
+    """Replace the (kline_level, day) partitions present in ``df`` at ``path``.
+
+    Rows are rebalanced by partition, so a large day is written by several tasks.
+    """
+    (with_day(df).hint("rebalance", *PARTITION_COLUMNS).write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 

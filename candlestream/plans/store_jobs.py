@@ -11,7 +11,7 @@ from candlestream.operators import indicators as I
 from candlestream.operators import legacy as L
 from candlestream.operators import store
 from candlestream.operators import signals as S
-from candlestream.plans import common
+from candlestream.plans import common, ingest
 from candlestream.plans.report_jobs import late_update_repair
 from candlestream.session import scratch_path
 from candlestream.sources.kline_source import subscribed_records
@@ -120,3 +120,61 @@ def upsert_indicators_into_store(spark: SparkSession, data_dir: str, out_dir: st
     rows = I.with_indicators(I.positioned_bars(merged), keep=BAR_COLUMNS + ["source", "n", "depth", "linked",
                                                                             "row_in_series", "gain7"])
     return store.add_columns(spark, f"{out_dir}/merged", rows, INDICATOR_COLUMNS)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` partitioned by interval and day, and read them back."""
+    store.write_partitioned(rows, path)
+    return store.read_partitioned(spark, path).select(*rows.columns)
+
+
+def stored_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rejects table of the log; its rows as stored."""
+    path = scratch_path(spark, "rejects")
+    ingest.kline_rejects(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bar table of the log; its rows as stored."""
+    common.prepare(spark)
+    rows = bar_upsert(common.updates(spark, data_dir, dedupe=False))
+    return _stored(spark, rows, scratch_path(spark, "bars"))
+
+
+def stored_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the indicator table and the rejects table of the log; the indicator rows as stored."""
+    stored_rejects(spark, data_dir)
+    rows = I.bar_indicator_table(common.bars(spark, data_dir))
+    return _stored(spark, rows, scratch_path(spark, "indicators"))
+
+
+def stored_legacy_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed old store, and the rows it leaves out with their reasons; the typed rows as stored."""
+    common.prepare(spark)
+    return migrate_legacy_store(spark, data_dir, scratch_path(spark, "legacy")).select(*L.MIGRATED_COLUMNS)
+
+
+def stored_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the old store with the feed's latest bars upserted; the merged rows as stored."""
+    common.prepare(spark)
+    out = scratch_path(spark, "merge")
+    migrate_legacy_store(spark, data_dir, out)
+    return merge_feed_into_store(spark, data_dir, out).select(*BAR_COLUMNS, "source")
+
+
+def stored_indicator_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the merged bar table, then add the indicators to its rows in place; the rows as stored."""
+    common.prepare(spark)
+    out = scratch_path(spark, "upsert")
+    migrate_legacy_store(spark, data_dir, out)
+    merge_feed_into_store(spark, data_dir, out)
+    return upsert_indicators_into_store(spark, data_dir, out).select(*BAR_COLUMNS, "source", *INDICATOR_COLUMNS)
+
+
+def stored_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the indicator table, then overwrite the rows that late updates affect; these rows as stored."""
+    path = scratch_path(spark, "repair")
+    write_indicator_table(spark, data_dir, path)
+    rows = common.materialize(late_update_repair(spark, data_dir))
+    return store.upsert_rows(spark, path, rows).join(rows.select(*store.KEY), store.KEY, "left_semi").select(*rows.columns)
