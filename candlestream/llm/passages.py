@@ -2,8 +2,8 @@
 
 A passage of fixed length has an anchor, the run of ``GRAM`` bytes in it with the least
 hash, so equal passages have equal anchors at equal places. Strips of text around equal
-anchors are dealt out by ranges of the anchors' leading bytes, with splitters sampled from
-the data, and each bucket sorts the suffixes that start passages, token by token, going on
+anchors are dealt out by ranges of the anchors' hashes, with splitters sampled from the
+data, so equal passages never lie on two sides of a border, and each bucket sorts the suffixes that start passages, token by token, going on
 with ties only: what stays tied over the whole length occurs more than once. Strips that are
 equal as a whole are settled by counting, before any text moves.
 """

@@ -69,7 +69,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, usable, max_rows: int = 5_000,
+def fit_quality(docs: DataFrame, labels: DataFrame, usable, max_rows: int = 4_000,
                 dimensions: int = 64, seed: int = 7) -> QualityModel:
     """Fit on at most ``max_rows`` labelled documents (``labels.quality``) for which ``usable`` holds.
 
@@ -92,15 +92,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable, max_rows: int = 5_00
     tf = np.zeros((len(y), TERMS), np.float32)
     for i, terms in enumerate(sample.column("terms")):
         tf[i] = np.frombuffer(terms.as_buffer(), np.float16)
-    idf = np.log((1 + len(y)) / (1 + (tf > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-    weighted = _unit(tf * idf)
+    idf = np.log((1 + len(y)) / (1 + np.count_nonzero(tf, axis=0))).astype(np.float32) + np.float32(0.1)
+    tf *= idf
+    tf /= np.maximum(np.linalg.norm(tf, axis=1, keepdims=True), 1e-12)
     width = min(dimensions + 16, len(y))
     probe = np.random.default_rng(seed).standard_normal((TERMS, width)).astype(np.float32)
     for _ in range(4):
-        probe, _ = np.linalg.qr(weighted.T @ (weighted @ probe))
-    _, _, turn = np.linalg.svd(weighted @ probe, full_matrices=False)
+        probe, _ = np.linalg.qr(tf.T @ (tf @ probe))
+    _, _, turn = np.linalg.svd(tf @ probe, full_matrices=False)
     axes = probe @ turn[:dimensions].T
-    return QualityModel(idf[:, None] * axes, _unit(weighted @ axes), y)
+    return QualityModel(idf[:, None] * axes, _unit(tf @ axes), y)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15, sharpness: float = 16.0,
