@@ -8,7 +8,6 @@ finds every code within the radius; their vectors are then ranked by exact dista
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
