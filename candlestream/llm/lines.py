@@ -18,6 +18,7 @@ MINIMA = 12
 # Triples of minima that share one minimum at most, so the keys fail nearly independently.
 KEYS = [(i, (i + 1) % MINIMA, (i + 4) % MINIMA) for i in range(MINIMA)]
 MARKS = 1 << 26
+MANY_LEADERS = 16
 
 
 def _point(i: int) -> Column:
@@ -52,14 +53,14 @@ def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
             .filter(F.getbit(byte, (at % 8).cast("int")) == 1).drop("bucket", "bits"))
 
 
-def similar_lines(lines: DataFrame, similarity: float = 0.8, growth: float = 0.05) -> DataFrame:
+def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``node, component`` for the distinct lines that resemble another line.
 
     ``lines`` has ``key`` (a 64-bit hash of the line) and ``line``. In each group with a common
     key, one leader is compared with all members. Groups that still hold several components
     are taken up again with four times as many new leaders, whom members of other components
-    meet, until a round adds less than ``growth`` of the lines joined so far (at 0, until a round
-    joins nothing).
+    meet, until every member of a group has led or a round of many leaders joins nothing.
+    No pair is compared twice.
     """
     data = F.col("line").cast("binary")
     last = F.greatest(F.length(data) - SHINGLE + 1, F.lit(1))
@@ -72,33 +73,38 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8, growth: float = 0.0
     met = keyed.join(shared.select("band"), "band").checkpoint()
     texts = (_marked(lines, met).join(met.select("key").distinct(), "key").groupBy("key").agg(F.first("line").alias("line"))
              .checkpoint())
-    links, joined, n_leaders, size = None, None, 1, 0
+    links, joined, tried, n_leaders = None, None, None, 1
     while True:
-        lead = [F.xxhash64(F.lit(f"leader {n_leaders} {i}")) for i in range(n_leaders)]
-        leaders = met.groupBy("band").agg(*[F.min(F.col("key").bitwiseXOR(x)).bitwiseXOR(x).alias(f"l{i}")
-                                            for i, x in enumerate(lead)])
-        pairs = (met.join(leaders, "band").select("key", F.explode(F.array_distinct(F.array(*[f"l{i}" for i in range(n_leaders)]))).alias("leader"))
-                 .filter("key != leader")
+        points = F.transform(F.sequence(F.lit(1), F.lit(n_leaders)), lambda i: F.xxhash64(F.lit(n_leaders), i))
+        leaders = (met.withColumn("point", F.explode(points)).groupBy("band", "point")
+                   .agg(F.min(F.col("key").bitwiseXOR(F.col("point"))).alias("nearest"))
+                   .select("band", F.col("nearest").bitwiseXOR(F.col("point")).alias("leader")).distinct())
+        pairs = (met.join(leaders, "band").filter("key != leader")
                  .select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b")).distinct())
         if joined is not None:
             of = lambda side: joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in"))
             pairs = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-                     .filter(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b"))
+                     .filter(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
+                     .join(tried, ["a", "b"], "left_anti"))
+        pairs = pairs.checkpoint()
+        tried = pairs if tried is None else tried.unionByName(pairs)
         new = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
                .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
                .filter(_jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b").checkpoint())
-        if joined is not None and new.isEmpty():
-            return joined
-        links = new if links is None else links.unionByName(new)
-        joined = connected_components(links)
-        before, size = size, joined.count()
-        if size <= before * (1 + growth):
+        if joined is None or not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            joined = connected_components(links)
+        elif n_leaders >= MANY_LEADERS:
             return joined
         inside = met.join(joined, met["key"] == joined["node"], "left").select(
             "band", "key", F.coalesce("component", "key").alias("component"))
+        # Leaders are drawn with repeats: four draws a member leave out one pair in 3,000.
         open_bands = (inside.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                 F.count("*").alias("n")).filter("low != high").filter(F.col("n") > n_leaders + 1).select("band"))
+                                                 F.count("*").alias("n"))
+                      .filter("low != high").filter(F.col("n") * 4 > n_leaders).select("band"))
         met = met.join(open_bands, "band").checkpoint()
+        if met.isEmpty():
+            return joined
         n_leaders *= 4
 
 
