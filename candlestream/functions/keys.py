@@ -34,6 +34,6 @@ def bar_key(symbol: Column, start_time: Column) -> Column:
                     F.date_format(start_time, "yyyy-MM-dd HH:mm:ss"), F.lit(" UTC"))
 
 
-def previous_start(level: Column, start_time: Column) -> Column:
+def previous_start(level: Column, start_time: Column, intervals: dict[str, int] | None = None) -> Column:
     """Start of the bar one interval earlier; NULL for an unknown interval."""
-    return shift_time(start_time, -interval_micros(level))
+    return shift_time(start_time, -interval_micros(level, intervals))

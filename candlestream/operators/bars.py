@@ -27,7 +27,7 @@ def bar_upsert(updates: DataFrame) -> DataFrame:
         .select(*BAR_TABLE_COLUMNS)
 
 
-def previous_bar_value(bars: DataFrame) -> DataFrame:
+def previous_bar_value(bars: DataFrame, intervals: dict[str, int] | None = None) -> DataFrame:
     """Attach prev_open, prev_close, prev_volume and prev_closed of the bar
     exactly one interval earlier (an equi-join on the bar key, not an as-of
     match); NULL when absent or the interval is unknown."""
@@ -36,15 +36,15 @@ def previous_bar_value(bars: DataFrame) -> DataFrame:
         F.col("start_time").alias("_p_start"),
         F.col("open").alias("prev_open"), F.col("close").alias("prev_close"),
         F.col("volume").alias("prev_volume"), F.col("closed").alias("prev_closed"))
-    probe = bars.withColumn("_prev_start", previous_start(F.col("kline_level"), F.col("start_time")))
+    probe = bars.withColumn("_prev_start", previous_start(F.col("kline_level"), F.col("start_time"), intervals))
     cond = ((probe["symbol"] == prev["_p_symbol"]) & (probe["kline_level"] == prev["_p_level"])
             & (probe["_prev_start"] == prev["_p_start"]))
     return probe.join(prev, cond, "left").drop("_p_symbol", "_p_level", "_p_start", "_prev_start")
 
 
-def with_linked(bars: DataFrame) -> DataFrame:
+def with_linked(bars: DataFrame, intervals: dict[str, int] | None = None) -> DataFrame:
     """Attach ``linked``: the bar one interval earlier exists and is closed."""
-    return previous_bar_value(bars).withColumn(
+    return previous_bar_value(bars, intervals).withColumn(
         "linked", F.coalesce(F.col("prev_closed"), F.lit(False)))
 
 

@@ -211,10 +211,10 @@ def to_updates(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
         *cols, *[F.col(c) for c in extra])
 
 
-def kline_rejects(decoded: DataFrame) -> DataFrame:
+def kline_rejects(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Records that are neither updates nor other events, each with one reason."""
     return (decoded.filter(F.col("status").isin(*REJECT_REASONS))
-            .select("seq", "value", F.col("status").alias("reason")))
+            .select("seq", "value", F.col("status").alias("reason"), *(extra or [])))
 
 
 def may_be_kline(value: Column) -> Column:

@@ -42,9 +42,12 @@ INDICATOR_TABLE_COLUMNS = ["symbol", "kline_level", "start_time", "close", "gain
                            *INDICATOR_COLUMNS]
 
 
-def positioned_bars(bars: DataFrame) -> DataFrame:
-    """Bars with linked, row_in_series, run_start, n, depth and gain7."""
-    linked = with_linked(bars)
+def positioned_bars(bars: DataFrame, intervals: dict[str, int] | None = None) -> DataFrame:
+    """Bars with linked, row_in_series, run_start, n, depth and gain7.
+
+    ``intervals`` gives the labels and seconds of the bars' intervals, if they are not the feed's own.
+    """
+    linked = with_linked(bars, intervals)
     return series_positions(linked).withColumn("gain7", gain7(F.col("open"), F.col("close")))
 
 
@@ -66,6 +69,12 @@ def rsi_from_sums(up7: Column, down7: Column) -> Column:
     return F.when(total > 0, (F.lit(100.0) * up7.cast("double")) / total.cast("double"))
 
 
+def with_rsi(positioned: DataFrame) -> DataFrame:
+    """Positioned bars with gain_sum, loss_sum and rsi alone, which row windows give without the fold."""
+    blocked = blocks_with_prefix(positioned, FOLD_BLOCK_ROWS, RSI_BARS - 1)
+    return _rsi_columns(blocked).filter("_home").drop("_home", "_blk")
+
+
 def _fold_groups(periods: Periods):
     fold = IndicatorFold(periods)
 

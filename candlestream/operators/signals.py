@@ -21,6 +21,8 @@ from candlestream.operators.recurrence import Periods
 KEY = ["symbol", "kline_level", "start_time"]
 LIVE_COLUMNS = ["seq", "symbol", "kline_level", "start_time", "n", "close", "gain",
                 "ema12", "ema26", "macd_line", "signal_line", "macd", "rsi"]
+# A bar has signals once its signal line has been stepped.
+FIRST_SIGNAL_N = 36
 SIGNAL_COLUMNS = ["seq", "key", "close", "rsi", "macd"]
 
 
@@ -72,7 +74,7 @@ def live_bar_indicators(updates: DataFrame, indicator_rows: DataFrame,
     return u.select(*LIVE_COLUMNS)
 
 
-def signal_feed(live: DataFrame, first_n: int = 36) -> DataFrame:
+def signal_feed(live: DataFrame, first_n: int = FIRST_SIGNAL_N) -> DataFrame:
     """One signal per update whose signal line has been stepped (n >= 36)."""
     return live.filter(F.col("n") >= first_n).select(
         "seq", bar_key(F.col("symbol"), F.col("start_time")).alias("key"), "close", "rsi", "macd")
@@ -84,7 +86,7 @@ def signal_json(signals: DataFrame) -> DataFrame:
     return signals.select("seq", doc.alias("payload"))
 
 
-def closed_bar_signals(indicator_rows: DataFrame, first_n: int = 36) -> DataFrame:
+def closed_bar_signals(indicator_rows: DataFrame, first_n: int = FIRST_SIGNAL_N) -> DataFrame:
     """One signal per closed bar whose signal line has been stepped."""
     return (indicator_rows.filter((F.col("n") >= first_n) & F.col("closed"))
             .select(*KEY, bar_key(F.col("symbol"), F.col("start_time")).alias("key"),

@@ -1,6 +1,6 @@
 """Writing the bar and indicator tables as Parquet, partitioned by interval and UTC day.
 
-Writes use dynamic partition overwrite: only the (kline_level, day)
+Writes use dynamic partition overwrite: only the (interval, day)
 partitions present in the written rows are replaced, so a rerun of the same
 input is idempotent and a repair rewrites only the partitions it touches.
 Rows that must be merged with the current contents of those partitions are
@@ -16,26 +16,31 @@ from pyspark.sql.utils import AnalysisException
 
 from candlestream.session import checkpoint_root
 
-PARTITION_COLUMNS = ["kline_level", "day"]
+PARTITION_COLUMNS = ["interval", "day"]
 KEY = ["symbol", "kline_level", "start_time"]
 
 
-def with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", F.to_date("start_time"))
+def with_partition(df: DataFrame) -> DataFrame:
+    """``df`` with its partition columns.
+
+    ``interval`` is the bar's label behind a prefix: as a folder name alone, an empty label would be
+    read back as null and a numeric one as a number. ``kline_level`` itself stays in the files.
+    """
+    return df.withColumn("interval", F.concat(F.lit("bars-"), "kline_level")).withColumn("day", F.to_date("start_time"))
 
 
 def write_partitioned(df: DataFrame, path: str) -> None:
-    """Replace the (kline_level, day) partitions present in ``df`` at ``path``.
+    """Replace the (interval, day) partitions present in ``df`` at ``path``.
 
     Rows are rebalanced by partition, so a large day is written by several tasks.
     """
-    (with_day(df).hint("rebalance", *PARTITION_COLUMNS).write
+    (with_partition(df).hint("rebalance", *PARTITION_COLUMNS).write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("day")
+    return spark.read.parquet(path).drop(*PARTITION_COLUMNS)
 
 
 def upsert_rows(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
@@ -46,8 +51,8 @@ def upsert_rows(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     except AnalysisException:
         write_partitioned(rows, path)
         return read_partitioned(spark, path)
-    touched = with_day(rows).select(*PARTITION_COLUMNS).distinct()
-    kept = (with_day(current).join(touched, PARTITION_COLUMNS, "left_semi").drop("day")
+    touched = with_partition(rows).select(*PARTITION_COLUMNS).distinct()
+    kept = (with_partition(current).join(touched, PARTITION_COLUMNS, "left_semi").drop(*PARTITION_COLUMNS)
             .join(rows.select(*KEY), KEY, "left_anti"))
     checkpoint_root(spark)
     merged = kept.unionByName(rows.select(*current.columns)).checkpoint()
@@ -58,7 +63,7 @@ def upsert_rows(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
 def add_columns(spark: SparkSession, path: str, new_columns: DataFrame, columns: list[str]) -> DataFrame:
     """Set ``columns`` on existing rows (matched by key) without touching their
     other columns; a row absent from ``new_columns`` gets NULLs there, and no
-    row is created or dropped.  Only the (kline_level, day) partitions where
+    row is created or dropped.  Only the (interval, day) partitions where
     some value changes are rewritten, so a rerun rewrites nothing."""
     current = read_partitioned(spark, path)
     extra = new_columns.select(*KEY, *[F.col(c).alias(f"_new_{c}") for c in columns])
@@ -73,8 +78,8 @@ def add_columns(spark: SparkSession, path: str, new_columns: DataFrame, columns:
     for c in columns:
         updated = updated.withColumn(c, F.col(f"_new_{c}"))
     checkpoint_root(spark)
-    updated = with_day(updated.drop(*[f"_new_{c}" for c in columns])).checkpoint()
+    updated = with_partition(updated.drop(*[f"_new_{c}" for c in columns])).checkpoint()
     touched = updated.filter(F.col("_changed")).select(*PARTITION_COLUMNS).distinct()
-    rewrite = updated.join(touched, PARTITION_COLUMNS, "left_semi").drop("_changed", "day")
+    rewrite = updated.join(touched, PARTITION_COLUMNS, "left_semi").drop("_changed", *PARTITION_COLUMNS)
     write_partitioned(rewrite, path)
     return read_partitioned(spark, path)

@@ -73,8 +73,7 @@ def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsi_market_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10/50/90th percentiles of RSI per interval and hour."""
-    rows = I.with_indicators(I.positioned_bars(common.bars(spark, data_dir)))
-    return R.rsi_market_quantiles(rows)
+    return R.rsi_market_quantiles(I.with_rsi(I.positioned_bars(common.bars(spark, data_dir))))
 
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +91,6 @@ def late_update_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*I.INDICATOR_TABLE_COLUMNS)
 
 
-
-
 def interval_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coarser bars compared with the same window rolled up from the 1-minute bars."""
     return R.interval_rollup_check(common.bars(spark, data_dir))

@@ -46,7 +46,7 @@ def ema_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsi_extremes_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series whose newest bar has RSI >= 70 or <= 30."""
-    return S.rsi_extremes_latest(_indicator_rows(spark, data_dir))
+    return S.rsi_extremes_latest(I.with_rsi(I.positioned_bars(common.bars(spark, data_dir))))
 
 
 def latest_indicator_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

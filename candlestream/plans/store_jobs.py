@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlestream.functions.keys import bar_key
 from candlestream.operators import decode as dec
 from candlestream.operators.bars import BAR_TABLE_COLUMNS, bar_upsert
 from candlestream.operators import indicators as I
@@ -178,3 +181,52 @@ def stored_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     write_indicator_table(spark, data_dir, path)
     rows = common.materialize(late_update_repair(spark, data_dir))
     return store.upsert_rows(spark, path, rows).join(rows.select(*store.KEY), store.KEY, "left_semi").select(*rows.columns)
+
+
+def indicator_write_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the indicator table and repair it after late updates; its partitions, and which the repair overwrote."""
+    path = scratch_path(spark, "partitions")
+    write_indicator_table(spark, data_dir, path)
+    repaired = common.materialize(late_update_repair(spark, data_dir))
+    partition = ["kline_level", "day"]
+    stored = (store.with_partition(store.upsert_rows(spark, path, repaired)).groupBy(*partition)
+              .agg(F.count("*").alias("rows"), F.count_distinct("symbol").alias("symbols")))
+    changed = store.with_partition(repaired).groupBy(*partition).agg(F.count("*").alias("changed"))
+    return (stored.join(changed, partition, "left")
+            .select(*partition, "rows", "symbols", F.coalesce("changed", F.lit(0)).alias("repair_rows"))
+            .withColumn("overwritten", F.col("repair_rows") > 0))
+
+
+def rebuild_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Replace the tables ``bars``, ``rejects``, ``indicators`` and ``signals`` in ``out_dir`` from the whole log."""
+    updates, bars = common.updates_and_bars(spark, data_dir)
+    rows = common.materialize(I.with_indicators(I.positioned_bars(bars)))
+    live = S.live_bar_indicators(updates, rows).filter(F.col("n") >= S.FIRST_SIGNAL_N)
+    rejects = dec.kline_rejects(common.decoded(spark, data_dir), ["received_at"]).dropDuplicates(["seq"])
+    built = {"bars": bars, "rejects": rejects, "indicators": rows.select(*I.INDICATOR_TABLE_COLUMNS),
+             "signals": live.select("seq", *BAR_KEY, bar_key(F.col("symbol"), F.col("start_time")).alias("key"),
+                                    "close", "rsi", "macd")}
+    for name, table in built.items():
+        table.write.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{out_dir}/{name}")
+
+
+def stored_tables_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows, series and exact sum of closes per day of each table that ``rebuild_tables`` stored."""
+    series = F.count_distinct("symbol", "kline_level")
+    close_sum, nothing = F.sum("close"), F.max(F.lit(None))
+    parts = []
+    for name, time, n_series, total in [("bars", "start_time", series, close_sum), ("rejects", "received_at", nothing, nothing),
+                                        ("indicators", "start_time", series, close_sum), ("signals", "start_time", series, nothing)]:
+        parts.append(spark.read.parquet(f"{out_dir}/{name}").groupBy(F.to_date(time).alias("day"))
+                     .agg(F.count("*").alias("rows"), n_series.cast("long").alias("series"),
+                          total.cast("decimal(38,8)").alias("close_sum"))
+                     .select(F.lit(name).alias("table_name"), "day", "rows", "series", "close_sum"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stored_tables_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored bar, reject, indicator and signal tables in one run; what each holds, by day."""
+    common.prepare(spark)
+    out = scratch_path(spark, "rebuild")
+    rebuild_tables(spark, data_dir, out)
+    return stored_tables_report(spark, out)

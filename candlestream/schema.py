@@ -34,6 +34,16 @@ LEGACY_SCHEMA = T.StructType([
     T.StructField("written_at", T.TimestampType()),
 ])
 
+# The log of attempts to send signals to receivers.
+DELIVERY_SCHEMA = T.StructType([
+    T.StructField("attempt_id", T.LongType()),
+    T.StructField("signal_seq", T.LongType()),
+    T.StructField("receiver", T.StringType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("delivered", T.BooleanType()),
+    T.StructField("error", T.StringType()),
+])
+
 # The consumer's topic list.
 SUBSCRIPTION_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlestream.schema import FEED_SCHEMA, LEGACY_SCHEMA, SUBSCRIPTION_SCHEMA
+from candlestream.schema import DELIVERY_SCHEMA, FEED_SCHEMA, LEGACY_SCHEMA, SUBSCRIPTION_SCHEMA
 from candlestream.session import data_path
 
 
@@ -37,3 +37,8 @@ def read_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old bar store's text-cell export."""
     return spark.read.schema(LEGACY_SCHEMA).parquet(data_path(data_dir, "legacy_bars"))
+
+
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of attempts to send signals to receivers."""
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(data_path(data_dir, "signal_deliveries"))
