@@ -58,7 +58,7 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     ``lines`` has ``key`` (a 64-bit hash of the line) and ``line``. In each group with a common
     key, one leader is compared with all members. Groups that still hold several components
-    are taken up again with four times as many new leaders, whom members of other components
+    are taken up again with ever more new leaders, whom members of other components
     meet, until every member of a group has led or a round of many leaders joins nothing.
     No pair is compared twice.
     """
@@ -105,7 +105,7 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
         met = met.join(open_bands, "band").checkpoint()
         if met.isEmpty():
             return joined
-        n_leaders *= 4
+        n_leaders = max(4 * n_leaders, MANY_LEADERS)
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
