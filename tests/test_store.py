@@ -88,3 +88,28 @@ def test_adding_the_same_columns_again_rewrites_no_partition(spark, data_root, s
     after = sorted(os.path.join(d, f) for d, _, fs in os.walk(os.path.join(out, "merged"))
                    for f in fs if f.endswith(".parquet"))
     assert first == second and after == files and [os.path.getmtime(f) for f in after] == stamps
+
+
+def test_partitions_keep_every_interval_label(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "labels")
+    rows = spark.sql("SELECT 'AAA' symbol, explode(array('', '1', '1m', ' 1M')) kline_level, timestamp'2026-03-02' start_time")
+    store.write_partitioned(rows, path)
+    assert _same(store.read_partitioned(spark, path), rows)
+
+
+def test_rebuilt_tables_agree_and_a_rerun_replaces_them(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "sf0.001")
+    reports = []
+    for _ in range(2):
+        store_jobs.rebuild_tables(spark, data_dir, scratch_dir)
+        reports.append(sorted(map(tuple, store_jobs.stored_tables_report(spark, scratch_dir).collect()), key=repr))
+    assert reports[0] == reports[1]
+    bars, indicators = ([r[1:] for r in reports[0] if r[0] == name] for name in ("bars", "indicators"))
+    assert bars == indicators != []
+
+
+def test_write_partitions_cover_all_bars_and_repairs(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    parts = store_jobs.indicator_write_partitions(spark, data_dir).collect()
+    assert sum(r["rows"] for r in parts) == store_jobs.stored_bars(spark, data_dir).count()
+    assert sum(r["repair_rows"] for r in parts) == report_jobs.late_update_repair(spark, data_dir).count()
