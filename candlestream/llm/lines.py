@@ -1,13 +1,16 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Distinct lines are sets of character shingles (runs of bytes). Each line's MinHash minima
-form keys of three; lines that share a key meet, their Jaccard similarity is computed
-exactly, and distributed union-find joins the similar ones. Of every component, the first
-line in the order of documents and lines stays. All steps are DataFrame operations.
+form keys of three. Lines that share a key meet: bitmaps of their shingles rule out most pairs
+that cannot be similar, the others' Jaccard similarity is computed exactly, and distributed
+union-find joins the similar ones. Of every component, the first line in the order of
+documents and lines stays. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,8 @@ MINIMA = 12
 # Triples of minima that share one minimum at most, so the keys fail nearly independently.
 KEYS = [(i, (i + 1) % MINIMA, (i + 4) % MINIMA) for i in range(MINIMA)]
 MARKS = 1 << 26
-MANY_LEADERS = 16
+WORDS, FINE_WORDS = 8, 32
+SMALL, LEADERS, BLOCK = 16, 4, 200
 
 
 def _point(i: int) -> Column:
@@ -34,9 +38,11 @@ def _shingles(line: Column) -> Column:
 
 
 def _jaccard(x: Column, y: Column) -> Column:
-    """Exact Jaccard similarity of two lines; the one-element array has each set computed once."""
+    """Exact Jaccard similarity of two lines; the one-element arrays have each part computed once."""
     sets = F.array(F.struct(_shingles(x).alias("x"), _shingles(y).alias("y")))
-    return F.transform(sets, lambda s: F.size(F.array_intersect(s["x"], s["y"])) / F.size(F.array_union(s["x"], s["y"])))[0]
+    sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["x"], s["y"])).alias("both"),
+                                                 (F.size(s["x"]) + F.size(s["y"])).alias("all")))
+    return F.transform(sizes, lambda n: n["both"] / (n["all"] - n["both"]))[0]
 
 
 def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -53,59 +59,86 @@ def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
             .filter(F.getbit(byte, (at % 8).cast("int")) == 1).drop("bucket", "bits"))
 
 
+def _bitmap(words: int, merge: Callable[[Column], Column]) -> list[Column]:
+    """Aggregates ``w0, w1, ...`` that set one of 64 bits a word for each hash ``h``."""
+    word, bit = F.pmod(F.shiftright("h", 6), F.lit(words)), F.expr("shiftleft(1L, cast(h & 63 as int))")
+    return [merge(F.when(word == i, bit).otherwise(F.lit(0))).alias(f"w{i}") for i in range(words)]
+
+
+def _may_reach(words: int, similarity: float) -> Column:
+    """False only for pairs ``x, y`` that cannot have the ``similarity``.
+
+    A bit that differs stands for at least one shingle of one line alone, and similar lines
+    have few of those for their sizes, which ``places`` gives or bounds from above.
+    """
+    apart = sum(F.bit_count(F.col(f"x.w{i}").bitwiseXOR(F.col(f"y.w{i}"))) for i in range(words))
+    return apart <= (F.col("x.places") + F.col("y.places")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+
+
+def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``key, line`` once for each ``key`` in ``wanted``."""
+    wanted = wanted.select("key").distinct()
+    return _marked(lines, wanted).join(wanted, "key").groupBy("key").agg(F.first("line").alias("line"))
+
+
+def _links(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (``a, b``) of keys whose lines have the ``similarity``."""
+    pairs = pairs.distinct().checkpoint()
+    texts = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("key"))).checkpoint()
+    return (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
+            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
+            .filter(_jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b").checkpoint())
+
+
 def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``node, component`` for the distinct lines that resemble another line.
 
-    ``lines`` has ``key`` (a 64-bit hash of the line) and ``line``. In each group with a common
-    key, one leader is compared with all members. Groups that still hold several components
-    are taken up again with ever more new leaders, whom members of other components
-    meet, until every member of a group has led or a round of many leaders joins nothing.
-    No pair is compared twice.
+    ``lines`` has ``key`` (a 64-bit hash of the line) and ``line``. Every two lines with a common
+    key are compared, unless they are connected already. Small groups are compared at
+    once; in a large one, a few leaders first meet all members, which connects most copies.
+    Then members of different components meet in blocks of bounded size, each pair once a group.
     """
     data = F.col("line").cast("binary")
     last = F.greatest(F.length(data) - SHINGLE + 1, F.lit(1))
     hashed = (lines.select("key", data.alias("data"), F.explode(F.sequence(F.lit(1), last)).alias("at"))
-              .select("key", F.xxhash64(F.substring("data", F.col("at"), F.lit(SHINGLE))).alias("h")))
-    minima = hashed.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(_point(i))).alias(f"m{i}") for i in range(MINIMA)])
-    keyed = minima.select("key", F.explode(F.array(*[
+              .select("key", "at", F.xxhash64(F.substring("data", F.col("at"), F.lit(SHINGLE))).alias("h")))
+    sketches = hashed.groupBy("key").agg(
+        F.max("at").alias("places"), *[F.min(F.col("h").bitwiseXOR(_point(i))).alias(f"m{i}") for i in range(MINIMA)],
+        *_bitmap(WORDS, F.bit_or)).checkpoint()
+    keyed = sketches.select("key", F.explode(F.array(*[
         F.xxhash64(F.lit(k), *[f"m{i}" for i in triple]) for k, triple in enumerate(KEYS)])).alias("band")).repartition("band")
-    shared = keyed.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high")
-    met = keyed.join(shared.select("band"), "band").checkpoint()
-    texts = (_marked(lines, met).join(met.select("key").distinct(), "key").groupBy("key").agg(F.first("line").alias("line"))
-             .checkpoint())
-    links, joined, tried, n_leaders = None, None, None, 1
-    while True:
-        points = F.transform(F.sequence(F.lit(1), F.lit(n_leaders)), lambda i: F.xxhash64(F.lit(n_leaders), i))
-        leaders = (met.withColumn("point", F.explode(points)).groupBy("band", "point")
-                   .agg(F.min(F.col("key").bitwiseXOR(F.col("point"))).alias("nearest"))
-                   .select("band", F.col("nearest").bitwiseXOR(F.col("point")).alias("leader")).distinct())
-        pairs = (met.join(leaders, "band").filter("key != leader")
-                 .select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b")).distinct())
-        if joined is not None:
-            of = lambda side: joined.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in"))
-            pairs = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-                     .filter(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
-                     .join(tried, ["a", "b"], "left_anti"))
-        pairs = pairs.checkpoint()
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        new = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
-               .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
-               .filter(_jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b").checkpoint())
-        if joined is None or not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            joined = connected_components(links)
-        elif n_leaders >= MANY_LEADERS:
-            return joined
-        inside = met.join(joined, met["key"] == joined["node"], "left").select(
-            "band", "key", F.coalesce("component", "key").alias("component"))
-        # Leaders are drawn with repeats: four draws a member leave out one pair in 3,000.
-        open_bands = (inside.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                 F.count("*").alias("n"))
-                      .filter("low != high").filter(F.col("n") * 4 > n_leaders).select("band"))
-        met = met.join(open_bands, "band").checkpoint()
-        if met.isEmpty():
-            return joined
-        n_leaders = max(4 * n_leaders, MANY_LEADERS)
+    firsts = [F.min(F.when(F.pmod("key", F.lit(LEADERS)) == i, F.col("key"))) for i in range(LEADERS)]
+    shared = keyed.groupBy("band").agg(F.count("*").alias("n"), F.array(*firsts).alias("leaders")).filter("n > 1")
+    met = (keyed.join(shared, "band")
+           .select("band", "key", "n", F.expr(f"n <= {SMALL} or coalesce(array_contains(leaders, key), false)").alias("leads"))
+           .join(sketches.drop(*[f"m{i}" for i in range(MINIMA)]), "key").checkpoint())
+    first = (met.alias("x").join(met.filter("leads").alias("y"), (F.col("x.band") == F.col("y.band"))
+                                 & F.expr("x.key > y.key or (x.key < y.key and not x.leads)") & _may_reach(WORDS, similarity))
+             .select(F.greatest("x.key", "y.key").alias("a"), F.least("x.key", "y.key").alias("b")))
+    joined = connected_components(_links(first, lines, similarity))
+
+    inside = (met.filter(F.col("n") > SMALL).select("band", "key").join(joined, F.col("key") == F.col("node"), "left").drop("node")
+              .withColumn("component", F.coalesce("component", "key")))
+    still_open = (inside.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+                  .filter("low != high").select("band", "parts"))
+    rest = inside.join(still_open, "band").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).checkpoint()
+    # Parities of distinct shingles tell more than bits that are set by one or many.
+    fine = (_texts(lines, rest).select("key", F.explode(_shingles(F.col("line"))).alias("h"))
+            .groupBy("key").agg(F.count("*").alias("places"), *_bitmap(FINE_WORDS, F.bit_xor)))
+    rest = rest.join(fine, "key").checkpoint()
+    # The blocks are small but costly, so they are dealt to a fixed number of tasks.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    x = rest.withColumn("p", F.col("part")).withColumn("q", other).repartition(tasks, "band", "p", "q").alias("x")
+    y = rest.withColumn("q", F.col("part")).withColumn("p", other).repartition(tasks, "band", "p", "q").alias("y")
+    second = (x.join(y, F.expr("x.band = y.band and x.p = y.p and x.q = y.q and x.key > y.key and x.component != y.component")
+                     & _may_reach(FINE_WORDS, similarity))
+              .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")))
+    new = _links(second, lines, similarity)
+    if new.isEmpty():
+        return joined
+    return connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(new))
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from candlestream.llm import lines as line_search
 from candlestream.llm.licenses import WORDINGS, align, scan_licences
 from candlestream.llm.lines import dedup_lines
 from candlestream.llm.mixing import mix_sources
@@ -101,6 +102,15 @@ def test_lines_keep_the_first_of_each_component(spark, nothing):
     assert dedup_lines(nothing).count() == 0
 
 
+def test_similar_lines_meet_in_a_large_group_of_others(spark, monkeypatch):
+    monkeypatch.setattr(line_search, "KEYS", [(0, 0, 0)])
+    common = prose(40, 60)
+    rows = [(k, f"{common} {prose(100 + k, 20)}") for k in range(300)]
+    rows.append((300, rows[150][1] + "s"))
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("n_removed > 0").collect()
+    assert [r.doc_id for r in found] == [300]
+
+
 def test_mix_meets_targets(docs, nothing, texts):
     mix = {r.doc_id: r for r in mix_sources(docs).collect()}
     words = [len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
