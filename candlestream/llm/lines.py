@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candlestream.llm.components import connected_components
 
-SHINGLE = 12
+SHINGLE = 5
 MINIMA = 12
 # Triples of minima that share one minimum at most, so the keys fail nearly independently.
 KEYS = [(i, (i + 1) % MINIMA, (i + 4) % MINIMA) for i in range(MINIMA)]

@@ -111,6 +111,13 @@ def test_similar_lines_meet_in_a_large_group_of_others(spark, monkeypatch):
     assert [r.doc_id for r in found] == [300]
 
 
+def test_a_short_line_with_one_changed_character_is_similar(spark):
+    line = prose(41, 20)[:80]
+    rows = [(1, line), (2, f"{line[:40]}#{line[41:]}"), (3, prose(42, 12))]
+    found = {r.doc_id: r.n_removed for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert 60 <= len(line) <= 100 and found == {1: 0, 2: 1, 3: 0}
+
+
 def test_mix_meets_targets(docs, nothing, texts):
     mix = {r.doc_id: r for r in mix_sources(docs).collect()}
     words = [len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
