@@ -15,6 +15,24 @@ from collections.abc import Iterator, Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+
+def _gnu_header(work: str, licence: str, version: str) -> str:
+    return (f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {licence} as published "
+            f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+
+
+GNU = {"GPL-2.0": ("program", "GNU General Public License", "2"), "GPL-3.0": ("program", "GNU General Public License", "3"),
+       "LGPL-2.1": ("library", "GNU Lesser General Public License", "2.1"),
+       "LGPL-3.0": ("library", "GNU Lesser General Public License", "3"),
+       "AGPL-3.0": ("program", "GNU Affero General Public License", "3")}
+CREATIVE_COMMONS = [(kind, version) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+                    for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
+BSD_TEXT = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution.")
 # Usual wordings of licence notices, by SPDX identifier and form.
 WORDINGS = {
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
@@ -30,25 +48,33 @@ WORDINGS = {
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
         "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
         "copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version."),
-    "BSD-2-Clause text": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
-        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
-        "distribution."),
+    **{f"{name} notice": f"This work is licensed under the {licence}, version {version}."
+       for name, (_, licence, version) in GNU.items()},
+    **{f"{name} header": _gnu_header(*parts) for name, parts in GNU.items()},
+    "MPL-2.0 notice": "Licensed under the Mozilla Public License, version 2.0.",
+    "MPL-2.0 header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    "BSD notice": "Released under the BSD License.",
+    "BSD-2-Clause text": BSD_TEXT,
+    "BSD-3-Clause text": (
+        f"{BSD_TEXT} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission."),
     "ISC text": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    "CC-BY-4.0 notice": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
+    **{f"CC-{kind}-{version} notice": f"Licensed under CC {kind} {version}." for kind, version in CREATIVE_COMMONS},
     "All rights reserved": "All rights reserved.",
 }
+# Phrases that tell a wording's licence from others; each must be there whole.
+TELLING = {
+    "Apache-2.0 notice": ["Apache License", "2.0"], "Apache-2.0 header": ["Apache License", "2.0"], "MIT notice": ["MIT"],
+    **{f"{name} notice": [licence, f"version {version}"] for name, (_, licence, version) in GNU.items()},
+    **{f"{name} header": [licence, f"version {version} of"] for name, (_, licence, version) in GNU.items()},
+    "MPL-2.0 notice": ["Mozilla Public License", "2.0"], "MPL-2.0 header": ["Mozilla Public License", "2.0"],
+    "BSD notice": ["BSD"], "BSD-3-Clause text": ["Neither the name"],
+    **{f"CC-{kind}-{version} notice": [f"CC {kind} {version}"] for kind, version in CREATIVE_COMMONS},
+}
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -91,19 +117,38 @@ def align(text: list[str], wording: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _words(text: str) -> list[str]:
+    return [w.lower() for w in WORD.findall(text)]
+
+
 class LicenceScanner:
-    """Looks for wordings with at least ``coverage`` of their words in place."""
+    """Looks for wordings with at least ``coverage`` of their words and all of their telling phrases in place."""
 
     def __init__(self, wordings: Mapping[str, str], coverage: float) -> None:
         self.coverage = coverage
-        self.words = {name: [w.lower() for w in WORD.findall(wording)] for name, wording in wordings.items()}
+        self.words = {name: _words(wording) for name, wording in wordings.items()}
+        # Where the telling phrases stand in the usual wordings; a caller's own wordings have none.
+        self.telling: dict[str, list[range]] = defaultdict(list)
+        for name, words in self.words.items():
+            for phrase in map(_words, TELLING.get(name, []) if wordings[name] == WORDINGS.get(name) else []):
+                at = next(j for j in range(len(words)) if words[j:j + len(phrase)] == phrase)
+                self.telling[name].append(range(at, at + len(phrase)))
         # A match lacks fewer words than these seeds, the wording's longest, so one of them is in it.
         self.seeds: dict[str, list[tuple[str, int]]] = defaultdict(list)
         for name, words in self.words.items():
+            if self.telling[name]:  # each of these words is in every match
+                j = max(self.telling[name][0], key=lambda j: len(words[j]))
+                self.seeds[words[j]].append((name, j))
+                continue
             lacking = int((1 - coverage) * len(words) + 1e-9)
             for j in sorted(range(len(words)), key=lambda j: (-len(words[j]), j))[:lacking + 1]:
                 self.seeds[words[j]].append((name, j))
 
+    def _tells(self, name: str, pairs: list[tuple[int, int]]) -> bool:
+        """Whether the telling phrases are matched with nothing between their words."""
+        place = {j: i for i, j in pairs}
+        return all(j in place and place[j] - j == place.get(phrase[0], -1) - phrase[0] for phrase in self.telling[name] for j in phrase)
+
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """``(wording's name, coverage, first, last character)`` of matches that no longer match overlaps."""
         words = [w.lower() for w in WORD.findall(text)]
@@ -117,7 +162,7 @@ class LicenceScanner:
                 slack = len(wording) // 4 + 1
                 start = max(i - j - slack, done[name] + 1, 0)
                 pairs = align(words[start:i - j + len(wording) + slack], wording)
-                if pairs and len(pairs) >= self.coverage * len(wording):
+                if pairs and len(pairs) >= self.coverage * len(wording) and self._tells(name, pairs):
                     first, last = start + pairs[0][0], start + pairs[-1][0]
                     matches.append((len(pairs), first, last, name, len(pairs) / len(wording)))
                     done[name] = last

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlestream.llm import lines as line_search
-from candlestream.llm.licenses import WORDINGS, align, scan_licences
+from candlestream.llm.licenses import WORDINGS, LicenceScanner, align, scan_licences
 from candlestream.llm.lines import dedup_lines
 from candlestream.llm.mixing import mix_sources
 from candlestream.llm.near_documents import near_duplicate_documents
@@ -174,3 +174,12 @@ def test_alignment_and_licence_scan(spark, docs):
     assert [r.licence for r in rows] == ["Apache-2.0 header", "MIT notice", "MIT notice"]
     assert all(r.doc_id == 7 and text[r["first"]:r["last"]] == r.notice for r in rows)
     assert scan_licences(docs).count() == 0
+
+
+def test_licences_with_like_wordings_are_told_apart():
+    scanner = LicenceScanner(WORDINGS, 0.8)
+    for name, wording in WORDINGS.items():
+        assert [m[0] for m in scanner.scan(f"{prose(50, 30)} {wording} {prose(51, 30)}")] == [name]
+    assert [m[0] for m in scanner.scan("Released under the BSD License.")] == ["BSD notice"]
+    assert [m[0] for m in scanner.scan("Licensed under CC BY 3.0.")] == ["CC-BY-3.0 notice"]
+    assert scanner.scan("Released under the Zlib License. Licensed under CC BY 9.0.") == []
