@@ -71,6 +71,22 @@ def _strips(data: np.ndarray, starts: np.ndarray, length: int) -> Iterator[np.nd
     yield row, grams[anchor], strip, begin - starts[row], count
 
 
+def _buckets(hashes: RunHashes, anchor_at: int, passages: int, kinds: int, length: int) -> np.ndarray:
+    """The bucket of each passage of a strip whose anchor ``kinds`` different strips share.
+
+    Passages are parted by their distance from the anchor and, where even single distances
+    hold too many, by a hash of their bytes. Equal passages agree in both.
+    """
+    distances = length - GRAM + 1
+    cuts = min(-(-kinds // BLOCK), distances)
+    place = np.arange(passages)
+    far = (anchor_at - place) * cuts // distances
+    splits = -(-kinds // (BLOCK * distances))
+    if splits == 1:
+        return far
+    return far * splits + (hashes.of(place, place + length) % np.uint64(splits)).astype(np.int64)
+
+
 def _repeated(table: pa.Table, length: int) -> pa.RecordBatch | None:
     """Runs of passages in the strips of ``table`` that occur in two strips or more."""
     column = table.column("strip_text").combine_chunks().cast(pa.large_binary())
@@ -111,8 +127,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     the input, may overlap, and never cross documents; a null text is empty. Rows that are
     equal in id and text are separate documents that repeat each other.
 
-    An anchor that very many different strips share is cut by the passages' distance from it,
-    so its strips spread over many buckets.
+    An anchor that very many different strips share is cut by the passages' distance from it
+    and then by their bytes, so its strips spread over as many buckets as they need.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
@@ -141,10 +157,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
                 data = text.as_py().encode()
                 for w in wanted:
                     own = np.frombuffer(data[w["begin"]:w["begin"] + w["passages"] + length - 1], np.uint8)
-                    grams = RunHashes(own).of(slice(0, len(own) - GRAM + 1), slice(GRAM, len(own) + 1)).view(np.int64)
+                    hashes = RunHashes(own)
+                    grams = hashes.of(slice(0, len(own) - GRAM + 1), slice(GRAM, len(own) + 1)).view(np.int64)
                     anchor_at = int(np.flatnonzero(grams == w["anchor"])[0])
-                    cuts = min(-(-w["kinds"] // BLOCK), length - GRAM + 1)
-                    far = (anchor_at - np.arange(w["passages"])) * cuts // (length - GRAM + 1)
+                    far = _buckets(hashes, anchor_at, w["passages"], w["kinds"], length)
                     edges = np.flatnonzero(np.concatenate([[True], np.diff(far) != 0, [True]])).tolist()
                     for low, high in zip(edges[:-1], edges[1:], strict=True):
                         for name, value in (("anchor", w["anchor"]), ("strip", w["strip"]), ("bucket", int(far[low])),

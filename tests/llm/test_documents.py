@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlestream.llm import lines as line_search
+from candlestream.llm import passages as passage_search
 from candlestream.llm.licenses import WORDINGS, LicenceScanner, align, scan_licences
 from candlestream.llm.lines import dedup_lines
 from candlestream.llm.mixing import mix_sources
@@ -183,3 +184,18 @@ def test_licences_with_like_wordings_are_told_apart():
     assert [m[0] for m in scanner.scan("Released under the BSD License.")] == ["BSD notice"]
     assert [m[0] for m in scanner.scan("Licensed under CC BY 3.0.")] == ["CC-BY-3.0 notice"]
     assert scanner.scan("Released under the Zlib License. Licensed under CC BY 9.0.") == []
+
+
+def test_passages_around_a_hot_anchor_spread_without_limit(spark, monkeypatch):
+    monkeypatch.setattr(passage_search, "BLOCK", 1)
+    common = prose(60, 30)[:60]
+    rows = [(k, f"{prose(200 + k, 40)[:150]}{common}{prose(900 + k, 40)[:150]}") for k in range(400)]
+    rows.append((400, f"#{rows[7][1][20:260]}#"))
+    buckets = set()
+    for _, text in rows[:400]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        at = text.encode().index(common.encode())
+        buckets |= set(passage_search._buckets(passage_search.RunHashes(data[at - 100:at + 200]), 100, 100, 1000, 200).tolist())
+    assert len(buckets) > 200 - passage_search.GRAM + 1
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).filter("n_removed > 0").collect()
+    assert {r.doc_id: r.n_removed for r in found} == dict.fromkeys((7, 400), len(rows[7][1][20:260].encode()))
