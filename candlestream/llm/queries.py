@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestream.llm import labelled, licenses, lines, mixing, near_documents, near_vectors, nearest, packing, passages, quality, toxicity
+from candlestream.llm import (clusters, exact_copies, filter_audit, labelled, licenses, lines, mixing, near_documents, near_vectors,
+                              nearest, packing, passages, quality, toxicity)
 from candlestream.session import checkpoint_root, configure, data_path
 
 
@@ -79,3 +80,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its place and how much of the usual wording it has."""
     return licenses.scan_licences(_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from the documents, in each order and language."""
+    return filter_audit.audit_filter_orders(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which of the texts equal but for white space stays."""
+    return exact_copies.exact_copies(_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings, after ten rounds from a fixed draw."""
+    return clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))
