@@ -3,7 +3,7 @@ lookups of the bar one interval earlier."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestream.functions.keys import (INTERVAL_SECONDS, interval_micros,
@@ -16,15 +16,25 @@ BAR_TABLE_COLUMNS = BAR_COLUMNS + ["seq"]
 def bar_upsert(updates: DataFrame) -> DataFrame:
     """One row per bar key holding the update with the greatest ``seq``.
 
-    Last arrival wins, closed or not.  ``max_by`` is a partial aggregate, so a
-    bar with very many updates is reduced map-side before the shuffle, and
+    Last arrival wins, closed or not.  Every column is a partial aggregate of its own, held in a
+    hash table, so a bar with very many updates is reduced map-side before the shuffle, and
     identical copies of one ``seq`` collapse to the same winner.
     """
-    payload = [c for c in BAR_TABLE_COLUMNS if c not in BAR_KEY]
-    latest = updates.groupBy(*BAR_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in payload]), F.col("seq")).alias("_latest"))
-    return latest.select(*BAR_KEY, *[F.col(f"_latest.{c}").alias(c) for c in payload]) \
-        .select(*BAR_TABLE_COLUMNS)
+    return updates.groupBy(*BAR_KEY).agg(*_latest()).select(*BAR_TABLE_COLUMNS)
+
+
+def _latest() -> list[Column]:
+    others = [c for c in BAR_TABLE_COLUMNS if c not in [*BAR_KEY, "seq"]]
+    return [*[F.max_by(c, "seq").alias(c) for c in others], F.max("seq").alias("seq")]
+
+
+def counted_bars(rows: DataFrame) -> DataFrame:
+    """``bar_upsert`` with the number of ``updates`` of every bar.
+
+    ``rows`` are updates, or tables of this function over different updates, which it brings together.
+    """
+    number = F.sum("updates") if "updates" in rows.columns else F.count("*")
+    return rows.groupBy(*BAR_KEY).agg(*_latest(), number.alias("updates"))
 
 
 def previous_bar_value(bars: DataFrame, intervals: dict[str, int] | None = None) -> DataFrame:

@@ -183,6 +183,9 @@ def _type_of_required(path: str) -> Column:
 DECODE_COLUMNS = ["seq", "event_type", "symbol", "start_ms", "end_ms", "kline_level",
                   "open", "close", "high", "low", "volume", "quote_volume", "closed"]
 
+# What to_updates reads besides seq and status.
+TYPED_COLUMNS = ["symbol", "kline_level", "start_ms", "end_ms", *[f"d_{f}" for f in NUMBER_FIELDS], "closed"]
+
 EVENT_COLUMNS = ["seq", "symbol", "start_ms", "end_ms", "kline_level", "close", "closed"]
 
 def kline_decode(decoded: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ Plan, per bar table:
 
 1. ``linked`` by an equi-join on the previous bar's key, then run positions by
    the blocked scan of :mod:`candlestream.operators.series`.
-2. One shuffle into row blocks with a warm-up prefix.  Inside each block,
-   row-frame windows give the RSI sums (this bar and the 13 rows before it);
-   then a grouped-map pandas fold over the same grouping (no further shuffle)
-   steps the EMA / MACD recurrences, which no window frame can express.
+2. One shuffle into row blocks that begin with the last rows of the block before. Inside each
+   block, row-frame windows give the RSI sums (this bar and the 13 rows before it), and over the
+   same grouping the prefix scan of :mod:`candlestream.operators.recurrence` gives the averages.
 
 RSI uses the plain 14-bar sums of open-to-close gains (held as exact 1e-7
 units), without smoothing, and needs 15 history slots (depth >= 15).
@@ -16,28 +15,21 @@ units), without smoothing, and needs 15 history slots (depth >= 15).
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlestream.functions.gain import gain7, gain_from7
 from candlestream.operators.bars import with_linked
-from candlestream.operators.recurrence import OUTPUTS, IndicatorFold, Periods
+from candlestream.operators.recurrence import MEMORY, Periods, averages
 from candlestream.operators.series import block_window, blocks_with_prefix, series_positions
 from candlestream.schema import INDICATOR_COLUMNS, SERIES_KEY
 
-# Rows per block of the recurrence, and rows of warm-up copied from the
-# previous block.  (25/27)^4096 is about 1e-137: an error carried in from
-# before the prefix is far below double precision at the first output row.
-FOLD_BLOCK_ROWS = 65_536
-FOLD_PREFIX_ROWS = 4_096
-
+BLOCK_ROWS = 65_536
 RSI_BARS = 14
 RSI_MIN_DEPTH = 15
 
-FOLD_FIELDS = OUTPUTS
-
 INDICATOR_TABLE_COLUMNS = ["symbol", "kline_level", "start_time", "close", "gain", "n",
                            *INDICATOR_COLUMNS]
 
@@ -71,40 +63,18 @@ def rsi_from_sums(up7: Column, down7: Column) -> Column:
 
 def with_rsi(positioned: DataFrame) -> DataFrame:
     """Positioned bars with gain_sum, loss_sum and rsi alone, which row windows give without the fold."""
-    blocked = blocks_with_prefix(positioned, FOLD_BLOCK_ROWS, RSI_BARS - 1)
+    blocked = blocks_with_prefix(positioned, BLOCK_ROWS, RSI_BARS - 1)
     return _rsi_columns(blocked).filter("_home").drop("_home", "_blk")
 
 
-def _fold_groups(periods: Periods):
-    fold = IndicatorFold(periods)
-
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("row_in_series", kind="stable")
-        n = pdf["n"].to_numpy()
-        close = pdf["_c"].to_numpy(dtype="float64", na_value=np.nan)
-        values = fold.run(n, close)
-        out = pdf.drop(columns=["_c"])
-        for i, name in enumerate(FOLD_FIELDS):
-            out[name] = values[:, i]
-        out = out[out["_home"]].drop(columns=["_home", "_blk"])
-        for name in FOLD_FIELDS:
-            out[name] = out[name].where(~np.isnan(out[name].to_numpy()), None)
-        return out
-
-    return apply
-
+AVERAGES = ["ema12", "ema26", "macd_line", "signal_line", "macd", "prev_macd_line", "prev_macd"]
 
-def _fold_schema(df: DataFrame) -> T.StructType:
-    fields = [f for f in df.schema.fields if f.name not in ("_c", "_home", "_blk")]
-    fields += [T.StructField(name, T.DoubleType()) for name in FOLD_FIELDS]
-    return T.StructType(fields)
 
+def with_indicators(positioned: DataFrame, periods: Periods | None = None, block_rows: int = BLOCK_ROWS,
+                    prefix_rows: int = MEMORY, keep: list[str] | None = None) -> DataFrame:
+    """Add gain, RSI (with gain_sum / loss_sum) and the averages to positioned bars.
 
-def with_indicators(positioned: DataFrame, periods: Periods | None = None,
-                    block_rows: int = FOLD_BLOCK_ROWS, prefix_rows: int = FOLD_PREFIX_ROWS,
-                    keep: list[str] | None = None) -> DataFrame:
-    """Add gain, RSI (with gain_sum / loss_sum) and the fold's columns to positioned bars.
-
+    Also adds ``prev_macd_line`` and ``prev_macd``, the values of the run's bar before.
     ``keep`` names the pass-through columns (default: the indicator table's
     bar columns plus depth, linked, row_in_series and closed).
     """
@@ -113,15 +83,23 @@ def with_indicators(positioned: DataFrame, periods: Periods | None = None,
                     "linked", "row_in_series", "gain7"]
     cols = list(dict.fromkeys(keep + ["symbol", "kline_level", "start_time", "n", "depth",
                                        "row_in_series", "gain7"]))
-    blocked = blocks_with_prefix(positioned.select(*cols), block_rows, prefix_rows)
-    blocked = _rsi_columns(blocked).withColumn("_c", F.col("close").cast("double"))
-    blocked = blocked.withColumn("gain", gain_from7(F.col("gain7")))
-    schema = _fold_schema(blocked)
-    return blocked.groupBy(*SERIES_KEY, "_blk").applyInPandas(_fold_groups(periods), schema)
+    blocked = _rsi_columns(blocks_with_prefix(positioned.select(*cols), block_rows, prefix_rows))
+    blocked = blocked.withColumn("_close", F.col("close").cast("double")).withColumn("gain", gain_from7(F.col("gain7")))
+    passed = [f for f in blocked.schema.fields if f.name not in ("_close", "_home", "_blk")]
+
+    def add_averages(block: pa.Table) -> pa.Table:
+        block = block.sort_by("row_in_series")
+        close = block.column("_close").to_numpy().astype(np.float64)
+        found = averages(close, block.column("n").to_numpy(), periods)
+        out = block.select([f.name for f in passed])
+        for name in AVERAGES:
+            out = out.append_column(name, pa.array(found[name], from_pandas=True))
+        return out.filter(block.column("_home"))
+
+    schema = T.StructType([*passed, *[T.StructField(name, T.DoubleType()) for name in AVERAGES]])
+    return blocked.groupBy(*SERIES_KEY, "_blk").applyInArrow(add_averages, schema)
 
 
 def bar_indicator_table(bars: DataFrame, periods: Periods | None = None) -> DataFrame:
     """One row per bar: close, gain, n and the six indicators."""
     return with_indicators(positioned_bars(bars), periods).select(*INDICATOR_TABLE_COLUMNS)
-
-

@@ -1,37 +1,30 @@
-"""The EMA / MACD recurrences as one ordered fold, shared by batch and streaming.
-
-Per run of linked bars (n = position in the run, c = close):
-
-- ema_fast:  at n = fast, the mean of c[1..fast]; after, prev + (c - prev) * 2/(fast+1)
-- ema_slow:  the same with ``slow``
-- macd_line: ema_fast - ema_slow from n = slow + 1 (not on the slow seed bar)
-- signal:    at n = slow + signal, the mean of the first ``signal`` MACD-line
-             values; after, prev + (macd_line - prev) * 2/(signal+1)
-- macd:      macd_line - signal (the histogram) from n = slow + signal
-
-No fixed window frame expresses these, so they are a fold.  The fold can start
-in the middle of a run (a block of a long series): it then starts from the
-values it can see, and since every recurrence forgets its past geometrically
-(the slowest by 25/27 per bar), a warm-up prefix of a few thousand bars makes
-the carried error vanish below double precision before any output row.
+"""Exponential averages along runs of bars, for whole blocks of a series at once.
+
+The first ``period`` values of a run add up to their mean; every later value moves the average by
+``2 / (period + 1)`` of its distance. Either way an average is a multiple of the one before plus
+a share of the new value, and two such steps make one of the same kind. So a prefix scan
+gives the averages of all bars in a few vector operations, without a loop over bars or runs.
+
+What an average keeps of a value shrinks with every later bar. After ``MEMORY`` bars nothing of it is left in a
+double, so a block of bars needs that many earlier ones and no more.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-NAN = float("nan")
+# (25/27)**1024 is 1e-34.
+MEMORY = 1024
+NOTHING = 1e-20
 
-# Names of the values ``IndicatorFold.step`` returns, in order.
-OUTPUTS = ["ema12", "ema26", "macd_line", "signal_line", "macd",
-           "base_ema12", "base_ema26", "base_signal", "prev_macd_line", "prev_macd"]
 
-
-@dataclass
+@dataclass(frozen=True)
 class Periods:
+    """Numbers of bars of the two averages of closes and of the signal line."""
     fast: int = 12
     slow: int = 26
     signal: int = 9
@@ -45,128 +38,58 @@ class Periods:
         return self.slow + self.signal
 
 
-@dataclass
-class FoldState:
-    """Values as of the last folded bar of the current run."""
-    n: int = 0
-    closes: deque = field(default_factory=deque)
-    macd_lines: deque = field(default_factory=deque)
-    ema_fast: float | None = None
-    ema_slow: float | None = None
-    signal: float | None = None
-    last_macd_line: float = NAN
-    last_macd: float = NAN
-
-    def to_tuple(self):
-        return (self.n, list(self.closes), list(self.macd_lines),
-                self.ema_fast, self.ema_slow, self.signal, self.last_macd_line, self.last_macd)
-
-    @classmethod
-    def from_tuple(cls, values, periods: Periods) -> "FoldState":
-        n, closes, macd_lines, ef, es, sig, last_line, last_macd = values
-        return cls(n, deque(closes, maxlen=periods.slow), deque(macd_lines, maxlen=periods.signal),
-                   ef, es, sig, last_line, last_macd)
-
-
-class IndicatorFold:
-    """Step the recurrences bar by bar: ``step(state, n, close)`` returns the
-    bar's values named in ``OUTPUTS``, NaN where absent."""
-
-    def __init__(self, periods: Periods | None = None):
-        self.p = periods or Periods()
-        self.k_fast = 2.0 / (self.p.fast + 1)
-        self.k_slow = 2.0 / (self.p.slow + 1)
-        self.k_signal = 2.0 / (self.p.signal + 1)
-
-    def new_state(self) -> FoldState:
-        return FoldState(0, deque(maxlen=self.p.slow), deque(maxlen=self.p.signal))
-
-    @staticmethod
-    def _sum(values, count: int) -> float:
-        items = list(values)[-count:] if count > 0 else []
-        total = 0.0
-        for v in items:
-            total += v
-        return total
-
-    @staticmethod
-    def _mean(values, count: int) -> float:
-        items = list(values)[-count:]
-        total = 0.0
-        for v in items:
-            total += v
-        return total / len(items)
-
-    def step(self, st: FoldState, n: int, c: float):
-        """Fold one bar; returns the bar's values and the bases it stepped from.
-
-        The result is (ema_fast, ema_slow, macd_line, signal, macd, base_fast,
-        base_slow, base_signal, prev_macd_line, prev_macd).  A base is the
-        previous bar's value when the indicator is stepped, or the in-order sum
-        of the earlier values when it is seeded on this bar, so a revised close
-        of the same bar can be re-stepped from it exactly.
-        """
-        p = self.p
-        if n == 1 or st.n == 0:
-            st.closes.clear()
-            st.macd_lines.clear()
-            st.ema_fast = st.ema_slow = st.signal = None
-            st.last_macd_line = st.last_macd = NAN
-        prev_macd_line = st.last_macd_line if n > p.macd_start else NAN
-        prev_macd = st.last_macd if n > p.signal_seed else NAN
-        st.n = n
-
-        base_fast = base_slow = base_signal = NAN
-        if n == p.fast:
-            base_fast = self._sum(st.closes, p.fast - 1)
-        elif n > p.fast and st.ema_fast is not None:
-            base_fast = st.ema_fast
-        if n == p.slow:
-            base_slow = self._sum(st.closes, p.slow - 1)
-        elif n > p.slow and st.ema_slow is not None:
-            base_slow = st.ema_slow
-        if n == p.signal_seed:
-            base_signal = self._sum(st.macd_lines, p.signal - 1)
-        elif n > p.signal_seed and st.signal is not None:
-            base_signal = st.signal
-
-        st.closes.append(c)
-        if n == p.fast or (n > p.fast and st.ema_fast is None):
-            st.ema_fast = self._mean(st.closes, p.fast)
-        elif n > p.fast:
-            st.ema_fast = st.ema_fast + (c - st.ema_fast) * self.k_fast
-
-        if n == p.slow or (n > p.slow and st.ema_slow is None):
-            st.ema_slow = self._mean(st.closes, p.slow)
-        elif n > p.slow:
-            st.ema_slow = st.ema_slow + (c - st.ema_slow) * self.k_slow
-
-        macd_line = NAN
-        if n >= p.macd_start:
-            macd_line = st.ema_fast - st.ema_slow
-            st.macd_lines.append(macd_line)
-
-        signal = NAN
-        macd = NAN
-        if n == p.signal_seed or (n > p.signal_seed and st.signal is None):
-            st.signal = self._mean(st.macd_lines, p.signal)
-        elif n > p.signal_seed:
-            st.signal = st.signal + (macd_line - st.signal) * self.k_signal
-        if n >= p.signal_seed:
-            signal = st.signal
-            macd = macd_line - signal
-        st.last_macd_line = macd_line
-        st.last_macd = macd
-
-        ema_fast = st.ema_fast if n >= p.fast else NAN
-        ema_slow = st.ema_slow if n >= p.slow else NAN
-        return (ema_fast, ema_slow, macd_line, signal, macd,
-                base_fast, base_slow, base_signal, prev_macd_line, prev_macd)
-
-    def run(self, n: np.ndarray, close: np.ndarray) -> np.ndarray:
-        """Fold rows already in series order; returns an (rows, len(OUTPUTS)) array."""
-        out = np.full((len(n), len(OUTPUTS)), np.nan)
-        st = self.new_state()
-        for i, (ni, ci) in enumerate(zip(n.tolist(), close.tolist())):
-            out[i] = self.step(st, int(ni), float(ci))
-        return out
+def weight(n: int, period: int) -> float:
+    """Share of the n-th value in the average once it is added."""
+    return 1 / period if n <= period else 2 / (period + 1)
+
+
+def next_average(previous: float, n: int, value: float, period: int) -> float:
+    """The average after the n-th value; before the first one, it is 0."""
+    return previous + value * weight(n, period) if n <= period else previous + (value - previous) * weight(n, period)
+
+
+def weight_column(n: Column, period: int) -> Column:
+    """``weight`` as a column."""
+    return F.when(n <= period, F.lit(weight(1, period))).otherwise(F.lit(weight(period + 1, period)))
+
+
+def running_average(values: np.ndarray, n: np.ndarray, period: int) -> np.ndarray:
+    """The average of each run's values so far; ``n`` is each value's place in its run, below 1 for those that don't count.
+
+    Until ``period`` values are there, it is a part of the mean that they will have.
+    """
+    sums = np.where(n > 0, values, 0.0) * np.where(n <= period, weight(1, period), weight(period + 1, period))
+    kept = np.where(n <= 1, 0.0, np.where(n <= period, 1.0, 1.0 - weight(period + 1, period)))
+    kept[:1] = 0.0
+    span = 1
+    while span < len(sums) and kept.max() > NOTHING:
+        sums[span:] += kept[span:] * sums[:-span]
+        kept[span:] *= kept[:-span].copy()
+        span *= 2
+    return sums
+
+
+def averages(close: np.ndarray, n: np.ndarray, periods: Periods) -> dict[str, np.ndarray]:
+    """The averages and their differences for bars in the order of their series, NaN where there are none.
+
+    ``n`` is each bar's place in its run. ``prev_macd_line`` and ``prev_macd`` are those of the run's bar before. From
+    a bar without a close on, a run has no averages.
+    """
+    p, place = periods, np.arange(len(close))
+    missing = np.isnan(close)
+    broken = np.maximum.accumulate(np.where(missing, place, -1)) >= np.maximum(place - n + 1, 0) if len(close) else missing
+    known = np.where(missing, 0.0, close)
+    fast, slow = running_average(known, n, p.fast), running_average(known, n, p.slow)
+    line = fast - slow
+    signal = running_average(line, n - p.slow, p.signal)
+    macd = line - signal
+
+    def shown(values: np.ndarray, first: int) -> np.ndarray:
+        return np.where((n >= first) & ~broken, values, np.nan)
+
+    def earlier(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([[np.nan], values[:-1]])[:len(values)]
+
+    return {"ema12": shown(fast, p.fast), "ema26": shown(slow, p.slow), "macd_line": shown(line, p.macd_start),
+            "signal_line": shown(signal, p.signal_seed), "macd": shown(macd, p.signal_seed),
+            "prev_macd_line": shown(earlier(line), p.macd_start + 1), "prev_macd": shown(earlier(macd), p.signal_seed + 1)}

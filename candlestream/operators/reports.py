@@ -2,7 +2,7 @@
 
 All of them are partial aggregations or equi-joins; none needs a series or a
 topic in one task.  Running maxima along a series in arrival order use the
-same two-level scan as the bar positions, blocked by arrival minute.
+same two-level scan as the bar positions, blocked by log position.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlestream.functions.keys import INTERVAL_SECONDS, interval_micros
 from candlestream.schema import BAR_KEY, SERIES_KEY
 
-ARRIVAL_BLOCK_MICROS = 60_000_000  # arrival-time blocks (one minute) of the running scans
+ARRIVAL_BLOCK = 1 << 20  # log positions in a block of the running scans
 
 
 def _seconds_between(later: Column, earlier: Column) -> Column:
@@ -73,8 +73,8 @@ def bar_revision_stats(updates: DataFrame) -> DataFrame:
 
 def _newest_start_before(updates: DataFrame) -> DataFrame:
     """Attach ``newest_start``: the greatest start_time among the series'
-    updates with a smaller seq (two-level scan by arrival minute)."""
-    block = F.floor(F.unix_micros(F.col("received_at")) / F.lit(ARRIVAL_BLOCK_MICROS))
+    updates with a smaller seq (two-level scan by blocks of seq)."""
+    block = F.floor(F.col("seq") / F.lit(ARRIVAL_BLOCK))
     local_w = Window.partitionBy(*SERIES_KEY, "_ab").orderBy("seq")
     local = (updates.withColumn("_ab", block)
              .withColumn("_local_max", F.max("start_time").over(local_w.rowsBetween(Window.unboundedPreceding, -1))))

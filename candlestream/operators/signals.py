@@ -1,10 +1,9 @@
 """Signals: indicators for every update of a bar, the published feed, its JSON and screens.
 
 Every update of a bar is evaluated as if it were the bar's final state, stepping
-from the previous bar's final values, so revisions never compound.  The fold
-leaves on each bar row the bases it stepped from (previous EMA values, or the
-in-order sums of earlier closes on a seed bar), so an update is re-stepped
-with plain column arithmetic after one equi-join on the bar key.
+from the previous bar's final values, so revisions never compound.  An average changes by
+a fixed share of the change in its newest value, so an update's indicators follow from those
+of its bar with plain column arithmetic after one equi-join on the bar key.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from candlestream.functions.gain import gain7, gain_from7
 from candlestream.functions.evaluation import evaluate_once
 from candlestream.functions.keys import bar_key
 from candlestream.operators.indicators import rsi_from_sums
-from candlestream.operators.recurrence import Periods
+from candlestream.operators.recurrence import Periods, weight_column
 
 KEY = ["symbol", "kline_level", "start_time"]
 LIVE_COLUMNS = ["seq", "symbol", "kline_level", "start_time", "n", "close", "gain",
@@ -26,10 +25,9 @@ FIRST_SIGNAL_N = 36
 SIGNAL_COLUMNS = ["seq", "key", "close", "rsi", "macd"]
 
 
-def _step(n: Column, seed_at: int, base: Column, value: Column, period: int) -> Column:
-    k = 2.0 / (period + 1)
-    return (F.when(n == seed_at, (base + value) / F.lit(float(period)))
-            .when(n > seed_at, base + (value - base) * F.lit(k)))
+def _revised(average: str, change: Column, n: Column, period: int) -> Column:
+    """A bar's average if its newest value, the n-th, had been another one by ``change``."""
+    return F.when(n >= period, F.col(average) + change * weight_column(n, period))
 
 
 def _rise(g: Column) -> Column:
@@ -44,13 +42,12 @@ def live_bar_indicators(updates: DataFrame, indicator_rows: DataFrame,
                         periods: Periods | None = None) -> DataFrame:
     """Indicators of every update, from the bar's row of the indicator table.
 
-    ``indicator_rows`` is the output of ``with_indicators`` (it carries n,
-    depth, gain7, up7/down7 and the fold's base columns).
+    ``indicator_rows`` is the output of ``with_indicators``, which also has depth, gain7 and up7/down7.
     """
     p = periods or Periods()
     bar = indicator_rows.select(
-        *KEY, "n", "depth", F.col("gain7").alias("_bar_g7"), "up7", "down7",
-        "base_ema12", "base_ema26", "base_signal")
+        *KEY, "n", "depth", F.col("gain7").alias("_bar_g7"), "up7", "down7", F.col("close").cast("double").alias("_bar_close"),
+        F.col("ema12").alias("_ema12"), F.col("ema26").alias("_ema26"), F.col("macd_line").alias("_line"), F.col("signal_line").alias("_signal"))
     u = updates.select("seq", *KEY, "open", "close").join(bar, KEY, "inner")
     n = F.col("n")
     u = evaluate_once(u, gain7(F.col("open"), F.col("close")), "_g7")
@@ -59,13 +56,12 @@ def live_bar_indicators(updates: DataFrame, indicator_rows: DataFrame,
     up = F.col("up7") - _rise(bar_g7) + _rise(g7)
     down = F.col("down7") - _fall(bar_g7) + _fall(g7)
     c = F.col("close").cast("double")
-    emas = F.struct(_step(n, p.fast, F.col("base_ema12"), c, p.fast).alias("ema12"),
-                    _step(n, p.slow, F.col("base_ema26"), c, p.slow).alias("ema26"))
+    moved = c - F.col("_bar_close")
+    emas = F.struct(_revised("_ema12", moved, n, p.fast).alias("ema12"), _revised("_ema26", moved, n, p.slow).alias("ema26"))
     u = evaluate_once(u, emas, "_e")
     line = F.when(n >= p.macd_start, F.col("_e.ema12") - F.col("_e.ema26"))
     u = evaluate_once(u, line, "macd_line")
-    signal = _step(n, p.signal_seed, F.col("base_signal"), F.col("macd_line"), p.signal)
-    u = evaluate_once(u, signal, "signal_line")
+    u = evaluate_once(u, _revised("_signal", F.col("macd_line") - F.col("_line"), n - p.slow, p.signal), "signal_line")
     u = (u.withColumn("gain", gain_from7(F.col("_g7")))
          .withColumn("rsi", F.when(F.col("up7").isNotNull(), rsi_from_sums(up, down)))
          .withColumn("ema12", F.col("_e.ema12")).withColumn("ema26", F.col("_e.ema26"))

@@ -29,18 +29,26 @@ def with_partition(df: DataFrame) -> DataFrame:
     return df.withColumn("interval", F.concat(F.lit("bars-"), "kline_level")).withColumn("day", F.to_date("start_time"))
 
 
+def _schema_path(path: str) -> str:
+    return path.rstrip("/") + "-schema"
+
+
 def write_partitioned(df: DataFrame, path: str) -> None:
     """Replace the (interval, day) partitions present in ``df`` at ``path``.
 
-    Rows are rebalanced by partition, so a large day is written by several tasks.
+    Rows are rebalanced by partition, so a large day is written by several tasks. A table
+    without rows has no files, so its columns are kept in an empty table beside it.
     """
+    df.limit(0).write.mode("overwrite").parquet(_schema_path(path))
     (with_partition(df).hint("rebalance", *PARTITION_COLUMNS).write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(*PARTITION_COLUMNS)
+    """The table at ``path``, which ``write_partitioned`` wrote; without rows if none were written."""
+    columns = with_partition(spark.read.parquet(_schema_path(path))).schema
+    return spark.read.schema(columns).parquet(path).drop(*PARTITION_COLUMNS)
 
 
 def upsert_rows(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:

@@ -45,6 +45,16 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.decode_messages(source(spark, data_dir, dedupe=False))
 
 
+def decoded_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribed kline events and rejects, decoded and materialised: both tables come from these rows.
+
+    Only rejects keep their message text.
+    """
+    rows = decoded(spark, data_dir).filter(F.col("status") != dec.STATUS_OTHER)
+    text = F.when(F.col("status") != dec.STATUS_UPDATE, F.col("value")).alias("value")
+    return materialize(rows.select("seq", "received_at", "status", text, *dec.TYPED_COLUMNS).dropDuplicates(["seq"]))
+
+
 def updates(spark: SparkSession, data_dir: str, dedupe: bool = True,
             extra: list[str] | None = None) -> DataFrame:
     """Typed bar updates (kline_flatten rows).

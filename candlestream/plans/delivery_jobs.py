@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from candlestream.operators.signals import signal_json
 from candlestream.plans import common, signal_jobs
 from candlestream.session import scratch_path
 from candlestream.sources.tables import read_deliveries
+from candlestream.streaming.publish import read_log
+from candlestream.streaming.receivers import FolderReceiver, Receiver, send_documents
 
 
 def signal_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,25 +22,27 @@ def signal_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.signal_delivery_report(read_deliveries(spark, data_dir))
 
 
-def resend_pending(spark: SparkSession, attempts: DataFrame, signals: DataFrame, out_dir: str) -> DataFrame:
+def _as_attempts(log: DataFrame) -> DataFrame:
+    """A delivery log's outcomes with the columns of the table of attempts."""
+    return log.select(F.xxhash64("receiver", "seq", "sent_at").alias("attempt_id"), F.col("seq").alias("signal_seq"),
+                      "receiver", "sent_at", "delivered", "error")
+
+
+def resend_pending(spark: SparkSession, attempts: DataFrame, signals: DataFrame, receiver: Receiver, log: str) -> DataFrame:
     """Hand every pending signal's document to its receiver once more; the pending rows before sending.
 
-    Documents go to ``out_dir``/outbox, a shared folder that the receivers read, as rows of
-    ``receiver, seq, payload``. The outcomes are added to the log ``out_dir``/attempts, which has the
-    columns of ``attempts``. Pass both logs together to a later run, and it skips what this one sent.
+    ``attempts`` are those logged elsewhere. This job's own outcomes, good and bad, are added to the folder
+    ``log``, and count in later runs: what was delivered isn't sent again, and what failed is.
     """
-    pending = common.materialize(D.pending_deliveries(attempts, signals))
-    payloads = signal_json(pending.select(F.struct("receiver", "seq").alias("seq"), "key", "close", "rsi", "macd"))
-    payloads.select("seq.receiver", "seq.seq", "payload").write.mode("append").parquet(f"{out_dir}/outbox")
-    now = F.current_timestamp()
-    outcome = pending.select(
-        F.xxhash64("receiver", "seq", "attempts", now).alias("attempt_id"), F.col("seq").alias("signal_seq"), "receiver",
-        now.alias("sent_at"), F.lit(True).alias("delivered"), F.lit(None).cast("string").alias("error"))
-    outcome.write.mode("append").parquet(f"{out_dir}/attempts")
+    known = attempts.unionByName(_as_attempts(read_log(spark, log)))
+    pending = common.materialize(D.pending_deliveries(known, signals))
+    documents = signal_json(pending.select(F.struct("receiver", "seq").alias("seq"), "key", "close", "rsi", "macd"))
+    send_documents(documents.select("seq.receiver", "seq.seq", "payload"), receiver, log, batch=uuid.uuid4().hex)
     return pending
 
 
 def signal_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals that a receiver was sent but never accepted; each document is handed to that receiver again."""
     signals = signal_jobs.signal_feed(spark, data_dir)
-    return resend_pending(spark, read_deliveries(spark, data_dir), signals, scratch_path(spark, "redelivery"))
+    out = scratch_path(spark, "redelivery")
+    return resend_pending(spark, read_deliveries(spark, data_dir), signals, FolderReceiver(f"{out}/outbox"), f"{out}/attempts")

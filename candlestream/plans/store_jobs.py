@@ -21,7 +21,8 @@ from candlestream.sources.kline_source import subscribed_records
 from candlestream.schema import BAR_COLUMNS, INDICATOR_COLUMNS
 from candlestream.sources.tables import read_feed, read_legacy, read_subscriptions
 from candlestream.streaming import tables
-from candlestream.streaming.publish import FileSender, Sender, deliver
+from candlestream.streaming.publish import deliver, signal_documents
+from candlestream.streaming.receivers import FolderReceiver, Receiver
 
 BAR_KEY = ["symbol", "kline_level", "start_time"]
 
@@ -63,26 +64,26 @@ def kline_replay_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bar_table(spark, out)
 
 
-def publish_signals(spark: SparkSession, signals: DataFrame, out_dir: str, sender: Sender,
+def publish_signals(spark: SparkSession, signals: DataFrame, out_dir: str, receiver: Receiver,
                     batch_id: int = 0) -> DataFrame:
     """Store the signals and deliver each JSON document at least once.
 
-    The signal table and the delivery log are deltas under ``out_dir``; a
-    rerun with a later ``batch_id`` re-sends only what was not delivered.
+    The signal table and the delivery log are kept under ``out_dir``; a rerun sends only what the log doesn't
+    show as delivered, whether it has the same ``batch_id`` or a later one.
     """
     tables.merge_last_wins(spark, f"{out_dir}/signals", signals, ["seq"], "seq", batch_id)
-    deliver(spark, tables.read_resolved(spark, f"{out_dir}/signals", ["seq"], "seq"),
-            sender, f"{out_dir}/deliveries", batch_id)
-    return tables.read_resolved(spark, f"{out_dir}/signals", ["seq"], "seq").select(*S.SIGNAL_COLUMNS)
+    stored = tables.read_resolved(spark, f"{out_dir}/signals", ["seq"], "seq").select(*S.SIGNAL_COLUMNS)
+    deliver(spark, signal_documents(stored), receiver, f"{out_dir}/deliveries", f"{batch_id:012d}")
+    return stored
 
 
 def signal_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signal table of the whole log, each signal also delivered to a file receiver."""
+    """Signal table of the whole log, each signal also delivered to a folder of documents."""
     out = scratch_path(spark, "publish")
     ups, bars = common.updates_and_bars(spark, data_dir)
     rows = I.with_indicators(I.positioned_bars(bars))
     signals = S.signal_feed(S.live_bar_indicators(ups, rows))
-    return publish_signals(spark, signals, out, FileSender(f"{out}/outbox"))
+    return publish_signals(spark, signals, out, FolderReceiver(f"{out}/outbox"))
 
 
 def migrate_legacy_store(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -147,8 +148,9 @@ def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the indicator table and the rejects table of the log; the indicator rows as stored."""
-    stored_rejects(spark, data_dir)
-    rows = I.bar_indicator_table(common.bars(spark, data_dir))
+    decoded = common.decoded_once(spark, data_dir)
+    dec.kline_rejects(decoded).write.parquet(scratch_path(spark, "rejects"))
+    rows = I.bar_indicator_table(common.materialize(bar_upsert(dec.to_updates(decoded))))
     return _stored(spark, rows, scratch_path(spark, "indicators"))
 
 
@@ -199,10 +201,12 @@ def indicator_write_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Replace the tables ``bars``, ``rejects``, ``indicators`` and ``signals`` in ``out_dir`` from the whole log."""
-    updates, bars = common.updates_and_bars(spark, data_dir)
+    decoded = common.decoded_once(spark, data_dir)
+    updates = dec.to_updates(decoded)
+    bars = common.materialize(bar_upsert(updates))
     rows = common.materialize(I.with_indicators(I.positioned_bars(bars)))
     live = S.live_bar_indicators(updates, rows).filter(F.col("n") >= S.FIRST_SIGNAL_N)
-    rejects = dec.kline_rejects(common.decoded(spark, data_dir), ["received_at"]).dropDuplicates(["seq"])
+    rejects = dec.kline_rejects(decoded, ["received_at"])
     built = {"bars": bars, "rejects": rejects, "indicators": rows.select(*I.INDICATOR_TABLE_COLUMNS),
              "signals": live.select("seq", *BAR_KEY, bar_key(F.col("symbol"), F.col("start_time")).alias("key"),
                                     "close", "rsi", "macd")}

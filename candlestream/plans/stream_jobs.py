@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from candlestream.operators.bars import BAR_TABLE_COLUMNS
 from candlestream.operators.indicators import INDICATOR_TABLE_COLUMNS
 from candlestream.plans import common
+from candlestream.schema import BAR_KEY
 from candlestream.session import data_path, scratch_path
 from candlestream.sources.kline_source import read_feed_stream
 from candlestream.sources.tables import read_subscriptions
 from candlestream.streaming import tables
-from candlestream.streaming.live import run_live_job
+from candlestream.streaming.live import decoded_stream, read_bars, run_ingest, run_live_job
 from candlestream.streaming.monitor import read_topic_rates, run_topic_rates
-from candlestream.streaming.publish import FileSender
+from candlestream.streaming.receivers import FolderReceiver
 
 REPLAY_TRIGGER = {"availableNow": True}
 
@@ -29,38 +30,35 @@ def _feed_glob(data_dir: str) -> str:
     return data_path(data_dir, "kline_feed").removesuffix("t") + "[t]"
 
 
-def run_replay(spark: SparkSession, data_dir: str, name: str, with_indicators: bool,
-               send: bool = False) -> str:
+def run_replay(spark: SparkSession, data_dir: str, name: str, send: bool = False) -> str:
     """Run the live job over the stored log until all input is processed; returns its folder."""
     common.prepare(spark)
     out = scratch_path(spark, name)
-    records = read_feed_stream(spark, _feed_glob(data_dir))
-    subs = read_subscriptions(spark, data_dir)
-    sender = FileSender(f"{out}/outbox") if send else None
-    for query in run_live_job(spark, records, subs, f"{out}/tables", f"{out}/checkpoints",
-                              trigger=REPLAY_TRIGGER, sender=sender, with_indicators=with_indicators):
+    receiver = FolderReceiver(f"{out}/outbox") if send else None
+    for query in run_live_job(spark, read_feed_stream(spark, _feed_glob(data_dir)), read_subscriptions(spark, data_dir),
+                              f"{out}/tables", f"{out}/checkpoints", trigger=REPLAY_TRIGGER, receiver=receiver):
         query.awaitTermination()
     return f"{out}/tables"
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar table built by the streaming ingest over the whole log."""
-    folder = run_replay(spark, data_dir, "stream-ingest", with_indicators=False)
-    return tables.read_resolved(spark, f"{folder}/bars", ["symbol", "kline_level", "start_time"],
-                                "seq").select(*BAR_TABLE_COLUMNS)
+    common.prepare(spark)
+    out = scratch_path(spark, "stream-ingest")
+    decoded = decoded_stream(read_feed_stream(spark, _feed_glob(data_dir)), read_subscriptions(spark, data_dir))
+    run_ingest(spark, decoded, f"{out}/tables", f"{out}/checkpoints", REPLAY_TRIGGER).awaitTermination()
+    return read_bars(spark, f"{out}/tables").select(*BAR_TABLE_COLUMNS)
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator rows kept current by the per-series streaming state."""
-    folder = run_replay(spark, data_dir, "stream-indicators", with_indicators=True)
-    rows = tables.read_resolved(spark, f"{folder}/indicators", ["symbol", "kline_level", "start_time"],
-                                "version")
-    return rows.select(*INDICATOR_TABLE_COLUMNS)
+    folder = run_replay(spark, data_dir, "stream-indicators")
+    return tables.read_resolved(spark, f"{folder}/indicators", BAR_KEY, "seq").select(*INDICATOR_TABLE_COLUMNS)
 
 
 def live_signal_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signals posted by the live job (each also delivered to a file receiver)."""
-    folder = run_replay(spark, data_dir, "live-signals", with_indicators=True, send=True)
+    """Signals posted by the live job, each also delivered to a folder of documents."""
+    folder = run_replay(spark, data_dir, "live-signals", send=True)
     signals = tables.read_resolved(spark, f"{folder}/signals", ["seq"], "seq")
     return signals.select("seq", "key", "close", "rsi", "macd").orderBy(F.col("seq"))
 

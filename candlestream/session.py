@@ -8,14 +8,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC wall clock (bar keys and day buckets are UTC)
-# and adaptive execution (coalesces small shuffles, splits skewed partitions).
+# Settings every job assumes: UTC wall clock (bar keys and day buckets are UTC), ANSI
+# arithmetic (numbers are rendered by its rules) and adaptive execution (coalesces small
+# shuffles, splits skewed partitions).
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The live state of a series is kept as separate values, which needs this state store.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

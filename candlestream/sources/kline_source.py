@@ -8,7 +8,7 @@ new ``seq`` is a separate record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestream.schema import FEED_SCHEMA, SOURCE_COLUMNS
@@ -49,36 +49,34 @@ def kline_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribed_records(read_feed(spark, data_dir), read_subscriptions(spark, data_dir))
 
 
-def kafka_options(bootstrap_servers: str, topics: list[str],
-                  group_id: str = "candlestream") -> dict[str, str]:
+def kafka_options(bootstrap_servers: str, topics: list[str], group_id: str = "candlestream",
+                  max_records: int = 1_000_000) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` reading ``topics`` from the earliest offset.
 
     Progress is kept in the query's checkpoint, not in broker-side group
     offsets, so a restart resumes exactly where the last committed batch ended.
+    A micro-batch takes ``max_records`` at most, so the history of the topics comes in parts.
     """
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(max_records),
         "failOnDataLoss": "true",
         "kafka.group.id": group_id,
     }
 
 
-def kafka_records(stream: DataFrame, topics: list[str]) -> DataFrame:
-    """Map Kafka source rows of the subscribed ``topics`` to the source columns.
+def kafka_records(stream: DataFrame) -> DataFrame:
+    """Map Kafka source rows of any number of topics to the source columns.
 
-    ``seq`` packs offset, place in ``topics`` (up to 1,024) and partition (up to 256), so no two
-    records of any topics share one, and it rises within every partition.
+    Offsets repeat across topics and partitions, so only topic, partition and offset together tell a
+    record. ``seq`` is a struct of them behind the time of arrival: it is unique, and it orders the
+    records of all topics by arrival, ties by topic, partition and offset. Lists of topics may
+    change between runs without changing the ``seq`` of any record.
     """
-    place = F.array_position(F.array(*[F.lit(t) for t in topics]), F.col("topic")) - 1
-    seq: Column = F.col("offset") * F.lit(1 << 18) + place * F.lit(1 << 8) + F.col("partition")
-    return stream.select(
-        seq.alias("seq"),
-        F.col("topic"),
-        F.col("timestamp").alias("received_at"),
-        F.col("value").cast("string").alias("value"),
-    )
+    seq = F.struct(F.col("timestamp").alias("received_at"), "topic", "partition", "offset")
+    return stream.select(seq.alias("seq"), "topic", F.col("timestamp").alias("received_at"), F.col("value").cast("string").alias("value"))
 
 
 def read_feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,20 +1,12 @@
-"""At-least-once delivery of signal documents to a caller-supplied sender.
+"""At-least-once delivery of signals: what to send, and what to send again.
 
-A sender is a picklable callable taking a list of JSON payloads and returning
-one entry per payload: ``None`` when delivered, else an error text.  Sends run
-inside tasks (``mapInPandas``), each failed payload is retried a few times, and
-every outcome is written to a delivery log.  A later run sends only the
-signals the log does not show as delivered, so a restart may repeat a
-document but never skips one.
+Documents go out through the sink of :mod:`candlestream.streaming.receivers`. A document is
+settled once the log says that its receiver took it; until then later runs and later
+micro-batches send it again. So a restart may repeat a document but never skips one.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,97 +14,51 @@ from pyspark.sql.utils import AnalysisException
 
 from candlestream.operators.signals import signal_json
 from candlestream.session import checkpoint_root
+from candlestream.streaming.receivers import Receiver, send_documents
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("delivered", T.BooleanType()),
-    T.StructField("attempts", T.IntegerType()),
-    T.StructField("error", T.StringType()),
-])
-
-Sender = Callable[[list[str]], list]
-
-
-class FileSender:
-    """Delivers payloads by writing them as JSON lines into a folder (one new file per call)."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self, payloads: list[str]) -> list:
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"part-{uuid.uuid4().hex}.jsonl")
-        with open(name, "w", encoding="utf-8") as handle:
-            for payload in payloads:
-                handle.write(payload + "\n")
-        return [None] * len(payloads)
 
-
-def _send_batches(sender: Sender, max_attempts: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            seqs = pdf["seq"].tolist()
-            payloads = pdf["payload"].tolist()
-            errors: list = [None] * len(seqs)
-            attempts = [0] * len(seqs)
-            todo = list(range(len(seqs)))
-            for _ in range(max_attempts):
-                if not todo:
-                    break
-                try:
-                    results = sender([payloads[i] for i in todo])
-                except Exception as exc:  # a sender failure must be recorded, not lost
-                    results = [f"{type(exc).__name__}: {exc}"] * len(todo)
-                retry = []
-                for i, res in zip(todo, results):
-                    attempts[i] += 1
-                    errors[i] = res
-                    if res is not None:
-                        retry.append(i)
-                todo = retry
-            yield pd.DataFrame({"seq": seqs, "delivered": [e is None for e in errors],
-                                "attempts": attempts, "error": errors})
-    return run
-
-
-def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
+def read_log(spark: SparkSession, log: str, seq_type: T.DataType | None = None) -> DataFrame:
+    """All logged outcomes; none if nothing was sent yet."""
+    schema = T.StructType([T.StructField("seq", seq_type or T.LongType())]).add("receiver", "string").add("sent_at", "timestamp") \
+        .add("delivered", "boolean").add("attempts", "integer").add("error", "string")
     try:
-        return spark.read.parquet(log_path)
+        return spark.read.schema(schema).parquet(log).select(*schema.names)
     except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
+        return spark.createDataFrame([], schema)
 
 
-def delivered_seqs(spark: SparkSession, log_path: str, log: DataFrame | None = None) -> DataFrame:
-    """Signals the log shows as delivered."""
-    log = log if log is not None else _read_log(spark, log_path)
-    return log.filter(F.col("delivered")).select("seq").distinct()
+def signal_documents(signals: DataFrame, address: str | None = None) -> DataFrame:
+    """``seq, receiver, payload``: each signal's JSON document, for one receiver."""
+    return signal_json(signals).select("seq", F.lit(address).cast("string").alias("receiver"), "payload")
 
 
-def failed_seqs(spark: SparkSession, log_path: str, log: DataFrame | None = None) -> DataFrame:
-    """Signals whose sends failed and were not delivered since."""
-    log = log if log is not None else _read_log(spark, log_path)
-    failed = log.filter(~F.col("delivered")).select("seq").distinct()
-    return failed.join(delivered_seqs(spark, log_path, log), "seq", "left_anti")
+def _unsettled(documents: DataFrame, log: DataFrame) -> DataFrame:
+    done = log.filter("delivered").select(F.col("seq").alias("_seq"), F.col("receiver").alias("_receiver")).distinct()
+    same = (documents["seq"] == F.col("_seq")) & documents["receiver"].eqNullSafe(F.col("_receiver"))
+    return documents.join(done, same, "left_anti")
+
+
+def deliver(spark: SparkSession, documents: DataFrame, receiver: Receiver, log: str, batch: str) -> None:
+    """Send the documents that no earlier run of this log has delivered."""
+    checkpoint_root(spark)
+    outcomes = read_log(spark, log, documents.schema["seq"].dataType)
+    send_documents(_unsettled(documents, outcomes).checkpoint(), receiver, log, batch)
 
 
-def deliver(spark: SparkSession, signals: DataFrame, sender: Sender, log_path: str,
-            batch_id: int, max_attempts: int = 3, earlier: DataFrame | None = None) -> DataFrame:
-    """Send every signal not yet delivered and log the outcome as delta ``batch_id``.
+def deliver_batch(spark: SparkSession, documents: DataFrame, receiver: Receiver, folder: str, batch_id: int) -> None:
+    """Send a micro-batch's documents, and those that earlier ones could not deliver.
 
-    ``earlier`` (the stored signal table) lets a micro-batch also resend the
-    signals of earlier batches whose sends failed.
+    ``folder`` gets the log, ``deliveries``, and the documents that are still to be delivered after each
+    micro-batch, ``waiting``. Only the last of those tables is read, so the cost of a micro-batch doesn't grow
+    with the age of the job. A micro-batch that is repeated after a failure sends what its log doesn't hold yet.
     """
-    log = _read_log(spark, log_path)
-    if earlier is not None:
-        retry = earlier.select(*signals.columns).join(failed_seqs(spark, log_path, log), "seq", "left_semi")
-        signals = signals.unionByName(retry).dropDuplicates(["seq"])
-    payloads = signal_json(signals)
-    pending = payloads.join(delivered_seqs(spark, log_path, log), "seq", "left_anti")
-    # Sends happen once, in the checkpoint job; the log write then reads the stored outcome.
+    batch = f"{batch_id:012d}"
+    if batch_id:
+        earlier = spark.read.schema(documents.schema).parquet(f"{folder}/waiting/batch={batch_id - 1:012d}")
+        documents = documents.unionByName(earlier)
     checkpoint_root(spark)
-    outcome = pending.mapInPandas(_send_batches(sender, max_attempts), LOG_SCHEMA).checkpoint(eager=True)
-    # A replayed batch adds to its log: what it logged before is history, not a failed write.
-    outcome.write.mode("append").parquet(f"{log_path}/batch={batch_id:012d}")
-    return spark.read.parquet(f"{log_path}/batch={batch_id:012d}")
+    documents = documents.checkpoint()
+    log, seq_type = f"{folder}/deliveries", documents.schema["seq"].dataType
+    this_batch = f"{log}/batch={batch}"
+    send_documents(_unsettled(documents, read_log(spark, this_batch, seq_type)), receiver, log, batch)
+    _unsettled(documents, read_log(spark, this_batch, seq_type)).write.mode("overwrite").parquet(f"{folder}/waiting/batch={batch}")

@@ -1,137 +1,106 @@
-"""Per-series live state: committed bars, the newest bar, and the indicator fold.
+"""Live indicator state of one series.
 
-Updates of one series are taken in arrival (seq) order:
+Updates of a series are taken in the order of arrival:
 
-- an update of a later bar than the newest one commits the newest bar at its
-  latest update and starts the new bar;
-- an update of the newest bar replaces its state (revisions never compound:
-  every evaluation steps from the committed state of the earlier bars);
-- an update of an older bar is late: it is ignored here (batch repair
-  recomputes the series from the stored bars).
+- an update of a later bar than the newest one commits the newest bar at its latest update
+  and starts the new bar;
+- an update of the newest bar replaces its state (revisions never compound: every update is
+  evaluated on top of the committed bars);
+- an update of an older bar is late and changes nothing here (batch repair recomputes the
+  series from the stored bars).
 
-The state is small and bounded: the fold state (last 26 closes, last 9 MACD
-lines, three averages), the last 13 committed gains for RSI, and the newest
-bar.  It is serialised to JSON between micro-batches.
+The state has a fixed size: counters, three averages, the 13 newest gains and the newest bar.
 """
 
 from __future__ import annotations
 
-import json
-from collections import deque
-from dataclasses import dataclass
-from decimal import ROUND_HALF_EVEN, Decimal, localcontext
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass, field
+from typing import NamedTuple
 
 from candlestream.functions.keys import INTERVAL_SECONDS
-from candlestream.operators.recurrence import FoldState, IndicatorFold, Periods
+from candlestream.operators.recurrence import Periods, next_average
 
 RSI_BARS = 14
 RSI_MIN_DEPTH = 15
 HISTORY_SLOTS = 26
-SIGNAL_FIRST_N = 36
 
 
-def gain7(open_: Decimal | None, close: Decimal | None) -> int | None:
-    """(close - open) / max(open, close) in 1e-7 units, rounded half to even."""
-    if open_ is None or close is None:
-        return None
-    top = max(open_, close)
-    if top == 0:
-        return None
-    with localcontext() as ctx:
-        ctx.prec = 80
-        q = (close - open_) / top * Decimal(10_000_000)
-        return int(q.quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
+class Update(NamedTuple):
+    """One update of a bar; ``position`` orders updates by arrival and ``gain7`` is in units of 1e-7."""
+    position: tuple
+    start_us: int
+    gain7: int | None
+    close: float
+    price: str
+    closed: bool
 
 
-@dataclass
-class Evaluation:
+class Values(NamedTuple):
+    """A bar's run position and indicators; None where there is none yet."""
     n: int
-    depth: int
-    gain7: int | None
+    ema12: float | None
+    ema26: float | None
+    macd_line: float | None
+    signal_line: float | None
+    macd: float | None
     rsi: float | None
-    values: tuple
 
 
+@dataclass
+class Committed:
+    """The series as of its last committed bar; the averages are those of its run."""
+    rows: int = 0
+    n: int = 0
+    start_us: int = 0
+    closed: bool = False
+    fast: float = 0.0
+    slow: float = 0.0
+    signal: float = 0.0
+
+
+@dataclass
 class SeriesTracker:
-    """Live state of one series (symbol, kline_level)."""
-
-    def __init__(self, kline_level: str, periods: Periods | None = None,
-                 intervals: dict[str, int] | None = None):
-        intervals = intervals or INTERVAL_SECONDS
-        seconds = intervals.get(kline_level)
-        self.step_us = seconds * 1_000_000 if seconds else None
-        self.fold = IndicatorFold(periods)
-        self.periods = self.fold.p
-        self.rows = 0
-        self.last_n = 0
-        self.last_start: int | None = None
-        self.last_closed = False
-        self.gains: deque = deque(maxlen=RSI_BARS - 1)
-        self.state: FoldState = self.fold.new_state()
-        self.current: dict | None = None
-
-    # -- serialisation -------------------------------------------------
-    def dumps(self) -> str:
-        return json.dumps({
-            "rows": self.rows, "last_n": self.last_n, "last_start": self.last_start,
-            "last_closed": self.last_closed, "gains": list(self.gains),
-            "fold": self.state.to_tuple(), "current": self.current,
-        })
-
-    def loads(self, text: str) -> "SeriesTracker":
-        data = json.loads(text)
-        self.rows = data["rows"]
-        self.last_n = data["last_n"]
-        self.last_start = data["last_start"]
-        self.last_closed = data["last_closed"]
-        self.gains = deque(data["gains"], maxlen=RSI_BARS - 1)
-        self.state = FoldState.from_tuple(data["fold"], self.periods)
-        self.current = data["current"]
-        return self
-
-    # -- evaluation ----------------------------------------------------
-    def _evaluate(self, bar: dict, commit: bool) -> Evaluation:
-        linked = (self.step_us is not None and self.last_start is not None
-                  and self.last_start == bar["start_us"] - self.step_us and self.last_closed)
-        row = self.rows + 1
-        n = self.last_n + 1 if linked else 1
-        depth = min(row, HISTORY_SLOTS) if linked else 1
-        g7 = gain7(Decimal(bar["open"]), Decimal(bar["close"]))
-        rsi = None
-        if depth >= RSI_MIN_DEPTH:
-            window = list(self.gains) + [g7]
-            up = sum(g for g in window if g is not None and g > 0)
-            down = sum(-g for g in window if g is not None and g < 0)
-            if up + down > 0:
-                rsi = (100.0 * float(up)) / float(up + down)
-        state = self.state if commit else FoldState.from_tuple(self.state.to_tuple(), self.periods)
-        values = self.fold.step(state, n, float(Decimal(bar["close"])))
-        if commit:
-            self.rows = row
-            self.last_n = n
-            self.last_start = bar["start_us"]
-            self.last_closed = bool(bar["closed"])
-            self.gains.append(g7)
-        return Evaluation(n, depth, g7, rsi, values)
-
-    def offer(self, update: dict) -> tuple[list[tuple[dict, Evaluation]], Evaluation | None]:
-        """Take one update (keys: seq, start_us, open, close, closed).
-
-        Returns (committed, live): bars committed by this update with their
-        final evaluation, and the update's own evaluation as the newest bar's
-        state (None when the update is late).
-        """
-        committed = []
-        cur = self.current
-        if cur is not None and update["start_us"] < cur["start_us"]:
-            return committed, None
-        if cur is not None and update["start_us"] > cur["start_us"]:
-            committed.append((cur, self._evaluate(cur, commit=True)))
-        self.current = update
-        return committed, self._evaluate(update, commit=False)
-
-    def newest(self) -> tuple[dict, Evaluation] | None:
-        """The newest bar at its latest update, evaluated without committing it."""
-        if self.current is None:
-            return None
-        return self.current, self._evaluate(self.current, commit=False)
+    """Evaluates the updates of one series of the interval ``kline_level``."""
+    kline_level: str
+    committed: Committed = field(default_factory=Committed)
+    gains: list[int | None] = field(default_factory=list)
+    newest: Update | None = None
+    periods: Periods = field(default_factory=Periods)
+
+    def evaluate(self, update: Update) -> tuple[Values, Committed]:
+        """The update's indicators as the bar after the committed ones, and the state if it were committed."""
+        p, last = self.periods, self.committed
+        step = INTERVAL_SECONDS.get(self.kline_level)
+        linked = bool(step and last.rows and last.closed and last.start_us == update.start_us - step * 1_000_000)
+        rows, n = last.rows + 1, last.n + 1 if linked else 1
+        fast, slow, signal = (last.fast, last.slow, last.signal) if linked else (0.0, 0.0, 0.0)
+        fast = next_average(fast, n, update.close, p.fast)
+        slow = next_average(slow, n, update.close, p.slow)
+        line = fast - slow if n > p.slow else None
+        if line is not None:
+            signal = next_average(signal, n - p.slow, line, p.signal)
+        seeded = line is not None and n >= p.signal_seed
+        values = Values(n, fast if n >= p.fast else None, slow if n >= p.slow else None, line, signal if seeded else None,
+                        line - signal if seeded else None, self._rsi(update.gain7) if linked and rows >= RSI_MIN_DEPTH else None)
+        return values, Committed(rows, n, update.start_us, update.closed, fast, slow, signal)
+
+    def _rsi(self, gain: int | None) -> float | None:
+        known = [g for g in [*self.gains, gain] if g is not None]
+        up, moved = sum(g for g in known if g > 0), sum(abs(g) for g in known)
+        return 100.0 * up / moved if moved else None
+
+    def offer(self, update: Update) -> Iterator[tuple[str, Update, Values]]:
+        """Take one update: yields the bar that it commits, if any, and its own values unless it is late."""
+        if self.newest is not None and update.start_us < self.newest.start_us:
+            return
+        if self.newest is not None and update.start_us > self.newest.start_us:
+            values, self.committed = self.evaluate(self.newest)
+            self.gains = [*self.gains, self.newest.gain7][1 - RSI_BARS:]
+            yield "bar", self.newest, values
+        self.newest = update
+        yield "update", update, self.evaluate(update)[0]
+
+    def state(self) -> tuple:
+        """The committed values as one row."""
+        return astuple(self.committed)

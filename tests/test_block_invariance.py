@@ -1,20 +1,21 @@
 """The blocked scans give the same answer whatever the block sizes.
 
-Positions and history are exact for any block size; the recurrences are
-exact once the warm-up prefix lets the carried-in error decay (checked here
-with a small prefix and a tolerance far below the indicators' precision).
+Positions and history are exact for any block size; the averages equal those of a sequential
+fold to the precision of doubles.
 """
 
 from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from candlestream.operators import history as H
 from candlestream.operators import indicators as I
 from candlestream.operators.bars import with_linked
+from candlestream.operators.recurrence import next_average
 from candlestream.operators.series import series_positions
 from candlestream.plans import common
 
@@ -44,14 +45,25 @@ def test_history_does_not_depend_on_row_blocks(spark, data_root):
     assert _rows(small, ["h"]) == _rows(large, ["h"])
 
 
-def test_indicators_do_not_depend_on_row_blocks(spark, data_root):
-    positioned = I.positioned_bars(_bars(spark, data_root))
-    cols = ["n", "rsi", "ema12", "ema26", "macd_line", "signal_line", "macd"]
-    small = _rows(I.with_indicators(positioned, block_rows=600, prefix_rows=520), cols)
-    large = _rows(I.with_indicators(positioned), cols)
-    assert small.keys() == large.keys()
-    for key, got in small.items():
-        want = large[key]
-        assert got[0] == want[0] and got[1] == want[1]
-        for a, b in zip(got[2:], want[2:]):
-            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12), (key, got, want)
+def test_indicators_equal_the_sequential_fold_across_block_borders(spark):
+    """Made-up bars of one series, long enough for several blocks, with a few runs of very different lengths."""
+    starts = [1, 2, 1050, 4000]
+    closes = [100 + 9 * math.sin(i / 7) + i % 11 for i in range(5000)]
+    rows = [("AAA", "1m", datetime(2026, 3, 2) + timedelta(minutes=i), closes[i - 1], closes[i], True, i + 1, i + 2 - max(s for s in starts if s <= i + 1))
+            for i in range(5000)]
+    positioned = (spark.createDataFrame(rows, "symbol string, kline_level string, start_time timestamp, open double, close double, "
+                                              "closed boolean, row_in_series int, n int")
+                  .withColumn("depth", F.least("row_in_series", F.lit(26))).withColumn("linked", F.col("n") > 1)
+                  .withColumn("gain7", (F.col("row_in_series") % 7 - 3).cast("long")))
+    for block_rows in (1024, 1500, 65_536):
+        found = I.with_indicators(positioned, block_rows=block_rows).orderBy("row_in_series").collect()
+        assert len(found) == 5000
+        for r in found:
+            if r["n"] == 1:
+                fast = slow = signal = 0.0
+            fast, slow = next_average(fast, r["n"], r["close"], 12), next_average(slow, r["n"], r["close"], 26)
+            if r["n"] > 26:
+                signal = next_average(signal, r["n"] - 26, fast - slow, 9)
+            for name, value, first in (("ema12", fast, 12), ("ema26", slow, 26), ("macd", fast - slow - signal, 35)):
+                assert r[name] is None if r["n"] < first else math.isclose(r[name], value, rel_tol=1e-12, abs_tol=1e-12), (name, r, value)
+        assert found[4500]["rsi"] == found[4500 - 7 * 65]["rsi"] is not None

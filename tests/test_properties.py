@@ -2,48 +2,76 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from candlestream.functions.gain import gain7 as gain7_column
-from candlestream.operators.recurrence import IndicatorFold
-from candlestream.streaming.tracker import SeriesTracker, gain7
+from candlestream.operators.recurrence import Periods, averages, next_average
+from candlestream.streaming.tracker import SeriesTracker, Update
 
 prices = st.decimals(min_value=Decimal("0.00000001"), max_value=Decimal("99999.99999999"), places=8)
 
 
+def gain7(open_: Decimal, close: Decimal) -> int | None:
+    """(close - open) / max(open, close) in 1e-7 units, rounded half to even."""
+    top = max(open_, close)
+    if top == 0:
+        return None
+    with localcontext() as ctx:
+        ctx.prec = 80
+        return int(((close - open_) / top * 10_000_000).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(prices, min_size=1, max_size=80))
 def test_ema_stays_within_the_run_and_rsi_within_bounds(closes):
-    fold = IndicatorFold()
-    state = fold.new_state()
-    seen = []
-    for n, c in enumerate(closes, start=1):
-        seen.append(float(c))
-        ema12, ema26, *_ = fold.step(state, n, float(c))
-        for value, period in ((ema12, 12), (ema26, 26)):
-            if n >= period:
-                assert min(seen) - 1e-6 <= value <= max(seen) + 1e-6
+    found = averages(np.array([float(c) for c in closes]), np.arange(1, len(closes) + 1), Periods())
+    for name, period in (("ema12", 12), ("ema26", 26)):
+        for n in range(1, len(closes) + 1):
+            value = found[name][n - 1]
+            assert (min(closes[:n]) - Decimal("1e-6") <= value <= max(closes[:n]) + Decimal("1e-6")) if n >= period else np.isnan(value)
 
     tracker = SeriesTracker("1m")
     prev = closes[0]
     for i, c in enumerate(closes):
-        committed, live = tracker.offer({"seq": i, "start_us": i * 60_000_000, "open": str(prev),
-                                         "close": str(c), "closed": True})
+        *_, (_, _, live) = tracker.offer(Update((i,), i * 60_000_000, gain7(prev, c), float(c), str(c), True))
         prev = c
-        if live.rsi is not None:
-            assert 0.0 <= live.rsi <= 100.0
+        assert live.rsi is None or 0.0 <= live.rsi <= 100.0
+        for name in ("ema12", "ema26", "macd_line", "signal_line", "macd"):
+            one, many = getattr(live, name), found[name][i]
+            assert np.isnan(many) if one is None else abs(one - many) <= 1e-9 * max(1.0, float(max(closes)))
 
 
 def test_constant_closes_give_that_close():
-    fold = IndicatorFold()
-    state = fold.new_state()
-    for n in range(1, 60):
-        values = fold.step(state, n, 42.5)
-    assert values[0] == 42.5 and values[1] == 42.5 and values[2] == 0.0 and values[4] == 0.0
+    found = averages(np.full(60, 42.5), np.arange(1, 61), Periods())
+    assert np.allclose([found["ema12"][-1], found["ema26"][-1], found["macd"][-1]], [42.5, 42.5, 0.0], rtol=0, atol=1e-12)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(st.floats(0, 1e5), st.integers(0, 40)), min_size=1, max_size=300), st.integers(2, 5), st.integers(2, 9))
+def test_prefix_scan_equals_one_step_after_another(rows, slow, signal):
+    """Runs end at random; a made-up gap in the closes leaves the rest of its run without averages."""
+    periods = Periods(2, slow, signal)
+    closes = [c for c, _ in rows]
+    ns, n = [], 0
+    for _, chance in rows:
+        n = 1 if chance == 0 else n + 1
+        ns.append(n)
+    closes = [float("nan") if chance == 40 else c for c, chance in rows]
+    found = averages(np.array(closes), np.array(ns), periods)
+    for i, (c, n) in enumerate(zip(closes, ns, strict=True)):
+        if n == 1 or i == 0:
+            fast = slow_average = signal_line = 0.0
+        fast, slow_average = next_average(fast, n, c, 2), next_average(slow_average, n, c, slow)
+        line = fast - slow_average
+        if n > slow:
+            signal_line = next_average(signal_line, n - slow, line, signal)
+        expected = [fast if n >= 2 else np.nan, slow_average if n >= slow else np.nan, line - signal_line if n >= slow + signal else np.nan]
+        assert np.allclose([found[k][i] for k in ("ema12", "ema26", "macd")], expected, rtol=1e-9, atol=1e-6, equal_nan=True)
 
 
 def test_exact_half_even_gain_matches_decimal_arithmetic(spark):

@@ -11,8 +11,8 @@ from candlestream.plans import bar_jobs, indicator_jobs, report_jobs, signal_job
 from candlestream.sources.kline_source import read_feed_stream
 from candlestream.sources.tables import read_subscriptions
 from candlestream.streaming import tables
-from candlestream.streaming.live import run_live_job
-from candlestream.streaming.publish import FileSender
+from candlestream.streaming.live import read_bars, run_live_job
+from candlestream.streaming.receivers import FolderReceiver
 
 KEY = ["symbol", "kline_level", "start_time"]
 
@@ -30,11 +30,11 @@ def _split_log(src_dir: str, dst_dir: str, parts: int) -> list[str]:
     return names
 
 
-def _run(spark, data_dir, feed_dir, out, checkpoint, sender=None):
+def _run(spark, data_dir, feed_dir, out, checkpoint, receiver=None):
     records = read_feed_stream(spark, f"{feed_dir}/*.parquet")
     subs = read_subscriptions(spark, data_dir)
     for q in run_live_job(spark, records, subs, out, checkpoint, trigger={"availableNow": True},
-                          sender=sender):
+                          receiver=receiver):
         q.awaitTermination()
 
 
@@ -49,19 +49,19 @@ def test_stream_with_restarts_equals_batch(spark, data_root, scratch_dir):
     feed_dir = os.path.join(scratch_dir, "feed")
     names = _split_log(data_dir, feed_dir, 3)
     out, ckpt = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "ckpt")
-    sender = FileSender(os.path.join(scratch_dir, "outbox"))
+    receiver = FolderReceiver(os.path.join(scratch_dir, "outbox"))
     for upto in (1, 2, 3):          # three runs, each resuming from the checkpoint
         _publish(names, upto)
-        _run(spark, data_dir, feed_dir, out, ckpt, sender)
+        _run(spark, data_dir, feed_dir, out, ckpt, receiver)
 
-    bars = tables.read_resolved(spark, f"{out}/bars", KEY, "seq")
+    bars = read_bars(spark, out)
     expected = bar_jobs.bar_upsert(spark, data_dir)
     assert bars.select(*expected.columns).exceptAll(expected).count() == 0
     assert expected.exceptAll(bars.select(*expected.columns)).count() == 0
 
     # Series without late updates: streaming indicators equal the batch table.
     late = report_jobs.late_bar_update(spark, data_dir).select("symbol", "kline_level").distinct()
-    got = tables.read_resolved(spark, f"{out}/indicators", KEY, "version").join(late, ["symbol", "kline_level"], "left_anti")
+    got = tables.read_resolved(spark, f"{out}/indicators", KEY, "seq").join(late, ["symbol", "kline_level"], "left_anti")
     want = indicator_jobs.bar_indicator_table(spark, data_dir).join(late, ["symbol", "kline_level"], "left_anti")
     g = {tuple(r[k] for k in KEY): r for r in got.collect()}
     w = {tuple(r[k] for k in KEY): r for r in want.collect()}
@@ -73,9 +73,14 @@ def test_stream_with_restarts_equals_batch(spark, data_root, scratch_dir):
 
     # Signals of those series equal the batch signal feed; every one was delivered.
     signals = tables.read_resolved(spark, f"{out}/signals", ["seq"], "seq")
-    feed = signal_jobs.signal_feed(spark, data_dir)
-    keys = {r["key"].split(";")[0] for r in feed.collect()}
-    assert keys
+    late_symbols = {r["symbol"] for r in late.collect()}
+    posted, feed = ({r["seq"]: r for r in rows.collect() if r["key"].split(";")[0] not in late_symbols}
+                    for rows in (signals, signal_jobs.signal_feed(spark, data_dir)))
+    assert posted.keys() == feed.keys() and len(feed) > 100
+    for seq, row in feed.items():
+        assert posted[seq]["key"] == row["key"] and posted[seq]["close"] == row["close"]
+        assert all((posted[seq][c] is None) == (row[c] is None) and (row[c] is None or abs(posted[seq][c] - row[c]) < 1e-8)
+                   for c in ("rsi", "macd"))
     delivered = spark.read.parquet(f"{out}/deliveries").filter("delivered").select("seq").distinct().count()
     assert delivered == signals.count()
 
@@ -88,17 +93,15 @@ def test_topic_rates_stream_equals_batch(spark, data_root):
     assert streamed == batch and len(batch) > 100
 
 
-class OutageSender:
-    """Fails every send while a made-up outage marker file exists."""
+class OutageReceiver(FolderReceiver):
+    """Refuses every document while a made-up outage marker file exists."""
 
     def __init__(self, folder: str, marker: str):
-        self.inner = FileSender(folder)
+        super().__init__(folder)
         self.marker = marker
 
-    def __call__(self, payloads):
-        if os.path.exists(self.marker):
-            return ["receiver down"] * len(payloads)
-        return self.inner(payloads)
+    def send(self, documents, address):
+        return ["receiver down"] * len(documents) if os.path.exists(self.marker) else super().send(documents, address)
 
 
 def test_stream_resends_signals_that_failed_in_earlier_batches(spark, data_root, scratch_dir):
@@ -108,14 +111,14 @@ def test_stream_resends_signals_that_failed_in_earlier_batches(spark, data_root,
     out, ckpt = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "ckpt")
     marker = os.path.join(scratch_dir, "outage")
     open(marker, "w").close()
-    sender = OutageSender(os.path.join(scratch_dir, "outbox"), marker)
+    receiver = OutageReceiver(os.path.join(scratch_dir, "outbox"), marker)
     _publish(names, 1)
-    _run(spark, data_dir, feed_dir, out, ckpt, sender)
+    _run(spark, data_dir, feed_dir, out, ckpt, receiver)
     log = spark.read.parquet(f"{out}/deliveries")
     assert log.filter("delivered").count() == 0 and log.count() > 0
     os.remove(marker)
     _publish(names, 2)
-    _run(spark, data_dir, feed_dir, out, ckpt, sender)
+    _run(spark, data_dir, feed_dir, out, ckpt, receiver)
     signals = {r["seq"] for r in tables.read_resolved(spark, f"{out}/signals", ["seq"], "seq").collect()}
     delivered = {r["seq"] for r in spark.read.parquet(f"{out}/deliveries").filter("delivered").collect()}
     assert signals and delivered == signals

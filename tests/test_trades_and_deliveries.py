@@ -5,12 +5,14 @@ All prices, signals, receivers and times are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import os
 from datetime import date, datetime, timedelta
 
 from builders import Log
 from candlestream.operators import deliveries, trades
 from candlestream.plans import delivery_jobs, trading_jobs
+from candlestream.streaming.receivers import FolderReceiver, Receiver
 
 T0 = datetime(2026, 3, 2)
 
@@ -76,14 +78,21 @@ def test_delivery_report_counts_signals_by_day(spark):
     assert got == sorted([("rx-a", first, 3, 0, 3, 0), ("rx-a", second, 2, 1, 1, 2), ("rx-b", first, 2, 1, 0, 1)], key=repr)
 
 
+class Refusing(Receiver):
+    def send(self, documents, address):
+        raise RuntimeError("made-up outage")
+
+
 def test_pending_signals_are_sent_once_more_and_then_no_longer(spark, scratch_dir):
     attempts = spark.createDataFrame(ATTEMPTS, LOG)
     signals = spark.createDataFrame([(7, "AAA;k", 1.5, None, 0.25), (8, "AAA;l", 2.5, 50.0, 0.5)],
                                     "seq long, key string, close double, rsi double, macd double")
-    pending = delivery_jobs.resend_pending(spark, attempts, signals, scratch_dir)
+    outbox, log = os.path.join(scratch_dir, "outbox"), os.path.join(scratch_dir, "attempts")
+    pending = delivery_jobs.resend_pending(spark, attempts, signals, Refusing(), log)
     assert _rows(pending) == [("rx-a", 7, "AAA;k", 1.5, None, 0.25, 2, _at(1500), None)]
-    sent = spark.read.parquet(os.path.join(scratch_dir, "outbox"))
-    assert _rows(sent) == [("rx-a", 7, '{"key":"AAA;k","close":1.5,"rsi":null,"macd":0.25}')]
-    both = attempts.unionByName(spark.read.parquet(os.path.join(scratch_dir, "attempts")))
-    assert delivery_jobs.resend_pending(spark, both, signals, scratch_dir).count() == 0
-    assert spark.read.parquet(os.path.join(scratch_dir, "outbox")).count() == 1
+    again = delivery_jobs.resend_pending(spark, attempts, signals, FolderReceiver(outbox), log).first()
+    assert (again["attempts"], again["last_error"]) == (3, "RuntimeError: made-up outage")
+    with open(glob.glob(os.path.join(outbox, "rx-a", "*.jsonl"))[0], encoding="utf-8") as sent:
+        assert sent.read() == '{"key":"AAA;k","close":1.5,"rsi":null,"macd":0.25}\n'
+    assert delivery_jobs.resend_pending(spark, attempts, signals, FolderReceiver(outbox), log).count() == 0
+    assert len(glob.glob(os.path.join(outbox, "*", "*.jsonl"))) == 1
