@@ -45,3 +45,22 @@ def pending_deliveries(attempts: DataFrame, signals: DataFrame) -> DataFrame:
     return (open_pairs.join(signals.withColumnRenamed("seq", "signal_seq"), "signal_seq")
             .select("receiver", F.col("signal_seq").alias("seq"), "key", "close", "rsi", "macd",
                     "attempts", "last_sent", F.col("last.error").alias("last_error")))
+
+
+def receiver_states(attempts: DataFrame, signals: DataFrame) -> DataFrame:
+    """What each receiver holds for every key that it was sent, and whether that is the newest signal.
+
+    ``signals`` has ``seq, key, close, kline_level``; attempts for any other signal are left out. A receiver
+    holds the document of its latest accepted attempt, so a retry of an old signal can replace a newer one.
+    ``levels`` above 1 mean that intervals overwrite each other, as the key doesn't name them.
+    """
+    document, accepted = F.struct("signal_seq", "close"), F.coalesce("delivered", F.lit(False))
+    sent = F.when(accepted, F.struct("sent_at", "attempt_id"))
+    states = (attempts.dropDuplicates(["attempt_id"]).join(signals.withColumnRenamed("seq", "signal_seq"), "signal_seq")
+              .groupBy("receiver", "key").agg(F.max_by(document, sent).alias("held"), F.max(document).alias("newest"),
+                                              F.size(F.collect_set("kline_level")).cast("long").alias("levels")))
+    held, newest = F.col("held.signal_seq"), F.col("newest.signal_seq")
+    return states.select(
+        "receiver", "key", held.alias("held_seq"), F.col("held.close").alias("held_close"), newest.alias("newest_seq"),
+        F.col("newest.close").alias("newest_close"),
+        F.when(held.isNull(), "missing").when(held == newest, "current").otherwise("outdated").alias("state"), "levels")

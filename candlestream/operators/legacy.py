@@ -119,3 +119,17 @@ def bar_lookup(feed_bars: DataFrame, store: DataFrame) -> DataFrame:
     out = feed_bars.select(*BAR_KEY).join(s, BAR_KEY, "left")
     return out.select(*BAR_KEY, F.coalesce(F.col("_found"), F.lit(False)).alias("found"),
                       "stored_open", "stored_close", "stored_volume", "stored_closed")
+
+
+def prefix_pairs(bars: DataFrame) -> DataFrame:
+    """Symbols that begin with another symbol, which a prefix scan of the old store mixed up with it.
+
+    Every symbol is cut into its own prefixes, and these are looked up among the symbols, so no two
+    symbols are compared that don't match.
+    """
+    counts = bars.groupBy("symbol").agg(F.count("*").alias("bars"))
+    lengths = F.filter(F.sequence(F.lit(0), F.length("symbol")), lambda n: n < F.length("symbol"))
+    longer = (counts.select(F.col("symbol").alias("long_symbol"), F.col("bars").alias("bars_long"), "symbol", F.explode(lengths).alias("n"))
+              .select("long_symbol", "bars_long", F.expr("left(symbol, n)").alias("short_symbol")))
+    return (longer.join(counts.select(F.col("symbol").alias("short_symbol"), F.col("bars").alias("bars_short")), "short_symbol")
+            .select("short_symbol", "long_symbol", "bars_short", "bars_long"))

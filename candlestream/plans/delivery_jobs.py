@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlestream.functions.keys import bar_key
 from candlestream.operators import deliveries as D
-from candlestream.operators.signals import signal_json
+from candlestream.operators.signals import FIRST_SIGNAL_N, signal_json
 from candlestream.plans import common, signal_jobs
 from candlestream.session import scratch_path
 from candlestream.sources.tables import read_deliveries
@@ -22,6 +23,13 @@ def signal_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.signal_delivery_report(read_deliveries(spark, data_dir))
 
 
+def receiver_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receiver and key: the signal it holds, the newest one it was sent, and whether they are the same."""
+    live = signal_jobs.live_bar_indicators(spark, data_dir).filter(F.col("n") >= FIRST_SIGNAL_N)
+    signals = live.select("seq", bar_key(F.col("symbol"), F.col("start_time")).alias("key"), "close", "kline_level")
+    return D.receiver_states(read_deliveries(spark, data_dir), signals)
+
+
 def _as_attempts(log: DataFrame) -> DataFrame:
     """A delivery log's outcomes with the columns of the table of attempts."""
     return log.select(F.xxhash64("receiver", "seq", "sent_at").alias("attempt_id"), F.col("seq").alias("signal_seq"),

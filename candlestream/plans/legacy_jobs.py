@@ -91,3 +91,8 @@ def legacy_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
                       "symbol", "kline_level", "start_time",
                       F.map_filter(text, lambda k, v: v.isNotNull()).alias("kline"),
                       "history", indexes.alias("indexes"))
+
+
+def symbol_prefix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of symbols of which one begins with the other, with their numbers of bars."""
+    return L.prefix_pairs(common.bars(spark, data_dir))

@@ -774,3 +774,11 @@ SELECT c.symbol, c.kline_level, c.start_time, w.base_level, w.base_bars, w.base_
 FROM bars c JOIN windows w USING (symbol, kline_level, start_time)"""
 
 ORACLES["interval_rollup_check"] = INTERVAL_ROLLUP_CHECK_SQL
+
+
+SYMBOL_PREFIX_AUDIT_SQL = f"""
+WITH counts AS (SELECT symbol, count(*) AS bars FROM ({BAR_UPSERT_SQL}) GROUP BY symbol)
+SELECT s.symbol AS short_symbol, l.symbol AS long_symbol, s.bars AS bars_short, l.bars AS bars_long
+FROM counts s JOIN counts l ON s.symbol <> l.symbol AND starts_with(l.symbol, s.symbol)
+"""
+ORACLES["symbol_prefix_audit"] = SYMBOL_PREFIX_AUDIT_SQL

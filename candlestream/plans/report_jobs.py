@@ -85,8 +85,9 @@ def late_update_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator rows of every series with a late update, from its earliest late bar on."""
     ups, bars = common.updates_and_bars(spark, data_dir, extra=["received_at"])
     late = R.late_bar_update(ups)
-    first = late.groupBy("symbol", "kline_level").agg(F.min("start_time").alias("_s0"))
-    rows = I.with_indicators(I.positioned_bars(bars))
+    first = common.materialize(late.groupBy("symbol", "kline_level").agg(F.min("start_time").alias("_s0")))
+    affected = bars.join(first, ["symbol", "kline_level"], "left_semi")
+    rows = I.with_indicators(I.positioned_bars(affected))
     out = rows.join(first, ["symbol", "kline_level"], "inner").filter(F.col("start_time") >= F.col("_s0"))
     return out.select(*I.INDICATOR_TABLE_COLUMNS)
 

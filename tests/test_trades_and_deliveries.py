@@ -78,6 +78,15 @@ def test_delivery_report_counts_signals_by_day(spark):
     assert got == sorted([("rx-a", first, 3, 0, 3, 0), ("rx-a", second, 2, 1, 1, 2), ("rx-b", first, 2, 1, 0, 1)], key=repr)
 
 
+def test_receivers_hold_their_latest_accepted_document(spark):
+    attempts = [*ATTEMPTS, (8, 9, "rx-b", _at(50), True, None), (9, 7, "rx-b", _at(60), True, None)]
+    signals = spark.createDataFrame([(7, "AAA;k", 1.5, "1m"), (8, "AAA;l", 2.5, "1m"), (9, "AAA;k", 3.5, "5m")],
+                                    "seq long, key string, close double, kline_level string")
+    assert _rows(deliveries.receiver_states(spark.createDataFrame(attempts, LOG), signals)) == [
+        ("rx-a", "AAA;k", None, None, 9, 3.5, "missing", 2), ("rx-a", "AAA;l", 8, 2.5, 8, 2.5, "current", 1),
+        ("rx-b", "AAA;k", 7, 1.5, 9, 3.5, "outdated", 2)]
+
+
 class Refusing(Receiver):
     def send(self, documents, address):
         raise RuntimeError("made-up outage")
