@@ -1,7 +1,7 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Distinct lines are sets of character shingles (runs of bytes). Each line's MinHash minima
-form keys of three. Lines that share a key meet: bitmaps of their shingles rule out most pairs
+form keys of five. Lines that share a key meet: bitmaps of their shingles rule out most pairs
 that cannot be similar, the others' Jaccard similarity is computed exactly, and distributed
 union-find joins the similar ones. Of every component, the first line in the order of
 documents and lines stays. All steps are DataFrame operations.
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from candlestream.llm.components import connected_components
 
 SHINGLE = 5
-MINIMA = 12
-# Triples of minima that share one minimum at most, so the keys fail nearly independently.
-KEYS = [(i, (i + 1) % MINIMA, (i + 4) % MINIMA) for i in range(MINIMA)]
+MINIMA = 21
+# Any two of these sets share one minimum, so the keys fail nearly independently: of pairs with a similarity
+# of 0.8, 99.8 % share a key, and of those with 0.4, 15 %.
+KEYS = [tuple((i + step) % MINIMA for step in (0, 1, 4, 14, 16)) for i in range(16)]
 MARKS = 1 << 26
 WORDS, FINE_WORDS = 8, 32
 SMALL, LEADERS, BLOCK = 16, 4, 200
@@ -106,7 +107,7 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
         F.max("at").alias("places"), *[F.min(F.col("h").bitwiseXOR(_point(i))).alias(f"m{i}") for i in range(MINIMA)],
         *_bitmap(WORDS, F.bit_or)).checkpoint()
     keyed = sketches.select("key", F.explode(F.array(*[
-        F.xxhash64(F.lit(k), *[f"m{i}" for i in triple]) for k, triple in enumerate(KEYS)])).alias("band")).repartition("band")
+        F.xxhash64(F.lit(k), *[f"m{i}" for i in places]) for k, places in enumerate(KEYS)])).alias("band")).repartition("band")
     firsts = [F.min(F.when(F.pmod("key", F.lit(LEADERS)) == i, F.col("key"))) for i in range(LEADERS)]
     shared = keyed.groupBy("band").agg(F.count("*").alias("n"), F.array(*firsts).alias("leaders")).filter("n > 1")
     met = (keyed.join(shared, "band")
