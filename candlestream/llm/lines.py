@@ -14,16 +14,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlestream.functions.evaluation import evaluate_once
 from candlestream.llm.components import connected_components
 
 SHINGLE = 5
-MINIMA = 21
-# Any two of these sets share one minimum, so the keys fail nearly independently: of pairs with a similarity
-# of 0.8, 99.8 % share a key, and of those with 0.4, 15 %.
-KEYS = [tuple((i + step) % MINIMA for step in (0, 1, 4, 14, 16)) for i in range(16)]
+MINIMA = 16
+# Any two of these sets share two minima at most, so the keys fail nearly independently: of pairs with a similarity
+# of 0.8, over 99 % share a key, and of those with 0.4, 15 %.
+KEYS = [tuple((i + step) % MINIMA for step in (0, 1, 3, 7, 12)) for i in range(15)]
 MARKS = 1 << 26
 WORDS, FINE_WORDS = 8, 32
-SMALL, LEADERS, BLOCK = 16, 4, 200
+SMALL, LEADERS, BLOCK = 2, 2, 200
 
 
 def _point(i: int) -> Column:
@@ -32,18 +33,15 @@ def _point(i: int) -> Column:
 
 
 def _shingles(line: Column) -> Column:
-    """The distinct shingle hashes of a line, for exact comparison."""
-    data = line.cast("binary")
-    last = F.greatest(F.length(data) - SHINGLE + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.substring(data, i, F.lit(SHINGLE)))))
+    """The shingles of a line, some more than once, for exact comparison. Each byte is read as one character."""
+    data = F.decode(line.cast("binary"), "ISO-8859-1")
+    return F.when(F.length(data) < SHINGLE, F.array(data)).otherwise(F.regexp_extract_all(data, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
 
 
 def _jaccard(x: Column, y: Column) -> Column:
-    """Exact Jaccard similarity of two lines; the one-element arrays have each part computed once."""
+    """Exact Jaccard similarity of two lines; the one-element array has each part computed once."""
     sets = F.array(F.struct(_shingles(x).alias("x"), _shingles(y).alias("y")))
-    sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["x"], s["y"])).alias("both"),
-                                                 (F.size(s["x"]) + F.size(s["y"])).alias("all")))
-    return F.transform(sizes, lambda n: n["both"] / (n["all"] - n["both"]))[0]
+    return F.transform(sets, lambda s: F.size(F.array_intersect(s["x"], s["y"])) / F.size(F.array_union(s["x"], s["y"])))[0]
 
 
 def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -82,37 +80,43 @@ def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return _marked(lines, wanted).join(wanted, "key").groupBy("key").agg(F.first("line").alias("line"))
 
 
+def _hashed(lines: DataFrame) -> DataFrame:
+    """``key, at, h``: the hash of the shingle at every place of every line."""
+    data = F.col("line").cast("binary")
+    last = F.greatest(F.length(data) - SHINGLE + 1, F.lit(1))
+    return (lines.select("key", data.alias("data"), F.explode(F.sequence(F.lit(1), last)).alias("at"))
+            .select("key", "at", F.xxhash64(F.substring("data", F.col("at"), F.lit(SHINGLE))).alias("h")))
+
+
 def _links(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (``a, b``) of keys whose lines have the ``similarity``."""
     pairs = pairs.distinct().checkpoint()
+    # Comparing costs more than the size of the pairs tells, so they are dealt to a fixed number of tasks.
     texts = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("key"))).checkpoint()
-    return (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
+    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
-            .filter(_jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b").checkpoint())
+            .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return evaluate_once(both, _jaccard(F.col("x"), F.col("y")), "alike").filter(F.col("alike") >= similarity).select("a", "b").checkpoint()
 
 
 def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``node, component`` for the distinct lines that resemble another line.
 
     ``lines`` has ``key`` (a 64-bit hash of the line) and ``line``. Every two lines with a common
-    key are compared, unless they are connected already. Small groups are compared at
+    key are compared, unless they are connected already. Pairs are compared at
     once; in a large one, a few leaders first meet all members, which connects most copies.
     Then members of different components meet in blocks of bounded size, each pair once a group.
     """
-    data = F.col("line").cast("binary")
-    last = F.greatest(F.length(data) - SHINGLE + 1, F.lit(1))
-    hashed = (lines.select("key", data.alias("data"), F.explode(F.sequence(F.lit(1), last)).alias("at"))
-              .select("key", "at", F.xxhash64(F.substring("data", F.col("at"), F.lit(SHINGLE))).alias("h")))
-    sketches = hashed.groupBy("key").agg(
-        F.max("at").alias("places"), *[F.min(F.col("h").bitwiseXOR(_point(i))).alias(f"m{i}") for i in range(MINIMA)],
-        *_bitmap(WORDS, F.bit_or)).checkpoint()
-    keyed = sketches.select("key", F.explode(F.array(*[
-        F.xxhash64(F.lit(k), *[f"m{i}" for i in places]) for k, places in enumerate(KEYS)])).alias("band")).repartition("band")
+    keyed = (_hashed(lines.groupBy("key").agg(F.first("line").alias("line"))).groupBy("key")
+             .agg(*[F.min(F.col("h").bitwiseXOR(_point(i))).alias(f"m{i}") for i in range(MINIMA)])
+             .select("key", F.explode(F.array(*[F.xxhash64(F.lit(k), *[f"m{i}" for i in places]) for k, places in enumerate(KEYS)])).alias("band"))
+             .repartition("band"))
     firsts = [F.min(F.when(F.pmod("key", F.lit(LEADERS)) == i, F.col("key"))) for i in range(LEADERS)]
     shared = keyed.groupBy("band").agg(F.count("*").alias("n"), F.array(*firsts).alias("leaders")).filter("n > 1")
     met = (keyed.join(shared, "band")
-           .select("band", "key", "n", F.expr(f"n <= {SMALL} or coalesce(array_contains(leaders, key), false)").alias("leads"))
-           .join(sketches.drop(*[f"m{i}" for i in range(MINIMA)]), "key").checkpoint())
+           .select("band", "key", "n", F.expr(f"n <= {SMALL} or coalesce(array_contains(leaders, key), false)").alias("leads")).checkpoint())
+    marks = _hashed(_texts(lines, met)).groupBy("key").agg(F.max("at").alias("places"), *_bitmap(WORDS, F.bit_or))
+    met = met.join(marks, "key").checkpoint()
     first = (met.alias("x").join(met.filter("leads").alias("y"), (F.col("x.band") == F.col("y.band"))
                                  & F.expr("x.key > y.key or (x.key < y.key and not x.leads)") & _may_reach(WORDS, similarity))
              .select(F.greatest("x.key", "y.key").alias("a"), F.least("x.key", "y.key").alias("b")))
@@ -125,7 +129,7 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
                   .filter("low != high").select("band", "parts"))
     rest = inside.join(still_open, "band").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).checkpoint()
     # Parities of distinct shingles tell more than bits that are set by one or many.
-    fine = (_texts(lines, rest).select("key", F.explode(_shingles(F.col("line"))).alias("h"))
+    fine = (_texts(lines, rest).select("key", F.explode(F.array_distinct(_shingles(F.col("line")))).alias("shingle")).select("key", F.xxhash64("shingle").alias("h"))
             .groupBy("key").agg(F.count("*").alias("places"), *_bitmap(FINE_WORDS, F.bit_xor)))
     rest = rest.join(fine, "key").checkpoint()
     # The blocks are small but costly, so they are dealt to a fixed number of tasks.
