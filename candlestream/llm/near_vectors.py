@@ -23,6 +23,8 @@ from candlestream.llm.components import connected_components
 from candlestream.llm.vectors import matrix, usable_vectors, whole_groups
 
 BLOCK = 2_000
+# Vectors whose products with all codes are held at a time.
+SLICE = 256
 
 
 @dataclass(frozen=True)
@@ -44,10 +46,10 @@ class CapFilters:
             counts = np.searchsorted(-b, a - self.height, side="right")  # b[:count] >= height - a
             i = np.repeat(np.arange(len(a)), counts)
             j = o[np.arange(len(i)) - np.repeat(np.cumsum(counts) - counts, counts)]
-            yield np.sort(i * len(b) + j).astype(np.int32)
+            yield np.sort(i.astype(np.int64) * len(b) + j)
 
 
-def plan_filters(rows: int, length: int, min_cosine: float, shared: float = 48.0, seed: int = 5) -> CapFilters:
+def plan_filters(rows: int, length: int, min_cosine: float, shared: float = 24.0, seed: int = 5) -> CapFilters:
     """Filters for ``rows`` vectors: about one in ``2 * rows`` unrelated vectors passes a filter,
     and two vectors at ``min_cosine`` share ``shared`` filters on average.
     """
@@ -107,20 +109,23 @@ def near_vector_links(vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame
     rows, length = usable_vectors(vectors.select("vec_id", "embedding", "label").filter("label is not null"))
     classes = (rows.groupBy("label", "embedding")
                .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).checkpoint())
-    planned = plan_filters(classes.count(), length, min_cosine) if length else None
+    # Only vectors of one label meet, so filters are as fine as the commonest label needs.
+    most = classes.groupBy("label").count().agg(F.max("count")).first()[0]
+    planned = plan_filters(most, length, min_cosine) if length else None
     sent = vectors.sparkSession.sparkContext.broadcast(planned)
 
     def list_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                unit = matrix(batch.column("embedding"), length)
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
+                unit = matrix(part.column("embedding"), length)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                filters = pa.array(list(sent.value.passed(unit)), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, filters], [*batch.schema.names, "filters"])
+                filters = pa.array(list(sent.value.passed(unit)), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*part.columns, filters], [*part.schema.names, "filters"])
 
     kinds = {f.name: f.dataType.simpleString() for f in classes.schema}
     listed = classes.mapInArrow(list_filters, f"label {kinds['label']}, embedding {kinds['embedding']}, "
-                                              "first_id long, copies long, filters array<int>")
+                                              "first_id long, copies long, filters array<long>")
     caps = (listed.select("label", F.explode("filters").alias("filter")).groupBy("label", "filter").count()
             .filter("count > 1").withColumn("parts", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
