@@ -54,12 +54,17 @@ def weight_column(n: Column, period: int) -> Column:
 
 
 def running_average(values: np.ndarray, n: np.ndarray, period: int) -> np.ndarray:
-    """The average of each run's values so far; ``n`` is each value's place in its run, below 1 for those that don't count.
+    """The average of each run's values; ``n`` is each value's place in its run, below 1 for those that don't count.
 
-    Until ``period`` values are there, it is a part of the mean that they will have.
+    It begins with the mean of the first ``period`` values, added up in their order, and is 0 before.
     """
-    sums = np.where(n > 0, values, 0.0) * np.where(n <= period, weight(1, period), weight(period + 1, period))
-    kept = np.where(n <= 1, 0.0, np.where(n <= period, 1.0, 1.0 - weight(period + 1, period)))
+    seeded = np.flatnonzero(n == period)
+    means = np.zeros(len(seeded))
+    for back in range(period - 1, -1, -1):
+        means += values[np.maximum(seeded - back, 0)]
+    sums = np.where(n > period, values, 0.0) * weight(period + 1, period)
+    sums[seeded] = means / period
+    kept = np.where(n > period, 1.0 - weight(period + 1, period), 0.0)
     kept[:1] = 0.0
     span = 1
     while span < len(sums) and kept.max() > NOTHING:
