@@ -4,18 +4,23 @@ Distinct lines are sets of character shingles (runs of bytes). Each line's MinHa
 form keys of five. Lines that share a key meet: bitmaps of their shingles rule out most pairs
 that cannot be similar, the others' Jaccard similarity is computed exactly, and distributed
 union-find joins the similar ones. Of every component, the first line in the order of
-documents and lines stays. All steps are DataFrame operations.
+documents and lines stays. Work on every byte of a line is done on Arrow batches; the rest
+are DataFrame operations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlestream.functions.evaluation import evaluate_once
 from candlestream.llm.components import connected_components
+from candlestream.llm.shingles import mixed
+from candlestream.llm.text import byte_chunks
 
 SHINGLE = 5
 MINIMA = 16
@@ -27,21 +32,58 @@ WORDS, FINE_WORDS = 8, 32
 SMALL, LEADERS, BLOCK = 2, 2, 200
 
 
-def _point(i: int) -> Column:
-    """A fixed 64-bit value; the hash nearest to it by XOR is the i-th minimum."""
-    return F.xxhash64(F.lit(f"minimum {i}"))
-
-
-def _shingles(line: Column) -> Column:
-    """The shingles of a line, some more than once, for exact comparison. Each byte is read as one character."""
-    data = F.decode(line.cast("binary"), "ISO-8859-1")
-    return F.when(F.length(data) < SHINGLE, F.array(data)).otherwise(F.regexp_extract_all(data, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
-
-
-def _jaccard(x: Column, y: Column) -> Column:
-    """Exact Jaccard similarity of two lines; the one-element array has each part computed once."""
-    sets = F.array(F.struct(_shingles(x).alias("x"), _shingles(y).alias("y")))
-    return F.transform(sets, lambda s: F.size(F.array_intersect(s["x"], s["y"])) / F.size(F.array_union(s["x"], s["y"])))[0]
+_TURN = np.random.default_rng(31).integers(0, 1 << 32, (2, MINIMA), np.uint64).astype(np.uint32) | np.uint32(1)
+# A shingle's bytes make a number of 40 bits; three more tell the length of a line shorter than a shingle.
+SHINGLE_BITS = np.uint64(8 * SHINGLE + 3)
+CHUNK_BYTES = 1 << 19
+
+
+def _shingles(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle at every place of joined lines, as a number, and where each line's shingles begin."""
+    lengths = np.diff(starts)
+    counts = np.maximum(lengths - SHINGLE + 1, 1)
+    begins = np.cumsum(counts) - counts
+    place = np.arange(counts.sum()) + np.repeat(starts[:-1] - begins, counts)
+    padded = np.concatenate([data, np.zeros(SHINGLE, np.uint8)]).astype(np.uint64)
+    numbers = np.zeros(len(data) + 1, np.uint64)
+    for i in range(SHINGLE):
+        numbers |= padded[i:i + len(numbers)] << np.uint64(8 * i)
+    numbers = numbers[place]
+    short = np.flatnonzero(lengths < SHINGLE)
+    size = lengths[short].astype(np.uint64)
+    own = (np.uint64(1) << (size * np.uint64(8))) - np.uint64(1)
+    numbers[begins[short]] = (numbers[begins[short]] & own) | ((size + np.uint64(1)) << np.uint64(8 * SHINGLE))
+    return numbers, begins
+
+
+def _sets(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The distinct shingles of every line, sorted, with the line's number in the upper bits."""
+    numbers, begins = _shingles(data, starts)
+    row = np.repeat(np.arange(len(begins), dtype=np.uint64), np.diff(np.append(begins, len(numbers))))
+    numbers = np.sort((row << SHINGLE_BITS) | numbers)
+    return numbers[np.concatenate([[True], numbers[1:] != numbers[:-1]])]
+
+
+def _keys(data: np.ndarray, starts: np.ndarray, runs: list[tuple[int, ...]]) -> np.ndarray:
+    """One key of every line for each of the ``runs`` of minima."""
+    numbers, begins = _shingles(data, starts)
+    short = (mixed(numbers) >> np.uint64(32)).astype(np.uint32)
+    minima = [np.minimum.reduceat((short ^ a) * b, begins).astype(np.uint64) for a, b in _TURN.T]
+    keys = np.zeros((len(begins), len(runs)), np.uint64)
+    for k, places in enumerate(runs):
+        keys[:, k] = k
+        for i in places:
+            keys[:, k] = mixed(keys[:, k] + minima[i])
+    return keys.view(np.int64)
+
+
+def _jaccard(x: pa.Array, y: pa.Array) -> np.ndarray:
+    """Exact Jaccard similarity of the lines of two columns, pair by pair."""
+    x, y = (_sets(*next(byte_chunks(side, 1 << 60, len(side)))[2:]) for side in (x, y))
+    both = np.sort(np.concatenate([x, y]))
+    shared, n = both[1:][both[1:] == both[:-1]], int(both[-1] >> SHINGLE_BITS) + 1
+    sizes, common = (np.bincount((part >> SHINGLE_BITS).astype(np.int64), minlength=n) for part in (both, shared))
+    return common / (sizes - common)
 
 
 def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -58,17 +100,11 @@ def _marked(lines: DataFrame, wanted: DataFrame) -> DataFrame:
             .filter(F.getbit(byte, (at % 8).cast("int")) == 1).drop("bucket", "bits"))
 
 
-def _bitmap(words: int, merge: Callable[[Column], Column]) -> list[Column]:
-    """Aggregates ``w0, w1, ...`` that set one of 64 bits a word for each hash ``h``."""
-    word, bit = F.pmod(F.shiftright("h", 6), F.lit(words)), F.expr("shiftleft(1L, cast(h & 63 as int))")
-    return [merge(F.when(word == i, bit).otherwise(F.lit(0))).alias(f"w{i}") for i in range(words)]
-
-
 def _may_reach(words: int, similarity: float) -> Column:
     """False only for pairs ``x, y`` that cannot have the ``similarity``.
 
     A bit that differs stands for at least one shingle of one line alone, and similar lines
-    have few of those for their sizes, which ``places`` gives or bounds from above.
+    have few of those for their sizes, which ``places`` gives.
     """
     apart = sum(F.bit_count(F.col(f"x.w{i}").bitwiseXOR(F.col(f"y.w{i}"))) for i in range(words))
     return apart <= (F.col("x.places") + F.col("y.places")) * ((1 - similarity) / (1 + similarity)) + 1e-6
@@ -77,26 +113,50 @@ def _may_reach(words: int, similarity: float) -> Column:
 def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """``key, line`` once for each ``key`` in ``wanted``."""
     wanted = wanted.select("key").distinct()
-    return _marked(lines, wanted).join(wanted, "key").groupBy("key").agg(F.first("line").alias("line"))
+    return _marked(lines, wanted).groupBy("key").agg(F.first("line").alias("line")).join(wanted, "key")
+
 
+def _bitmaps(lines: DataFrame, words: int) -> DataFrame:
+    """``key, places, w0, w1, ...``: the number of distinct shingles, and a bit for each of ``64 * words``
+    hash values that an odd number of them has."""
 
-def _hashed(lines: DataFrame) -> DataFrame:
-    """``key, at, h``: the hash of the shingle at every place of every line."""
-    data = F.col("line").cast("binary")
-    last = F.greatest(F.length(data) - SHINGLE + 1, F.lit(1))
-    return (lines.select("key", data.alias("data"), F.explode(F.sequence(F.lit(1), last)).alias("at"))
-            .select("key", "at", F.xxhash64(F.substring("data", F.col("at"), F.lit(SHINGLE))).alias("h")))
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, starts in byte_chunks(batch.column("line"), CHUNK_BYTES):
+                found = _sets(data, starts)
+                row = (found >> SHINGLE_BITS).astype(np.int64)
+                value = (mixed(found & ((np.uint64(1) << SHINGLE_BITS) - np.uint64(1))) % np.uint64(64 * words)).astype(np.int64)
+                odd = np.bincount(row * 64 * words + value, minlength=(last - first) * 64 * words) & 1
+                bits = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, words)
+                yield pa.RecordBatch.from_pydict({"key": batch.column("key").slice(first, last - first),
+                                                  "places": pa.array(np.bincount(row, minlength=last - first)),
+                                                  **{f"w{i}": pa.array(bits[:, i]) for i in range(words)}})
+
+    return lines.select("key", "line").mapInArrow(mark, "key long, places long, " + ", ".join(f"w{i} long" for i in range(words)))
 
 
 def _links(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (``a, b``) of keys whose lines have the ``similarity``."""
     pairs = pairs.distinct().checkpoint()
-    # Comparing costs more than the size of the pairs tells, so they are dealt to a fixed number of tasks.
     texts = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("key"))).checkpoint()
+    # Comparing costs more than the size of the pairs tells, so they are dealt to a fixed number of tasks.
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
             .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    return evaluate_once(both, _jaccard(F.col("x"), F.col("y")), "alike").filter(F.col("alike") >= similarity).select("a", "b").checkpoint()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = batch.column("x"), batch.column("y")
+            ends = np.cumsum(np.add(pc.binary_length(x), pc.binary_length(y), dtype=np.int64))
+            at = 0
+            while at < len(ends):
+                room = CHUNK_BYTES + (ends[at - 1] if at else 0)
+                n = max(int(np.searchsorted(ends, room, side="right")) - at, 1)
+                alike = _jaccard(x.slice(at, n), y.slice(at, n)) >= similarity
+                yield batch.slice(at, n).select(["a", "b"]).filter(pa.array(alike))
+                at += n
+
+    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").checkpoint()
 
 
 def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -107,16 +167,19 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     once; in a large one, a few leaders first meet all members, which connects most copies.
     Then members of different components meet in blocks of bounded size, each pair once a group.
     """
-    keyed = (_hashed(lines.groupBy("key").agg(F.first("line").alias("line"))).groupBy("key")
-             .agg(*[F.min(F.col("h").bitwiseXOR(_point(i))).alias(f"m{i}") for i in range(MINIMA)])
-             .select("key", F.explode(F.array(*[F.xxhash64(F.lit(k), *[f"m{i}" for i in places]) for k, places in enumerate(KEYS)])).alias("band"))
-             .repartition("band"))
+
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, starts in byte_chunks(batch.column("line"), CHUNK_BYTES):
+                key = np.repeat(batch.column("key").slice(first, last - first).to_numpy(), len(KEYS))
+                yield pa.RecordBatch.from_pydict({"key": pa.array(key), "band": pa.array(_keys(data, starts, KEYS).ravel())})
+
+    keyed = lines.select("key", "line").distinct().mapInArrow(list_keys, "key long, band long").repartition("band")
     firsts = [F.min(F.when(F.pmod("key", F.lit(LEADERS)) == i, F.col("key"))) for i in range(LEADERS)]
     shared = keyed.groupBy("band").agg(F.count("*").alias("n"), F.array(*firsts).alias("leaders")).filter("n > 1")
     met = (keyed.join(shared, "band")
            .select("band", "key", "n", F.expr(f"n <= {SMALL} or coalesce(array_contains(leaders, key), false)").alias("leads")).checkpoint())
-    marks = _hashed(_texts(lines, met)).groupBy("key").agg(F.max("at").alias("places"), *_bitmap(WORDS, F.bit_or))
-    met = met.join(marks, "key").checkpoint()
+    met = met.join(_bitmaps(_texts(lines, met), WORDS), "key").checkpoint()
     first = (met.alias("x").join(met.filter("leads").alias("y"), (F.col("x.band") == F.col("y.band"))
                                  & F.expr("x.key > y.key or (x.key < y.key and not x.leads)") & _may_reach(WORDS, similarity))
              .select(F.greatest("x.key", "y.key").alias("a"), F.least("x.key", "y.key").alias("b")))
@@ -128,10 +191,7 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
                                              F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
                   .filter("low != high").select("band", "parts"))
     rest = inside.join(still_open, "band").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).checkpoint()
-    # Parities of distinct shingles tell more than bits that are set by one or many.
-    fine = (_texts(lines, rest).select("key", F.explode(F.array_distinct(_shingles(F.col("line")))).alias("shingle")).select("key", F.xxhash64("shingle").alias("h"))
-            .groupBy("key").agg(F.count("*").alias("places"), *_bitmap(FINE_WORDS, F.bit_xor)))
-    rest = rest.join(fine, "key").checkpoint()
+    rest = rest.join(_bitmaps(_texts(lines, rest), FINE_WORDS), "key").checkpoint()
     # The blocks are small but costly, so they are dealt to a fixed number of tasks.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))

@@ -110,13 +110,15 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
 
 def _possible_links(classes: DataFrame, similarity: float) -> DataFrame:
     """Sparse links ``a, b`` that join all classes with a shared key and a likely similarity."""
-    keyed = classes.select("doc_id", "n_shingles", "sketch", F.posexplode(F.transform(
+    # Only ids travel by key; sketches join the few rows whose key another document has.
+    keyed = classes.select("doc_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring("sketch", i * 2 * ROWS + 1, 2 * ROWS))))
-    keyed = keyed.withColumn("key", F.xxhash64("pos", "col")).drop("pos", "col")
+    keyed = keyed.select("doc_id", F.xxhash64("pos", "col").alias("key")).repartition("key")
     shared = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("least")).filter("n > 1")
               .select("key", "least", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")))
     met = (keyed.join(shared, "key").withColumn("part", F.xxhash64("key", F.pmod(F.xxhash64("doc_id"), "parts")))
-           .repartition("part").sortWithinPartitions("part"))
+           .join(classes.select("doc_id", "n_shingles", "sketch"), "doc_id")
+           .repartition(int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part").sortWithinPartitions("part"))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in whole_groups(batches, "part"):
@@ -130,8 +132,8 @@ def _possible_links(classes: DataFrame, similarity: float) -> DataFrame:
                     a.append(ids[own])
                     b.append(_local_components(may_reach(sketches[own], sizes[own], similarity), ids[own]))
                 if parts[at] > 1:  # parts of one large group stay joined; the full comparison sorts them out
-                    a.append(ids[at:at + 1])
-                    b.append(least[at:at + 1])
+                    a.append(ids[own])
+                    b.append(least[own])
             if a:
                 yield pa.RecordBatch.from_pydict({"a": np.concatenate(a), "b": np.concatenate(b)})
 

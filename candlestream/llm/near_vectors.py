@@ -96,17 +96,19 @@ def _links_in(group: pa.Table, length: int, min_cosine: float) -> tuple[np.ndarr
 
 
 def near_vector_links(vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id, embedding, label``).
+    """``vec_id, n_links, component_id, kept`` for every vector of ``vectors`` (``vec_id, embedding, label``).
 
     Two vectors are linked if their labels are equal and not null and their cosine, in double
     precision, is at least ``min_cosine``. ``component_id`` is the smallest ``vec_id`` reachable
     by links and ``kept`` marks it. Rows that cannot be compared (see ``usable_vectors``; null
-    labels) link with nothing. Equal vectors are compared once and counted as often as they occur.
+    labels or ids) link with nothing. Equal vectors are compared once and counted as often as they occur.
+    Rows that repeat a ``vec_id`` are one vector, that of the largest label and embedding.
 
     Caps with many members are cut into parts of about ``BLOCK`` vectors that meet in pairs of
     parts, so no task holds more than two parts. Vectors are sent only to caps with company.
     """
-    rows, length = usable_vectors(vectors.select("vec_id", "embedding", "label").filter("label is not null"))
+    vectors = vectors.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*")
+    rows, length = usable_vectors(vectors.filter("label is not null and vec_id is not null"))
     classes = (rows.groupBy("label", "embedding")
                .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).checkpoint())
     planned = plan_filters(classes.count(), length, min_cosine) if length else None
@@ -150,4 +152,4 @@ def near_vector_links(vectors: DataFrame, min_cosine: float = 0.93) -> DataFrame
     return (vectors.select("vec_id").join(compared, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

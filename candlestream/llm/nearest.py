@@ -84,13 +84,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, sample_ro
     ``vectors`` has ``vec_id, embedding``; the rows for which ``is_query`` holds are queries,
     all others with another ``vec_id`` are candidates. ``score`` is the Euclidean distance in
     double precision; ties fall to the smaller ``vec_id``. Rows that cannot be compared (see
-    ``usable_vectors``) take no part. Where fewer than ``k`` rows lie within the radius, it grows.
+    ``usable_vectors``; null ids) take no part. Rows that repeat a ``vec_id`` are one vector, that of
+    the largest embedding, and a query if one of them is. Where fewer than ``k`` rows lie within the radius, it grows.
 
     The code is learned from ``sample_rows`` rows; every row is indexed, in shards of about
     ``SHARD_ROWS`` that each answer blocks of ``BLOCK_QUERIES`` queries with their ``k`` best.
     """
-    rows, length = usable_vectors(vectors.select("vec_id", "embedding"))
-    rows = rows.select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("asks"))
+    rows, length = usable_vectors(vectors.filter("vec_id is not null").groupBy("vec_id").agg(
+        F.max("embedding").alias("embedding"), F.max(F.coalesce(is_query, F.lit(False))).alias("asks")))
     size = rows.agg(F.count("*").alias("rows"), F.count_if("asks").alias("asks")).first()
     shards, blocks = -(-size["rows"] // SHARD_ROWS) or 1, -(-size["asks"] // BLOCK_QUERIES) or 1
     sample = rows.orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(sample_rows).select("embedding").toPandas()

@@ -66,3 +66,12 @@ def test_components_of_a_chain_a_star_and_loops(spark):
     links = [(k, k + 1) for k in range(50)] + [(200, 200 + k) for k in range(1, 40)] + [(300, 300), (52, 51), (51, 52)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {**dict.fromkeys(range(51), 0), 51: 51, 52: 51, **dict.fromkeys(range(200, 240), 200)}
+
+
+def test_repeated_rows_are_one_vector(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (None, [1.0, 0.0], 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vector_links(table).collect()}
+    assert found == {1: (1, 1, True), 2: (1, 1, False), None: (0, None, True)}
+    nearest = nearest_vectors(table, F.col("vec_id") == 2).collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in nearest] == [(2, 1, 1)]
