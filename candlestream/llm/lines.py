@@ -64,17 +64,11 @@ def _sets(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return numbers[np.concatenate([[True], numbers[1:] != numbers[:-1]])]
 
 
-def _keys(data: np.ndarray, starts: np.ndarray, runs: list[tuple[int, ...]]) -> np.ndarray:
-    """One key of every line for each of the ``runs`` of minima."""
+def _minima(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The MinHash minima of every line, two 32-bit values to a number."""
     numbers, begins = _shingles(data, starts)
     short = (mixed(numbers) >> np.uint64(32)).astype(np.uint32)
-    minima = [np.minimum.reduceat((short ^ a) * b, begins).astype(np.uint64) for a, b in _TURN.T]
-    keys = np.zeros((len(begins), len(runs)), np.uint64)
-    for k, places in enumerate(runs):
-        keys[:, k] = k
-        for i in places:
-            keys[:, k] = mixed(keys[:, k] + minima[i])
-    return keys.view(np.int64)
+    return np.stack([np.minimum.reduceat((short ^ a) * b, begins) for a, b in _TURN.T], axis=1).view(np.int64)
 
 
 def _jaccard(x: pa.Array, y: pa.Array) -> np.ndarray:
@@ -116,9 +110,9 @@ def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return _marked(lines, wanted).groupBy("key").agg(F.first("line").alias("line")).join(wanted, "key")
 
 
-def _bitmaps(lines: DataFrame, words: int) -> DataFrame:
-    """``key, places, w0, w1, ...``: the number of distinct shingles, and a bit for each of ``64 * words``
-    hash values that an odd number of them has."""
+def _bitmaps(lines: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``key, places, w0, w1, ...`` once for each ``key`` in ``wanted``: the number of distinct shingles, and a bit
+    for each of ``64 * words`` hash values that an odd number of them has."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,17 +126,16 @@ def _bitmaps(lines: DataFrame, words: int) -> DataFrame:
                                                   "places": pa.array(np.bincount(row, minlength=last - first)),
                                                   **{f"w{i}": pa.array(bits[:, i]) for i in range(words)}})
 
-    return lines.select("key", "line").mapInArrow(mark, "key long, places long, " + ", ".join(f"w{i} long" for i in range(words)))
+    marked = _marked(lines.select("key", "line"), wanted.select("key").distinct()).select("key", "line")
+    return marked.mapInArrow(mark, "key long, places long, " + ", ".join(f"w{i} long" for i in range(words))).dropDuplicates(["key"])
 
 
 def _links(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (``a, b``) of keys whose lines have the ``similarity``."""
     pairs = pairs.distinct().checkpoint()
     texts = _texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("key"))).checkpoint()
-    # Comparing costs more than the size of the pairs tells, so they are dealt to a fixed number of tasks.
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
-            .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,18 +161,23 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     Then members of different components meet in blocks of bounded size, each pair once a group.
     """
 
-    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, starts in byte_chunks(batch.column("line"), CHUNK_BYTES):
-                key = np.repeat(batch.column("key").slice(first, last - first).to_numpy(), len(KEYS))
-                yield pa.RecordBatch.from_pydict({"key": pa.array(key), "band": pa.array(_keys(data, starts, KEYS).ravel())})
-
-    keyed = lines.select("key", "line").distinct().mapInArrow(list_keys, "key long, band long").repartition("band")
+                yield pa.RecordBatch.from_pydict({"key": batch.column("key").slice(first, last - first), **{
+                    f"m{i}": pa.array(pair) for i, pair in enumerate(_minima(data, starts).T)}})
+
+    # Minima are shorter than lines, so equal lines are dropped after signing.
+    signed = (lines.select("key", "line").mapInArrow(sign, "key long, " + ", ".join(f"m{i} long" for i in range(MINIMA // 2)))
+              .dropDuplicates(["key"]))
+    minimum = [F.shiftrightunsigned(f"m{i // 2}", 32 * (i % 2)).bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(MINIMA)]
+    bands = F.array(*[F.xxhash64(F.lit(k), *[minimum[i] for i in places]) for k, places in enumerate(KEYS)])
+    keyed = signed.select("key", F.explode(bands).alias("band")).repartition("band")
     firsts = [F.min(F.when(F.pmod("key", F.lit(LEADERS)) == i, F.col("key"))) for i in range(LEADERS)]
     shared = keyed.groupBy("band").agg(F.count("*").alias("n"), F.array(*firsts).alias("leaders")).filter("n > 1")
     met = (keyed.join(shared, "band")
            .select("band", "key", "n", F.expr(f"n <= {SMALL} or coalesce(array_contains(leaders, key), false)").alias("leads")).checkpoint())
-    met = met.join(_bitmaps(_texts(lines, met), WORDS), "key").checkpoint()
+    met = met.join(_bitmaps(lines, met, WORDS), "key").checkpoint()
     first = (met.alias("x").join(met.filter("leads").alias("y"), (F.col("x.band") == F.col("y.band"))
                                  & F.expr("x.key > y.key or (x.key < y.key and not x.leads)") & _may_reach(WORDS, similarity))
              .select(F.greatest("x.key", "y.key").alias("a"), F.least("x.key", "y.key").alias("b")))
@@ -191,7 +189,7 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
                                              F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
                   .filter("low != high").select("band", "parts"))
     rest = inside.join(still_open, "band").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).checkpoint()
-    rest = rest.join(_bitmaps(_texts(lines, rest), FINE_WORDS), "key").checkpoint()
+    rest = rest.join(_bitmaps(lines, rest, FINE_WORDS), "key").checkpoint()
     # The blocks are small but costly, so they are dealt to a fixed number of tasks.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
