@@ -199,3 +199,19 @@ def test_passages_around_a_hot_anchor_spread_without_limit(spark, monkeypatch):
     assert len(buckets) > 200 - passage_search.GRAM + 1
     found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).filter("n_removed > 0").collect()
     assert {r.doc_id: r.n_removed for r in found} == dict.fromkeys((7, 400), len(rows[7][1][20:260].encode()))
+
+
+def test_removed_lines_equal_brute_force(spark):
+    base = [prose(300 + k, 15) for k in range(12)]
+    lines = ["ab", "abc", "abcd", "é", *base, *[edited(base[k % 12], k, 0.06) for k in range(60)], "ab", base[3]]
+    data = [line.encode() for line in lines]
+    sets = [{d[i:i + 5] for i in range(max(len(d) - 4, 1))} for d in data]
+    component = list(range(len(lines)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if len(x & y) >= 0.8 * len(x | y):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    found = dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.n_removed == 0} == set(component)
+    assert 16 < len(set(component)) < len(lines) - 20
