@@ -37,11 +37,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and all documents without any."""
+    """One document of each group of near duplicates, and all documents without any or without an id."""
     configure(spark)
     checkpoint_root(spark)
     kept = near_duplicate_documents(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     configure(spark)
     checkpoint_root(spark)
     times = mix_sources(docs).filter("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    return (docs.alias("d").join(times.alias("t"), F.col("d.doc_id") == F.col("t.doc_id"))
+    return (docs.alias("d").join(times.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
             .select("d.*", F.explode(F.sequence(F.lit(1), F.col("t.copies"))).alias("number of the copy"))
             .drop("number of the copy"))
 
