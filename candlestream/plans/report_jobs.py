@@ -83,8 +83,12 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_update_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator rows of every series with a late update, from its earliest late bar on."""
-    ups, bars = common.updates_and_bars(spark, data_dir, extra=["received_at"])
-    late = R.late_bar_update(ups)
+    return repaired_rows(*common.updates_and_bars(spark, data_dir, extra=["received_at"]))
+
+
+def repaired_rows(updates: DataFrame, bars: DataFrame) -> DataFrame:
+    """``late_update_repair`` of updates with their arrival times and the bar table derived from them."""
+    late = R.late_bar_update(updates)
     first = common.materialize(late.groupBy("symbol", "kline_level").agg(F.min("start_time").alias("_s0")))
     affected = bars.join(first, ["symbol", "kline_level"], "left_semi")
     rows = I.with_indicators(I.positioned_bars(affected))

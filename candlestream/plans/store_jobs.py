@@ -15,7 +15,7 @@ from candlestream.operators import legacy as L
 from candlestream.operators import store
 from candlestream.operators import signals as S
 from candlestream.plans import common, ingest
-from candlestream.plans.report_jobs import late_update_repair
+from candlestream.plans.report_jobs import late_update_repair, repaired_rows
 from candlestream.session import scratch_path
 from candlestream.sources.kline_source import subscribed_records
 from candlestream.schema import BAR_COLUMNS, INDICATOR_COLUMNS
@@ -113,6 +113,13 @@ def write_indicator_table(spark: SparkSession, data_dir: str, path: str) -> Data
     return store.read_partitioned(spark, path)
 
 
+def _write_and_repair(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the indicator table to ``path``; the rows that late updates affect, from the same decoded log."""
+    updates, bars = common.updates_and_bars(spark, data_dir, extra=["received_at"])
+    store.write_partitioned(I.bar_indicator_table(bars), path)
+    return common.materialize(repaired_rows(updates, bars))
+
+
 def repair_indicator_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Overwrite only the rows of series with late updates, from their earliest late bar on."""
     return store.upsert_rows(spark, path, late_update_repair(spark, data_dir))
@@ -180,8 +187,7 @@ def stored_indicator_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the indicator table, then overwrite the rows that late updates affect; these rows as stored."""
     path = scratch_path(spark, "repair")
-    write_indicator_table(spark, data_dir, path)
-    rows = common.materialize(late_update_repair(spark, data_dir))
+    rows = _write_and_repair(spark, data_dir, path)
     return store.upsert_rows(spark, path, rows).join(rows.select(*store.KEY), store.KEY, "left_semi").select(*rows.columns)
 
 

@@ -1,11 +1,15 @@
-"""The log is decoded by code that Java compiles to machine code."""
+"""The log is decoded once per job, by code that Java compiles to machine code."""
 
 from __future__ import annotations
 
 import os
 import re
 
+import pytest
+from builders import Log
+
 from candlestream.operators import decode as dec
+from candlestream.plans import store_jobs
 
 
 def test_generated_functions_are_short_enough_to_be_compiled(spark, scratch_dir):
@@ -20,3 +24,14 @@ def test_generated_functions_are_short_enough_to_be_compiled(spark, scratch_dir)
 def _generated(spark, frame):
     frame.createOrReplaceTempView("decoded_updates")
     return spark.sql("EXPLAIN CODEGEN SELECT * FROM decoded_updates").collect()
+
+
+@pytest.mark.parametrize("job", [store_jobs.stored_repair])
+def test_a_repair_decodes_the_log_once(spark, scratch_dir, monkeypatch, job):
+    log = Log()
+    log.bars("ONCE", [100 + k % 5 for k in range(40)])
+    folder = log.write(os.path.join(scratch_dir, f"once-{job.__name__}"))
+    calls, decode = [], dec.decode_messages
+    monkeypatch.setattr(dec, "decode_messages", lambda records: calls.append(1) or decode(records))
+    job(spark, folder).collect()
+    assert len(calls) == 1
