@@ -194,8 +194,7 @@ def stored_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_write_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the indicator table and repair it after late updates; its partitions, and which the repair overwrote."""
     path = scratch_path(spark, "partitions")
-    write_indicator_table(spark, data_dir, path)
-    repaired = common.materialize(late_update_repair(spark, data_dir))
+    repaired = _write_and_repair(spark, data_dir, path)
     partition = ["kline_level", "day"]
     stored = (store.with_partition(store.upsert_rows(spark, path, repaired)).groupBy(*partition)
               .agg(F.count("*").alias("rows"), F.count_distinct("symbol").alias("symbols")))

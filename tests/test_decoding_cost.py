@@ -26,7 +26,7 @@ def _generated(spark, frame):
     return spark.sql("EXPLAIN CODEGEN SELECT * FROM decoded_updates").collect()
 
 
-@pytest.mark.parametrize("job", [store_jobs.stored_repair])
+@pytest.mark.parametrize("job", [store_jobs.stored_repair, store_jobs.indicator_write_partitions])
 def test_a_repair_decodes_the_log_once(spark, scratch_dir, monkeypatch, job):
     log = Log()
     log.bars("ONCE", [100 + k % 5 for k in range(40)])
