@@ -35,3 +35,13 @@ def test_a_repair_decodes_the_log_once(spark, scratch_dir, monkeypatch, job):
     monkeypatch.setattr(dec, "decode_messages", lambda records: calls.append(1) or decode(records))
     job(spark, folder).collect()
     assert len(calls) == 1
+
+
+def test_a_replay_writes_both_tables_from_decoded_rows(spark, scratch_dir, monkeypatch):
+    log = Log()
+    log.bars("TWICE", [100, 101, 102])
+    folder = log.write(os.path.join(scratch_dir, "replayed"))
+    read = []
+    monkeypatch.setattr(store_jobs.tables, "merge_last_wins", lambda spark, path, rows, *args, **options: read.append(rows.inputFiles()))
+    store_jobs.replay_to_bars(spark, folder, os.path.join(scratch_dir, "replay"), 0)
+    assert read == [[], []]
