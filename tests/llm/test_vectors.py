@@ -75,3 +75,12 @@ def test_repeated_rows_are_one_vector(spark):
     assert found == {1: (1, 1, True), 2: (1, 1, False), None: (0, None, True)}
     nearest = nearest_vectors(table, F.col("vec_id") == 2).collect()
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest] == [(2, 1, 1)]
+
+
+def test_vectors_carry_only_caps_that_they_share(table, monkeypatch):
+    sent, apply = [], type(table).mapInArrow
+    monkeypatch.setattr(type(table), "mapInArrow", lambda rows, *args: sent.append(rows) or apply(rows, *args))
+    near_vector_links(table)
+    met = next(rows for rows in sent if "cap" in rows.columns)
+    carried = met.select("vec_id", F.explode("filters").alias("filter")).distinct().groupBy("filter").count()
+    assert carried.count() > 0 and carried.filter("count < 2").count() == 0
