@@ -141,3 +141,21 @@ def test_late_update_changes_batch_but_not_the_stream(spark, scratch_dir):
     # Before the late update the stream saw the same bars as the batch, so every
     # signal it posted is one the batch feed would have posted at that time.
     assert len(signals) == sum(1 for r in signal_jobs.signal_feed(spark, folder).collect() if r["seq"] != late_seq)
+
+
+def test_ingest_holds_no_message_texts_but_those_of_rejects(spark, scratch_dir, monkeypatch):
+    from builders import Log
+    from candlestream.plans import stream_jobs
+    from candlestream.streaming import live
+    log = Log()
+    log.bars("TEXTS", [100, 101, 102])
+    folder = log.write(os.path.join(scratch_dir, "log"))
+    texts, to_updates = [], live.dec.to_updates
+
+    def counted(batch):
+        texts.append(batch.filter("status = 'update' and value is not null").count())
+        return to_updates(batch)
+
+    monkeypatch.setattr(live.dec, "to_updates", counted)
+    assert stream_jobs.stream_ingest(spark, folder).count() == 3
+    assert texts == [0]
