@@ -143,6 +143,19 @@ def test_late_update_changes_batch_but_not_the_stream(spark, scratch_dir):
     assert len(signals) == sum(1 for r in signal_jobs.signal_feed(spark, folder).collect() if r["seq"] != late_seq)
 
 
+def test_the_live_job_reads_and_decodes_the_log_once(spark, scratch_dir):
+    from builders import Log
+    log = Log()
+    log.bars("ONCE", [100, 101, 102])
+    folder = log.write(os.path.join(scratch_dir, "log"))
+    queries = run_live_job(spark, read_feed_stream(spark, f"{folder}/kline_feed.parque[t]"), read_subscriptions(spark, folder),
+                           os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "ckpt"), trigger={"availableNow": True})
+    for query in queries:
+        query.awaitTermination()
+    sources = [s["description"] for query in queries for s in query.lastProgress["sources"]]
+    assert sum("kline_feed" in s for s in sources) == 1
+
+
 def test_ingest_holds_no_message_texts_but_those_of_rejects(spark, scratch_dir, monkeypatch):
     from builders import Log
     from candlestream.plans import stream_jobs
