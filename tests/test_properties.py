@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlestream.functions.gain import gain7 as gain7_column
 from candlestream.operators.recurrence import Periods, averages, next_average
-from candlestream.streaming.tracker import SeriesTracker, Update
+from candlestream.streaming.tracker import SeriesTracker, Update, stepped_values
 
 prices = st.decimals(min_value=Decimal("0.00000001"), max_value=Decimal("99999.99999999"), places=8)
 
@@ -46,6 +46,19 @@ def test_ema_stays_within_the_run_and_rsi_within_bounds(closes):
             assert np.isnan(many) if one is None else abs(one - many) <= 1e-9 * max(1.0, float(max(closes)))
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(st.floats(1, 1e5), st.integers(-9, 9)), min_size=37, max_size=60), st.lists(st.tuples(st.floats(1, 1e5), st.integers(-9, 9)), min_size=1))
+def test_many_updates_at_once_equal_one_by_one(bars, revisions):
+    tracker = SeriesTracker("1m")
+    for i, (close, gain) in enumerate(bars):
+        list(tracker.offer(Update((i,), i * 60_000_000, gain, close, str(close), True)))
+    closes, gains = (np.array(values) for values in zip(*revisions))
+    many = stepped_values(np.array([tracker.base()] * len(revisions)), closes, gains, tracker.periods)
+    for i, (close, gain) in enumerate(revisions):
+        one = tracker.evaluate(tracker.newest._replace(close=close, gain7=gain))[0]
+        assert [None if np.isnan(many[name][i]) else many[name][i] for name in one._fields] == list(one)
+
+
 def test_constant_closes_give_that_close():
     found = averages(np.full(60, 42.5), np.arange(1, 61), Periods())
     assert np.allclose([found["ema12"][-1], found["ema26"][-1], found["macd"][-1]], [42.5, 42.5, 0.0], rtol=0, atol=1e-12)
