@@ -8,7 +8,7 @@ holds a whole series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlestream.functions.gain import gain_from7
@@ -18,21 +18,30 @@ from candlestream.operators.series import HISTORY_SLOTS, block_window, blocks_wi
 HISTORY_BLOCK_ROWS = 65_536
 
 KEY = ["symbol", "kline_level", "start_time"]
+CELL_NAMES = ["open", "closed", "volume", "gain"]
+
+
+def _trailing(positioned: DataFrame, item: Column, slots: int, block_rows: int) -> DataFrame:
+    """Add ``history``: ``item`` of the bar itself and of its earlier bars, newest first, ``depth`` items.
+
+    ``item`` is evaluated once per bar, however many histories it is part of.
+    """
+    cols = [*KEY, "open", "close", "volume", "gain7", "depth", "row_in_series"]
+    blocked = blocks_with_prefix(positioned.select(*cols), block_rows, slots - 1)
+    w = block_window().rowsBetween(-(slots - 1), 0)
+    trail = F.reverse(F.collect_list(item).over(w))
+    return (blocked.withColumn("history", F.slice(trail, 1, F.col("depth")))
+            .filter(F.col("_home")).drop("_home", "_blk"))
 
 
 def with_history(positioned: DataFrame, slots: int = HISTORY_SLOTS,
                  block_rows: int = HISTORY_BLOCK_ROWS) -> DataFrame:
     """Add ``history``: array of struct(open, close, volume, gain, start_time, gain7),
     newest first, ``depth`` items."""
-    cols = [*KEY, "open", "close", "volume", "gain7", "depth", "row_in_series"]
-    blocked = blocks_with_prefix(positioned.select(*cols), block_rows, slots - 1)
     item = F.struct(F.col("open"), F.col("close"), F.col("volume"),
                     gain_from7(F.col("gain7")).alias("gain"),
                     F.col("start_time").alias("slot_start_time"), F.col("gain7"))
-    w = block_window().rowsBetween(-(slots - 1), 0)
-    trail = F.reverse(F.collect_list(item).over(w))
-    return (blocked.withColumn("history", F.slice(trail, 1, F.col("depth")))
-            .filter(F.col("_home")).drop("_home", "_blk"))
+    return _trailing(positioned, item, slots, block_rows)
 
 
 def bar_history(positioned: DataFrame) -> DataFrame:
@@ -63,23 +72,17 @@ def history_series(positioned: DataFrame) -> DataFrame:
     return closes.unionByName(gains)
 
 
-def history_cells(history: str = "history") -> F.Column:
-    """The history as the old store's named text cells: open-PP, closed-PP (the
-    close), volume-PP and gain-PP; a NULL gain has no cell."""
-    def cell(pos, h):
-        pp = F.lpad(pos.cast("string"), 2, "0")
-        return F.array(
-            F.struct(F.concat(F.lit("open-"), pp).alias("k"), fixed_text(h["open"], 8).alias("v")),
-            F.struct(F.concat(F.lit("closed-"), pp).alias("k"), fixed_text(h["close"], 8).alias("v")),
-            F.struct(F.concat(F.lit("volume-"), pp).alias("k"), fixed_text(h["volume"], 8).alias("v")),
-            F.struct(F.concat(F.lit("gain-"), pp).alias("k"), gain_text(h["gain7"]).alias("v")))
-
-    entries = F.flatten(F.transform(F.col(history), lambda h, i: cell(i, h)))
-    present = F.filter(entries, lambda e: e["v"].isNotNull())
-    return F.map_from_entries(present)
-
-
-def bar_history_wide(positioned: DataFrame) -> DataFrame:
-    """One row per bar with its history as a map of named text cells."""
-    hist = with_history(positioned)
-    return hist.select(*KEY, history_cells().alias("cells"))
+def bar_history_wide(positioned: DataFrame, slots: int = HISTORY_SLOTS,
+                     block_rows: int = HISTORY_BLOCK_ROWS) -> DataFrame:
+    """One row per bar with its history as ``cells``, the old store's named text cells.
+
+    These are open-PP, closed-PP (the close), volume-PP and gain-PP; a NULL gain has no cell. A bar's
+    numbers are written as text once, not again for each of the histories that show them.
+    """
+    texts = F.array(fixed_text(F.col("open"), 8), fixed_text(F.col("close"), 8), fixed_text(F.col("volume"), 8),
+                    gain_text(F.col("gain7")))
+    names = F.array(*[F.lit(f"{name}-{place:02d}") for place in range(slots) for name in CELL_NAMES])
+    values = F.flatten("history")
+    cells = F.map_from_arrays(F.slice(names, 1, F.size(values)), values)
+    present = F.when(F.exists(values, lambda v: v.isNull()), F.map_filter(cells, lambda _, v: v.isNotNull())).otherwise(cells)
+    return _trailing(positioned, texts, slots, block_rows).select(*KEY, present.alias("cells"))

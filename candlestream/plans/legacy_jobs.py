@@ -73,8 +73,7 @@ def legacy_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     positioned = common.materialize(I.positioned_bars(merged))
     keep = BAR_COLUMNS + ["n", "depth", "linked", "row_in_series", "gain7"]
     rows = I.with_indicators(positioned, keep=keep)
-    hist = H.with_history(positioned).select("symbol", "kline_level", "start_time",
-                                             H.history_cells().alias("history"))
+    hist = H.bar_history_wide(positioned).withColumnRenamed("cells", "history")
     text = F.create_map(
         F.lit("start_time"), epoch_millis_text(F.col("start_time")),
         F.lit("end_time"), epoch_millis_text(F.col("end_time")),

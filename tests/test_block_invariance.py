@@ -45,6 +45,15 @@ def test_history_does_not_depend_on_row_blocks(spark, data_root):
     assert _rows(small, ["h"]) == _rows(large, ["h"])
 
 
+def test_cells_of_the_wide_history_are_written_once_per_bar(spark, data_root):
+    positioned = I.positioned_bars(_bars(spark, data_root))
+    plan = H.bar_history_wide(positioned)._jdf.queryExecution().optimizedPlan().toString()
+    histories, bars = plan.rsplit("collect_list(", 1)
+    assert "bround" in bars.split("\n", 1)[1] and "bround" not in histories
+    small = H.bar_history_wide(positioned, block_rows=40).select(*KEY, F.to_json("cells").alias("h"))
+    assert _rows(small, ["h"]) == _rows(H.bar_history_wide(positioned).select(*KEY, F.to_json("cells").alias("h")), ["h"])
+
+
 def test_indicators_equal_the_sequential_fold_across_block_borders(spark):
     """Made-up bars of one series, long enough for several blocks, with a few runs of very different lengths."""
     starts = [1, 2, 1050, 4000]
