@@ -6,15 +6,18 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from candlestream.llm import lines as line_search
 from candlestream.llm import passages as passage_search
+from candlestream.llm import toxicity as toxicity_model
 from candlestream.llm.licenses import WORDINGS, LicenceScanner, align, scan_licences
 from candlestream.llm.lines import dedup_lines
 from candlestream.llm.mixing import mix_sources
@@ -215,3 +218,14 @@ def test_removed_lines_equal_brute_force(spark):
     found = dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
     assert {r.doc_id for r in found if r.n_removed == 0} == set(component)
     assert 16 < len(set(component)) < len(lines) - 20
+
+
+def test_reading_n_grams_takes_little_memory_whatever_the_size_of_a_batch():
+    texts = pa.array([prose(seed, 300) for seed in range(2000)])
+    tracemalloc.start()
+    try:
+        rows = {first + int(r) for first, _, row, _ in toxicity_model._present(texts, None) for r in (row[0], row[-1])}
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert {0, 1999} <= rows and peak < 50e6
