@@ -42,7 +42,7 @@ def replay_to_bars(spark: SparkSession, data_dir: str, out_dir: str, batch_id: i
     if seq_to is not None:
         feed = feed.filter(F.col("seq") < seq_to)
     records = subscribed_records(feed, read_subscriptions(spark, data_dir), dedupe=False)
-    decoded = common.materialize(dec.events_and_rejects(dec.decode_messages(records)))
+    decoded = common.materialize(dec.events_and_rejects(dec.decode_events(records)))
     tables.merge_last_wins(spark, f"{out_dir}/bars", dec.to_updates(decoded), BAR_KEY, "seq",
                            batch_id, reducer=bar_upsert)
     rejects = dec.kline_rejects(decoded)

@@ -9,7 +9,7 @@ import pytest
 from builders import Log
 
 from candlestream.operators import decode as dec
-from candlestream.plans import store_jobs
+from candlestream.plans import common, store_jobs
 
 
 def test_generated_functions_are_short_enough_to_be_compiled(spark, scratch_dir):
@@ -26,6 +26,10 @@ def _generated(spark, frame):
     return spark.sql("EXPLAIN CODEGEN SELECT * FROM decoded_updates").collect()
 
 
+def _reads_batches(frame):
+    return "ArrowEvalPython" in frame._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("job", [store_jobs.stored_repair, store_jobs.indicator_write_partitions])
 def test_a_repair_decodes_the_log_once(spark, scratch_dir, monkeypatch, job):
     log = Log()
@@ -45,3 +49,10 @@ def test_a_replay_writes_both_tables_from_decoded_rows(spark, scratch_dir, monke
     monkeypatch.setattr(store_jobs.tables, "merge_last_wins", lambda spark, path, rows, *args, **options: read.append(rows.inputFiles()))
     store_jobs.replay_to_bars(spark, folder, os.path.join(scratch_dir, "replay"), 0)
     assert read == [[], []]
+
+
+def test_a_rebuild_reads_regular_messages_in_batches(spark, scratch_dir, monkeypatch):
+    log = Log()
+    log.bars("MANY", [100, 101])
+    monkeypatch.setattr(common, "materialize", lambda rows: rows)
+    assert _reads_batches(common.decoded_once(spark, log.write(os.path.join(scratch_dir, "many"))))
