@@ -10,6 +10,8 @@ from builders import Log
 
 from candlestream.operators import decode as dec
 from candlestream.plans import common, store_jobs
+from candlestream.sources.tables import read_feed, read_subscriptions
+from candlestream.streaming.live import decoded_stream
 
 
 def test_generated_functions_are_short_enough_to_be_compiled(spark, scratch_dir):
@@ -56,3 +58,10 @@ def test_a_rebuild_reads_regular_messages_in_batches(spark, scratch_dir, monkeyp
     log.bars("MANY", [100, 101])
     monkeypatch.setattr(common, "materialize", lambda rows: rows)
     assert _reads_batches(common.decoded_once(spark, log.write(os.path.join(scratch_dir, "many"))))
+
+
+def test_the_live_job_reads_regular_messages_in_batches(spark, scratch_dir):
+    log = Log()
+    log.bars("LIVE", [100, 101])
+    folder = log.write(os.path.join(scratch_dir, "live"))
+    assert _reads_batches(decoded_stream(read_feed(spark, folder), read_subscriptions(spark, folder)))
