@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from candlestream.functions.keys import bar_key
 from candlestream.operators import deliveries as D
-from candlestream.operators.signals import FIRST_SIGNAL_N, signal_json
-from candlestream.plans import common, signal_jobs
+from candlestream.operators import indicators as I
+from candlestream.operators.bars import bar_upsert
+from candlestream.operators.signals import FIRST_SIGNAL_N, SIGNAL_COLUMNS, live_bar_indicators, signal_json
+from candlestream.plans import common
 from candlestream.session import scratch_path
 from candlestream.sources.tables import read_deliveries
 from candlestream.streaming.publish import read_log
@@ -23,11 +25,23 @@ def signal_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.signal_delivery_report(read_deliveries(spark, data_dir))
 
 
+def sent_signals(spark: SparkSession, data_dir: str, attempts: DataFrame) -> DataFrame:
+    """``signal_feed`` and the interval of each signal, for the signals that ``attempts`` name.
+
+    Bars and their indicators come from the whole log; only the updates that were sent as signals are evaluated.
+    """
+    updates = common.materialize(common.updates(spark, data_dir, dedupe=False))
+    rows = I.with_indicators(I.positioned_bars(common.materialize(bar_upsert(updates))))
+    sent = updates.join(attempts.select(F.col("signal_seq").alias("seq")).distinct(), "seq", "left_semi")
+    live = live_bar_indicators(common.without_copies(sent), rows).filter(F.col("n") >= FIRST_SIGNAL_N)
+    return live.select("seq", bar_key(F.col("symbol"), F.col("start_time")).alias("key"), "close", "rsi", "macd", "kline_level")
+
+
 def receiver_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per receiver and key: the signal it holds, the newest one it was sent, and whether they are the same."""
-    live = signal_jobs.live_bar_indicators(spark, data_dir).filter(F.col("n") >= FIRST_SIGNAL_N)
-    signals = live.select("seq", bar_key(F.col("symbol"), F.col("start_time")).alias("key"), "close", "kline_level")
-    return D.receiver_states(read_deliveries(spark, data_dir), signals)
+    attempts = read_deliveries(spark, data_dir)
+    signals = sent_signals(spark, data_dir, attempts).select("seq", "key", "close", "kline_level")
+    return D.receiver_states(attempts, signals)
 
 
 def _as_attempts(log: DataFrame) -> DataFrame:
@@ -51,6 +65,7 @@ def resend_pending(spark: SparkSession, attempts: DataFrame, signals: DataFrame,
 
 def signal_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals that a receiver was sent but never accepted; each document is handed to that receiver again."""
-    signals = signal_jobs.signal_feed(spark, data_dir)
+    attempts = read_deliveries(spark, data_dir)
+    signals = sent_signals(spark, data_dir, attempts).select(*SIGNAL_COLUMNS)
     out = scratch_path(spark, "redelivery")
-    return resend_pending(spark, read_deliveries(spark, data_dir), signals, FolderReceiver(f"{out}/outbox"), f"{out}/attempts")
+    return resend_pending(spark, attempts, signals, FolderReceiver(f"{out}/outbox"), f"{out}/attempts")

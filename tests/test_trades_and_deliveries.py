@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 
 from builders import Log
 from candlestream.operators import deliveries, trades
-from candlestream.plans import delivery_jobs, trading_jobs
+from candlestream.plans import delivery_jobs, signal_jobs, trading_jobs
 from candlestream.streaming.receivers import FolderReceiver, Receiver
 
 T0 = datetime(2026, 3, 2)
@@ -105,3 +105,16 @@ def test_pending_signals_are_sent_once_more_and_then_no_longer(spark, scratch_di
         assert sent.read() == '{"key":"AAA;k","close":1.5,"rsi":null,"macd":0.25}\n'
     assert delivery_jobs.resend_pending(spark, attempts, signals, FolderReceiver(outbox), log).count() == 0
     assert len(glob.glob(os.path.join(outbox, "*", "*.jsonl"))) == 1
+
+
+def test_only_sent_signals_are_evaluated(spark, scratch_dir, monkeypatch):
+    log = Log()
+    log.bars("AAA", [100 + k % 7 for k in range(40)])
+    folder = log.write(os.path.join(scratch_dir, "sent"))
+    # The 10th bar has no signal yet, and no record has the number 5.
+    attempts = spark.createDataFrame([(k, seq, "rx-a", _at(k), None, None) for k, seq in enumerate([100, 380, 380, 5])], LOG)
+    evaluated, live = [], delivery_jobs.live_bar_indicators
+    monkeypatch.setattr(delivery_jobs, "live_bar_indicators", lambda updates, rows: evaluated.append(updates.count()) or live(updates, rows))
+    found = delivery_jobs.sent_signals(spark, folder, attempts).drop("kline_level").collect()
+    assert found == signal_jobs.signal_feed(spark, folder).filter("seq = 380").collect() and len(found) == 1
+    assert evaluated == [2]
